@@ -60,11 +60,11 @@ def household_features(train: DataFrame, households: DataFrame) -> DataFrame:
             .withColumn("demographics_available", F.coalesce("demographics_available", F.lit(False))))
 
 
-def _top_value(counts: DataFrame, key: str, value: str, n: str) -> DataFrame:
+def _top_value(counts: DataFrame, key: str, value: str, n: str, out: str) -> DataFrame:
     """Per key, the value with the most rows; ties go to the smaller value."""
-    best = counts.groupBy(key).agg(F.min(F.struct((-F.col(n)).alias("neg"), F.col(value).alias("v")))
-                                   .alias("best"))
-    return best.select(key, F.col("best.v").alias(value), (-F.col("best.neg")).alias(n))
+    best = counts.groupBy(key).agg(
+        F.min(F.struct((-F.col(n)).alias("neg"), F.col(value).alias("v"))).alias("best"))
+    return best.select(key, F.col("best.v").alias(out), (-F.col("best.neg")).alias(f"{out}_rows"))
 
 
 def household_preferences(train: DataFrame, products: DataFrame) -> DataFrame:
@@ -77,15 +77,13 @@ def household_preferences(train: DataFrame, products: DataFrame) -> DataFrame:
              .withColumn("department", F.coalesce("department", F.lit("Unknown")))
              .withColumn("product_category", F.coalesce("product_category", F.lit("Unknown"))))
     dep = _top_value(lines.groupBy("household_id", "department").agg(F.count(F.lit(1)).alias("n")),
-                     "household_id", "department", "n")
+                     "household_id", "department", "n", "top_department")
     cat = _top_value(lines.groupBy("household_id", "product_category")
-                     .agg(F.count(F.lit(1)).alias("n")), "household_id", "product_category", "n")
+                     .agg(F.count(F.lit(1)).alias("n")), "household_id", "product_category", "n",
+                     "top_category")
     return dep.join(cat, "household_id").select(
-        "household_id",
-        F.col("department").alias("top_department"), F.col("n").alias("top_department_rows"),
-        F.col("product_category").alias("top_category"),
-        cat["n"].alias("top_category_rows"),
-    )
+        "household_id", "top_department", "top_department_rows", "top_category",
+        "top_category_rows")
 
 
 def promotion_features(promotions: DataFrame, clean: DataFrame) -> DataFrame:
