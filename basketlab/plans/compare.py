@@ -6,6 +6,7 @@ on every column and compared cell by cell, floats with a relative tolerance.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -33,7 +34,11 @@ def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "to_pydatetime"):
-        return v.to_pydatetime().replace(tzinfo=None)
+        v = v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
+    if isinstance(v, dt.datetime):
+        return v
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return v.item()

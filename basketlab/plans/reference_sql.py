@@ -101,11 +101,14 @@ FROM (SELECT product_id, week,
       GROUP BY product_id, week)"""
 
 _WEEK = "(floor(datediff('day', DATE '2017-01-01', {d}) / 7) + 1)::INTEGER"
+# clipped into 1..53; DuckDB's greatest skips nulls, so null is kept explicitly
+_CLIPPED = ("CASE WHEN {d} IS NULL THEN NULL ELSE least(greatest("
+            "(floor(datediff('day', DATE '2017-01-01', {d}) / 7) + 1)::INTEGER, 1), 53) END")
 
 REDEMPTION_RATE = f"""WITH
 a AS (SELECT DISTINCT m.household_id, m.campaign_id FROM campaign_members m
       JOIN campaign_info c USING (campaign_id)
-      WHERE least(greatest({_WEEK.format(d='c.start_date')}, 1), 53) <= 40),
+      WHERE {_CLIPPED.format(d='c.start_date')} <= 40),
 r AS (SELECT DISTINCT household_id, campaign_id FROM redemptions
       WHERE {_WEEK.format(d='redemption_date')} <= 40)
 SELECT a.household_id, count(*) AS assigned_campaigns, count(r.household_id) AS redeemed_campaigns,
@@ -128,8 +131,8 @@ FROM pm LEFT JOIN cm USING (cat)"""
 CAMPAIGN_WEEKS = f"""
 SELECT 'campaign' AS kind, campaign_id AS ref_id, NULL::BIGINT AS household_id,
        NULL::BIGINT AS coupon_upc, start_date AS event_date,
-       least(greatest({_WEEK.format(d='start_date')}, 1), 53) AS start_week,
-       least(greatest({_WEEK.format(d='end_date')}, 1), 53) AS end_week
+       {_CLIPPED.format(d='start_date')} AS start_week,
+       {_CLIPPED.format(d='end_date')} AS end_week
 FROM campaign_info
 UNION ALL
 SELECT 'redemption', campaign_id, household_id, coupon_upc, redemption_date,
@@ -138,8 +141,8 @@ FROM (SELECT DISTINCT * FROM redemptions)"""
 
 COUPON_FEATURES = f"""WITH {_BASE},
 rate AS ({REDEMPTION_RATE}),
-camp AS (SELECT campaign_id, least(greatest({_WEEK.format(d='start_date')}, 1), 53) AS sw,
-                least(greatest({_WEEK.format(d='end_date')}, 1), 53) AS ew FROM campaign_info),
+camp AS (SELECT campaign_id, {_CLIPPED.format(d='start_date')} AS sw,
+                {_CLIPPED.format(d='end_date')} AS ew FROM campaign_info),
 rows_ AS (SELECT DISTINCT p.household_id, p.product_id, w.week, m.campaign_id, c.sw,
                  0.75 + 0.25 * coalesce(r.redemption_rate, 0) AS coupon_score
           FROM (SELECT DISTINCT household_id, product_id FROM train) p
