@@ -110,7 +110,17 @@ def category_popularity(edges: DataFrame, train: DataFrame, products: DataFrame,
                .join(edges.select(USER, ITEM), [USER, ITEM], "left_anti")
                .select(USER, ITEM, (F.col("popularity") * F.col("cat_lines")).alias("score")))
     primary = _rank_list(primary, k).drop("rank").withColumn("source", F.lit("category"))
-    min_primary = primary.filter(F.col("score") > 0).agg(F.min("score")).first()[0] or 0.0
+    # Smallest positive primary score over all (not just the kept) candidates:
+    # per (household, category) the least popular unseen product sits among the
+    # category's bottom seen_in_cat + 1 positions.
+    bottom = top_k(pop, "category", [F.col("popularity").asc(), F.col(ITEM).desc()], None, "bpos")
+    bscan = user_cat.select(USER, "category", "cat_lines", F.explode(F.sequence(
+        F.lit(1), F.col("seen_in_cat") + 1)).alias("bpos"))
+    lowest = (bscan.join(bottom, ["category", "bpos"])
+              .join(edges.select(USER, ITEM), [USER, ITEM], "left_anti")
+              .select((F.col("popularity") * F.col("cat_lines")).alias("score"))
+              .filter(F.col("score") > 0))
+    min_primary = lowest.agg(F.min("score")).first()[0]
     # Fill: heads of every category (k each) numbered globally; a household
     # skips at most k heads per bought category before finding k fill items.
     heads = in_cat.filter(F.col("cpos") <= k)
@@ -121,7 +131,8 @@ def category_popularity(edges: DataFrame, train: DataFrame, products: DataFrame,
         F.lit(1), F.least(F.lit(k) * (F.col("n_cats") + 1), F.lit(max(n_heads, 1))))).alias("pos"))
     fill = (hscan.join(ranked_heads, "pos")
             .join(user_cat.select(USER, "category"), [USER, "category"], "left_anti")
-            .select(USER, ITEM, (F.col("popularity") * F.lit(min_primary * fill_scale))
+            .select(USER, ITEM, (F.col("popularity")
+                                 * F.lit((min_primary if min_primary else 1.0) * fill_scale))
                     .alias("score"))
             .withColumn("source", F.lit("global_fallback")))
     users = edges.select(USER).distinct()

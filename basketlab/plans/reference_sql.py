@@ -403,7 +403,109 @@ SELECT split, count(*) AS events, sum(cand) AS candidate_rows, count(*) FILTER (
        max(t) AS max_truth
 FROM pe GROUP BY split"""
 
+
+_ITEM_SIM = """
+inrm AS (SELECT product_id, sqrt(sum(weight * weight)) AS n FROM edges GROUP BY product_id),
+idot AS (SELECT a.product_id AS p, b.product_id AS q, sum(a.weight * b.weight) AS d
+         FROM edges a JOIN edges b ON a.household_id = b.household_id AND a.product_id <> b.product_id
+         GROUP BY 1, 2),
+isim AS (SELECT * FROM (
+           SELECT p AS product_id, q AS neighbor_id, round(d / (x.n * y.n), 12) AS similarity,
+                  row_number() OVER (PARTITION BY p ORDER BY round(d / (x.n * y.n), 12) DESC, q) AS rank
+           FROM idot JOIN inrm x ON x.product_id = p JOIN inrm y ON y.product_id = q
+           WHERE d / (x.n * y.n) > 0) WHERE rank <= 100)
+"""
+
+ITEM_SIMILARITY = f"WITH {_BASE}, {_ITEM_SIM} SELECT * FROM isim"
+
+ITEM_KNN = f"""WITH {_BASE}, {_ITEM_SIM},
+sc AS (SELECT e.household_id, s.neighbor_id AS product_id, sum(e.weight * s.similarity) AS score
+       FROM edges e JOIN isim s USING (product_id) GROUP BY 1, 2)
+SELECT * FROM (SELECT household_id, product_id, score,
+    row_number() OVER (PARTITION BY household_id ORDER BY round(score, 9) DESC, product_id) AS rank
+  FROM sc WHERE score > 0 AND NOT EXISTS (SELECT 1 FROM edges e
+        WHERE e.household_id = sc.household_id AND e.product_id = sc.product_id))
+WHERE rank <= 10"""
+
+_PIF = """
+pb AS (SELECT household_id, week, basket_id,
+              dense_rank() OVER (PARTITION BY household_id ORDER BY week DESC, basket_id DESC) - 1 AS ago
+       FROM (SELECT DISTINCT household_id, week, basket_id FROM train)),
+pif AS (SELECT t.household_id, t.product_id, sum(t.quantity * pow(0.95, pb.ago)) AS pif
+        FROM train t JOIN pb USING (household_id, week, basket_id) GROUP BY 1, 2)
+"""
+
+TIFU_KNN = f"""WITH {_BASE}, {_PIF},
+unrm AS (SELECT household_id, sqrt(sum(pif * pif)) AS n FROM pif GROUP BY 1),
+udot AS (SELECT a.household_id AS u, b.household_id AS v, sum(a.pif * b.pif) AS d
+         FROM pif a JOIN pif b ON a.product_id = b.product_id AND a.household_id <> b.household_id
+         GROUP BY 1, 2),
+ucos AS (SELECT u, v, round(d / (x.n * y.n), 12) AS c FROM udot
+         JOIN unrm x ON x.household_id = u JOIN unrm y ON y.household_id = v),
+nb AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY u ORDER BY c DESC, v) AS r
+                      FROM ucos WHERE c > 0) WHERE r <= 100),
+ws AS (SELECT u, sum(c) AS w FROM nb GROUP BY u),
+borrowed AS (SELECT nb.u AS household_id, p.product_id, sum(nb.c * p.pif) AS num
+             FROM nb JOIN pif p ON p.household_id = nb.v GROUP BY 1, 2),
+sc AS (SELECT household_id, product_id, sum(part) AS score FROM (
+         SELECT household_id, product_id, 0.7 * pif AS part FROM pif
+         UNION ALL SELECT b.household_id, b.product_id, 0.3 * b.num / ws.w
+         FROM borrowed b JOIN ws ON ws.u = b.household_id) GROUP BY 1, 2)
+SELECT * FROM (SELECT household_id, product_id, score,
+    row_number() OVER (PARTITION BY household_id ORDER BY round(score, 9) DESC, product_id) AS rank
+  FROM sc WHERE score > 0) WHERE rank <= 10"""
+
+UPCF = f"""WITH {_BASE},
+items AS (SELECT DISTINCT household_id, product_id FROM train),
+nu AS (SELECT household_id, count(*) AS n FROM items GROUP BY 1),
+lastb AS (SELECT household_id, week, basket_id FROM (
+            SELECT *, row_number() OVER (PARTITION BY household_id ORDER BY week DESC, basket_id DESC) AS r
+            FROM (SELECT DISTINCT household_id, week, basket_id FROM train)) WHERE r = 1),
+pop AS (SELECT DISTINCT t.household_id, t.product_id FROM train t JOIN lastb USING (household_id, week, basket_id)),
+common AS (SELECT a.household_id AS u, b.household_id AS v, count(*) AS c
+           FROM items a JOIN items b ON a.product_id = b.product_id GROUP BY 1, 2),
+usim AS (SELECT u, v, c / (pow(x.n, 0.25) * pow(y.n, 0.75)) AS s FROM common
+         JOIN nu x ON x.household_id = u JOIN nu y ON y.household_id = v),
+sc AS (SELECT usim.u AS household_id, pop.product_id, sum(usim.s) AS score
+       FROM usim JOIN pop ON pop.household_id = usim.v GROUP BY 1, 2)
+SELECT * FROM (SELECT household_id, product_id, score,
+    row_number() OVER (PARTITION BY household_id ORDER BY round(score, 9) DESC, product_id) AS rank
+  FROM sc WHERE score > 0) WHERE rank <= 10"""
+
+CATEGORY_POPULARITY = f"""WITH {_BASE},
+cats AS (SELECT DISTINCT product_id, coalesce(product_category, 'unknown') AS category FROM catalog),
+pop AS (SELECT e.product_id, sum(e.weight) AS popularity,
+               coalesce(any_value(c.category), 'unknown') AS category
+        FROM edges e LEFT JOIN cats c USING (product_id) GROUP BY e.product_id),
+uc AS (SELECT t.household_id, coalesce(c.category, 'unknown') AS category, count(*) AS n
+       FROM train t LEFT JOIN cats c USING (product_id) GROUP BY 1, 2),
+prim AS (SELECT u.household_id, p.product_id, p.popularity * u.n AS score, 'category' AS source
+         FROM uc u JOIN pop p ON p.category = u.category
+         WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.household_id = u.household_id
+                           AND e.product_id = p.product_id)),
+minp AS (SELECT coalesce(min(score), 1) AS m FROM prim WHERE score > 0),
+fallback AS (SELECT * FROM (
+  SELECT u.household_id, p.product_id, p.popularity * (SELECT m FROM minp) * 1e-6 AS score,
+         'global_fallback' AS source,
+         row_number() OVER (PARTITION BY u.household_id ORDER BY p.popularity DESC, p.product_id) AS r
+  FROM (SELECT DISTINCT household_id FROM edges) u, pop p
+  WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.household_id = u.household_id
+                    AND e.product_id = p.product_id)) WHERE r <= 10),
+allc AS (SELECT household_id, product_id, score, source FROM prim
+         UNION ALL SELECT household_id, product_id, score, source FROM fallback f
+         WHERE NOT EXISTS (SELECT 1 FROM prim x WHERE x.household_id = f.household_id
+                           AND x.product_id = f.product_id))
+SELECT household_id, product_id, score, rank, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY household_id ORDER BY round(score, 9) DESC, product_id) AS rank
+  FROM allc) WHERE rank <= 10"""
+
+
 STATEMENTS: dict[str, str] = {
+    "item_similarity": ITEM_SIMILARITY,
+    "item_knn": ITEM_KNN,
+    "tifu_knn": TIFU_KNN,
+    "upcf": UPCF,
+    "category_popularity": CATEGORY_POPULARITY,
     "clean_transactions": CLEAN_TRANSACTIONS,
     "week_split": WEEK_SPLIT,
     "interaction_edges": INTERACTION_EDGES,
