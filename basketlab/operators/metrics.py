@@ -146,13 +146,13 @@ def business_utility(lists: DataFrame, values: DataFrame, truth_population: Data
                         F.count(F.lit(1)).alias("households"))
 
 
-def model_scorecard(lists: dict[str, DataFrame], truth_population: DataFrame, train: DataFrame,
+def model_scorecard(union: DataFrame, truth_population: DataFrame, train: DataFrame,
                     catalog: DataFrame, ks: Sequence[int] = (10, 20)) -> DataFrame:
-    """One row per model: recall and NDCG at each k, coverage, diversity and novelty at max k."""
-    union = None
-    for name, df in lists.items():
-        part = df.select(F.lit(name).alias("model_name"), USER, ITEM, "rank")
-        union = part if union is None else union.unionByName(part)
+    """One row per model: recall and NDCG at each k, coverage, diversity and novelty at max k.
+
+    ``union`` holds every model's list as (model_name, household_id,
+    product_id, rank).
+    """
     g = ["model_name"]
     top = max(ks)
     rec = recall_at_k(union, truth_population, ks, g)
@@ -238,7 +238,8 @@ def intra_list_diversity(ranked: DataFrame, events: DataFrame, catalog: DataFram
 
 def event_novelty(ranked: DataFrame, events: DataFrame, k: int = 10) -> DataFrame:
     """Per split: mean over events of mean -log2(share of the split's listed events)."""
-    rows = ranked.filter(F.col("rank") <= k).join(events.select(EVENT, "split"), EVENT)
+    rows = (ranked.filter(F.col("rank") <= k).select(EVENT, ITEM)
+            .join(events.select(EVENT, "split"), EVENT))
     n_events = rows.groupBy("split").agg(F.count_distinct(EVENT).alias("ne"))
     per_item = rows.groupBy("split", ITEM).agg(F.count_distinct(EVENT).alias("ni"))
     share = per_item.join(n_events, "split").select(

@@ -7,11 +7,13 @@ result as a DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlab.operators import metrics
 from basketlab.operators import next_basket as nb
 from basketlab.operators.features import discount_cost, product_features
 from basketlab.plans.context import RetailData
+from basketlab.session import materialize
 
 
 def interaction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +124,13 @@ def business_utility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_lists(d: RetailData, depth: int) -> dict[str, DataFrame]:
-    """Every next-basket model at ``depth`` ranks, keyed by model name."""
-    pif = nb.decayed_frequency(d.train)
-    sims = nb.item_similarity(d.edges)
+    """Every next-basket model at ``depth`` ranks, keyed by model name.
+
+    The decayed frequencies and item neighbours feed two models each, so
+    they are materialised once.
+    """
+    pif = materialize(nb.decayed_frequency(d.train))
+    sims = materialize(nb.item_similarity(d.edges))
     return {
         "popularity": nb.popularity(d.edges, depth),
         "category_popularity": nb.category_popularity(d.edges, d.train, d.products, depth),
@@ -141,4 +147,10 @@ def model_lists(d: RetailData, depth: int) -> dict[str, DataFrame]:
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall, NDCG, coverage, diversity and novelty of every next-basket model."""
     d = RetailData(spark, data_dir)
-    return metrics.model_scorecard(model_lists(d, 20), _truth(d), d.train, d.catalog)
+    lists = model_lists(d, 20)
+    union = None
+    for name, df in lists.items():
+        part = df.select(F.lit(name).alias("model_name"), "household_id", "product_id", "rank")
+        union = part if union is None else union.unionByName(part)
+    # five metrics read the lists: compute all seven models once
+    return metrics.model_scorecard(materialize(union), _truth(d), d.train, d.catalog)

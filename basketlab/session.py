@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
@@ -46,3 +46,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return a frame reading it.
+
+    Used where one intermediate feeds several aggregations: it is computed
+    once, and its lineage is cut so a lost executor recomputes from the
+    checkpoint instead of from the raw tables.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
