@@ -76,3 +76,23 @@ def stable(value: ColumnLike, digits: int = 9) -> Column:
     """Round a score before ranking so float noise cannot break mathematical ties."""
     v = F.col(value) if isinstance(value, str) else value
     return F.round(v, digits)
+
+
+def top_k_salted(df: DataFrame, by: Sequence[ColumnLike] | ColumnLike,
+                 order: Sequence[Column] | Column, k: int, rank_col: str = "rank",
+                 salt: ColumnLike | None = None, buckets: int = 64) -> DataFrame:
+    """Exact top-k per group for groups too large for one task.
+
+    Rows are first ranked inside (group, salt bucket) and cut to k there; the
+    group's true top k is contained in the union of its buckets' top k, so
+    the second ranking over at most ``buckets x k`` rows per group is exact.
+    ``salt`` defaults to a hash of the whole row.
+    """
+    keys = _cols(by)
+    order = _cols(order)
+    s = F.col(salt) if isinstance(salt, str) else salt
+    if s is None:
+        s = F.xxhash64(*df.columns)
+    salted = df.withColumn("_salt", F.pmod(s, F.lit(buckets)))
+    first = top_k(salted, [*keys, F.col("_salt")], order, k, "_bucket_rank")
+    return top_k(first.drop("_salt", "_bucket_rank"), keys, order, k, rank_col)

@@ -8,7 +8,7 @@ combine the positions arithmetically.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,22 +77,28 @@ def rank_fusion(df: DataFrame, rankings: Mapping[str, float], method: str = "rrf
     return out_df.drop(*[c for c in out_df.columns if c.startswith("_pos")])
 
 
-def tail_fusion(primary: DataFrame, secondary: DataFrame, keep: int = 8, k: int = 20) -> DataFrame:
+def tail_fusion(primary: DataFrame, secondary: DataFrame, keep: int | str = 8, k: int = 20,
+                group: Sequence[str] = ()) -> DataFrame:
     """Primary head, then unused secondary items, then unused primary items.
 
     Inputs hold (event_id, product_id, rank). Only primary events appear; the
-    output is renumbered 1..k with a ``source`` tag per row.
+    output is renumbered 1..k with a ``source`` tag per row. ``keep`` is a
+    number or the name of a column of ``primary`` (one keep per ``group``
+    key, as in a search over keep values).
     """
-    head = primary.filter(F.col("rank") <= keep).select(EVENT, ITEM, F.lit(0).alias("tier"), "rank",
-                                                        F.lit("primary_head").alias("source"))
-    tail = (secondary.join(primary.select(EVENT).distinct(), EVENT, "left_semi")
-            .select(EVENT, ITEM, F.lit(1).alias("tier"), "rank", F.lit("secondary_tail").alias("source")))
-    back = primary.filter(F.col("rank") > keep).select(EVENT, ITEM, F.lit(2).alias("tier"), "rank",
-                                                       F.lit("primary_backfill").alias("source"))
+    group = list(group)
+    keys = [*group, EVENT]
+    keep_col = F.col(keep) if isinstance(keep, str) else F.lit(int(keep))
+    head = primary.filter(F.col("rank") <= keep_col).select(
+        *keys, ITEM, F.lit(0).alias("tier"), "rank", F.lit("primary_head").alias("source"))
+    tail = (secondary.join(primary.select(*keys).distinct(), keys, "left_semi")
+            .select(*keys, ITEM, F.lit(1).alias("tier"), "rank", F.lit("secondary_tail").alias("source")))
+    back = primary.filter(F.col("rank") > keep_col).select(
+        *keys, ITEM, F.lit(2).alias("tier"), "rank", F.lit("primary_backfill").alias("source"))
     rows = head.unionByName(tail).unionByName(back)
-    first = top_k(rows, [EVENT, ITEM], [F.col("tier").asc(), F.col("rank").asc()], 1, "_first")
-    ranked = top_k(first, EVENT, [F.col("tier").asc(), F.col("rank").asc()], k, "new_rank")
-    return ranked.select(EVENT, ITEM, F.col("new_rank").cast("int").alias("rank"), "source")
+    first = top_k(rows, [*keys, ITEM], [F.col("tier").asc(), F.col("rank").asc()], 1, "_first")
+    ranked = top_k(first, keys, [F.col("tier").asc(), F.col("rank").asc()], k, "new_rank")
+    return ranked.select(*keys, ITEM, F.col("new_rank").cast("int").alias("rank"), "source")
 
 
 def reciprocal_rank_top(features: DataFrame, heuristic_weights: Mapping[str, float] = STANDARD_WEIGHTS,

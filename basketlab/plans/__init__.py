@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from basketlab.plans import coupons, next_basket, preparation
+from basketlab.plans import coupons, families, next_basket, preparation, reports, tuning
 
 QUERIES = {
     # loading, cleaning, audits
@@ -70,4 +70,26 @@ QUERIES = {
     "event_cohort": coupons.event_cohort,
     "basket_sequences": coupons.basket_sequences,
     "time_product_pairs": coupons.time_product_pairs,
+    "sampled_coupon_labels": coupons.sampled_coupon_labels,
+    # feature families
+    "content_affinity": families.content_affinity,
+    "coupon_family": families.coupon_family,
+    "redemption_features": families.redemption_features,
+    "value_features": families.value_features,
+    "product_tfidf": families.product_tfidf,
+    "text_match": families.text_match,
+    "text_embeddings": families.text_embeddings,
+    "category_embeddings": families.category_embeddings,
+    # reports
+    "rolling_portfolios": reports.rolling_portfolios,
+    "coupon_allocation": reports.coupon_allocation,
+    "late_evidence_summary": reports.late_evidence_summary,
+    "recent_history": reports.recent_history,
+    "recommendation_reasons": reports.recommendation_reasons,
+    # re-ranking and searches
+    "promotion_rerank": next_basket.promotion_rerank,
+    "ensemble_weight_search": tuning.ensemble_weight_search,
+    "signal_weight_search": tuning.signal_weight_search,
+    "rerank_grid_search": tuning.rerank_grid_search,
+    "tail_keep_search": tuning.tail_keep_search,
 }

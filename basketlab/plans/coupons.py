@@ -163,3 +163,10 @@ def time_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 5 cadence products per cohort exposure with eligibility and outcome."""
     d = CouponData(spark, data_dir)
     return cp.time_product_pairs(d.cohort, d.clean, d.coupon_products)
+
+
+def sampled_coupon_labels(spark: SparkSession, data_dir: str, max_rows: int = 20000) -> DataFrame:
+    """Five-day positives plus hash-sampled negatives per campaign, at most ``max_rows``."""
+    d = CouponData(spark, data_dir)
+    return cp.sampled_coupon_labels(d.campaign_members, d.campaign_info, d.coupon_products, d.clean,
+                                    d.catalog, max_rows=max_rows)

@@ -154,3 +154,26 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         union = part if union is None else union.unionByName(part)
     # five metrics read the lists: compute all seven models once
     return metrics.model_scorecard(materialize(union), _truth(d), d.train, d.catalog)
+
+
+def promotion_rerank(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Personal-frequency lists (50 deep) re-ranked with promotion, coupon, cost and category terms.
+
+    promotion = the product's best promotion score in validation weeks 41-46;
+    coupon = the household-product best coupon score in those weeks; cost =
+    the discount-cost estimate. Missing values count as 0.
+    """
+    from basketlab.operators import features as ft
+    from basketlab.operators.rerank import promotion_rerank as rerank
+
+    d = RetailData(spark, data_dir)
+    in_valid = F.col("week").between(41, 46)
+    promo = (ft.promotion_features(d.store_promotions, d.clean).filter(in_valid)
+             .groupBy("product_id").agg(F.max("promotion_score").alias("promotion")))
+    cost = discount_cost(d.train, d.products).select(
+        "product_id", F.col("discount_cost_estimate").alias("cost"))
+    item_terms = promo.join(cost, "product_id", "full")
+    coupon = (ft.coupon_features(d.train, d.coupon_products, d.campaign_members, d.campaign_info,
+                                 d.redemptions).filter(in_valid)
+              .groupBy("household_id", "product_id").agg(F.max("coupon_score").alias("coupon")))
+    return rerank(nb.personal_top_frequency(d.train, 50), item_terms, coupon, d.catalog, k)
