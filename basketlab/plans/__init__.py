@@ -42,6 +42,8 @@ QUERIES = {
     "tifu_knn": next_basket.tifu_knn,
     "upcf": next_basket.upcf,
     "rank_ensemble": next_basket.rank_ensemble,
+    "als": next_basket.als,
+    "bpr": next_basket.bpr,
     "recall_at_k": next_basket.recall_at_k,
     "ndcg_at_k": next_basket.ndcg_at_k,
     "catalog_coverage": next_basket.catalog_coverage,

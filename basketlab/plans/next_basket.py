@@ -177,3 +177,23 @@ def promotion_rerank(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
                                  d.redemptions).filter(in_valid)
               .groupBy("household_id", "product_id").agg(F.max("coupon_score").alias("coupon")))
     return rerank(nb.personal_top_frequency(d.train, 50), item_terms, coupon, d.catalog, k)
+
+
+def als(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Implicit ALS (64 factors, 20 iterations, alpha 20): top k unseen products per household."""
+    from basketlab.operators import factors
+
+    d = RetailData(spark, data_dir)
+    edges = materialize(d.edges)
+    uf, itf = factors.als_factors(edges)
+    return factors.recommend_unseen(uf, itf, edges, k)
+
+
+def bpr(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """BPR factors (64 factors, 5 epochs): top k unseen products per household."""
+    from basketlab.operators import factors
+
+    d = RetailData(spark, data_dir)
+    edges = materialize(d.edges)
+    uf, itf, _ = factors.bpr_factors(edges)
+    return factors.recommend_unseen(uf, itf, edges, k)

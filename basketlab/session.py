@@ -8,7 +8,9 @@ iterative jobs use to cut lineage.
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,11 +51,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return a frame reading it.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used where one intermediate feeds several aggregations: it is computed
-    once, and its lineage is cut so a lost executor recomputes from the
-    checkpoint instead of from the raw tables.
+    Used where one intermediate feeds several aggregations, and in every
+    round of iterative training: the frame is computed once, a lost executor
+    recomputes from the written table instead of from the raw tables, and
+    the returned frame carries no history of the plan that built it (an
+    in-memory checkpoint keeps that history for statistics, which grows with
+    every round of a loop). Each call writes a new folder named for this
+    run; nothing is overwritten.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
