@@ -5,7 +5,8 @@
 
 from __future__ import annotations
 
-from basketlab.plans import coupons, families, next_basket, preparation, reports, tuning
+from basketlab.plans import (coupons, families, jobs, next_basket, preparation, rankers, reports,
+                             tuning)
 
 QUERIES = {
     # loading, cleaning, audits
@@ -94,4 +95,17 @@ QUERIES = {
     "signal_weight_search": tuning.signal_weight_search,
     "rerank_grid_search": tuning.rerank_grid_search,
     "tail_keep_search": tuning.tail_keep_search,
+    # learned rankers
+    "boosted_ranker": rankers.boosted_ranker,
+    "score_blend": rankers.score_blend,
+    "category_embedding_ranker": rankers.category_embedding_ranker,
+    # whole jobs
+    "build_clean_dataset": jobs.build_clean_dataset,
+    "next_basket_candidates_job": jobs.next_basket_candidates_job,
+    "coupon_response_job": jobs.coupon_response_job,
+    "coupon_tail_fusion_job": jobs.coupon_tail_fusion_job,
+    "coupon_rerank_job": jobs.coupon_rerank_job,
+    "demo_report_build": jobs.demo_report_build,
+    "timing_demo_build": jobs.timing_demo_build,
+    "feature_table_restart": jobs.feature_table_restart,
 }
