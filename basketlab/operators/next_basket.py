@@ -250,3 +250,56 @@ def with_train(clean: DataFrame) -> DataFrame:
 
 def score_column(name: str = "score") -> Column:
     return F.col(name)
+
+
+def grouped_basket_vectors(train: DataFrame, n_groups: int = 7, within_decay: float = 0.9,
+                           group_decay: float = 0.7) -> DataFrame:
+    """Temporal item-frequency vectors (household_id, product_id, value).
+
+    A household's baskets, ordered by (week, basket_id), are cut into at most
+    ``n_groups`` consecutive groups of near-equal size. Inside a group, basket
+    j of L counts ``within_decay^(L-1-j)`` (a weighted mean of 0/1 basket
+    vectors); groups are averaged with weights ``group_decay^(G-1-g)``, the
+    latest group weighing most.
+    """
+    baskets = train.select(USER, "week", "basket_id").distinct()
+    w = Window.partitionBy(USER).orderBy(F.col("week").asc(), F.col("basket_id").asc())
+    b = (baskets.withColumn("i", F.row_number().over(w) - 1)
+         .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(USER))))
+    b = b.withColumn("g", F.floor(F.col("i") * F.least(F.col("n"), F.lit(n_groups)) / F.col("n")))
+    wg = Window.partitionBy(USER, "g")
+    b = (b.withColumn("j", F.col("i") - F.min("i").over(wg))
+         .withColumn("glen", F.count(F.lit(1)).over(wg))
+         .withColumn("ng", F.least(F.col("n"), F.lit(n_groups)))
+         .withColumn("bw", F.pow(F.lit(within_decay), F.col("glen") - 1 - F.col("j"))))
+    group_norm = b.groupBy(USER, "g").agg(F.sum("bw").alias("bw_sum"), F.first("ng").alias("ng"))
+    group_norm = group_norm.withColumn("gw", F.pow(F.lit(group_decay), F.col("ng") - 1 - F.col("g")))
+    gw_sum = group_norm.groupBy(USER).agg(F.sum("gw").alias("gw_sum"))
+    items = train.select(USER, "week", "basket_id", ITEM).distinct()
+    per_group = (items.join(b.select(USER, "week", "basket_id", "g", "bw"), [USER, "week", "basket_id"])
+                 .groupBy(USER, "g", ITEM).agg(F.sum("bw").alias("s")))
+    return (per_group.join(group_norm, [USER, "g"]).join(gw_sum, USER)
+            .groupBy(USER, ITEM).agg(
+                F.sum(F.col("gw") * F.col("s") / F.col("bw_sum") / F.col("gw_sum")).alias("value")))
+
+
+def tifu_knn_grouped(train: DataFrame, k: int = 10, n_neighbors: int = 300, alpha: float = 0.7,
+                     **grouping) -> DataFrame:
+    """alpha x own grouped vector + (1 - alpha) x mean vector of the Euclidean nearest households.
+
+    Neighbours come from an exact blocked search over all households (those
+    sharing no product with the household included); the top k positive
+    scores are returned, bought products included.
+    """
+    vec = grouped_basket_vectors(train, **grouping)
+    nbrs = cosine_neighbors(vec, USER, ITEM, "value", n_neighbors, euclidean=True)
+    n = nbrs.groupBy(USER).agg(F.count(F.lit(1)).alias("nn"))
+    shared = (nbrs.select(USER, F.col("neighbor").alias("nb"))
+              .join(vec.select(F.col(USER).alias("nb"), ITEM, F.col("value").alias("v")), "nb")
+              .groupBy(USER, ITEM).agg(F.sum("v").alias("v_sum"))
+              .join(n, USER).select(USER, ITEM, (F.col("v_sum") / F.col("nn")).alias("nbr")))
+    own = vec.select(USER, ITEM, F.col("value").alias("own"))
+    scored = (own.join(shared, [USER, ITEM], "full").fillna(0.0, ["own", "nbr"])
+              .withColumn("score", F.lit(alpha) * F.col("own") + F.lit(1 - alpha) * F.col("nbr"))
+              .filter(F.col("score") > 0))
+    return _rank_list(scored, k).select(USER, ITEM, "score", F.col("rank").cast("int"))

@@ -45,6 +45,7 @@ QUERIES = {
     "rank_ensemble": next_basket.rank_ensemble,
     "als": next_basket.als,
     "bpr": next_basket.bpr,
+    "tifu_knn_grouped": next_basket.tifu_knn_grouped,
     "recall_at_k": next_basket.recall_at_k,
     "ndcg_at_k": next_basket.ndcg_at_k,
     "catalog_coverage": next_basket.catalog_coverage,

@@ -197,3 +197,8 @@ def bpr(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     edges = materialize(d.edges)
     uf, itf, _ = factors.bpr_factors(edges)
     return factors.recommend_unseen(uf, itf, edges, k)
+
+
+def tifu_knn_grouped(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Grouped temporal item-frequency kNN: 7 basket groups, 300 Euclidean neighbours."""
+    return nb.tifu_knn_grouped(RetailData(spark, data_dir).train, k)
