@@ -99,6 +99,7 @@ QUERIES = {
     # learned rankers
     "boosted_ranker": rankers.boosted_ranker,
     "score_blend": rankers.score_blend,
+    "neural_ranker": rankers.neural_ranker,
     "category_embedding_ranker": rankers.category_embedding_ranker,
     # whole jobs
     "build_clean_dataset": jobs.build_clean_dataset,

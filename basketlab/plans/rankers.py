@@ -112,3 +112,34 @@ def category_embedding_ranker(spark: SparkSession, data_dir: str, k: int = 20) -
         0.0, category_profile.PROFILE_COLUMNS)
     _, test = fit_and_score(labelled, MODEL_FEATURES + category_profile.PROFILE_COLUMNS)
     return top_list(test, k)
+
+
+def neural_ranker(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Pairwise MLP (14-64-32-1) with early stopping on validation NDCG@10, top 20 per test exposure."""
+    from basketlab.operators import metrics, neural
+    from basketlab.session import materialize
+
+    d = RankerData(spark, data_dir)
+    labelled = materialize(d.labelled.select(EVENT, ITEM, "split", "label", "binary_label",
+                                             *MODEL_FEATURES))
+    train = labelled.filter(F.col("split") == "train")
+    stats = neural.standardize(train, MODEL_FEATURES)
+    x = neural.input_vector(stats)
+    pairs = cp.training_pairs(train)
+    vectors = labelled.select(EVENT, ITEM, x.alias("x"))
+    pair_x = (pairs.join(vectors.select(EVENT, F.col(ITEM).alias("positive_id"), F.col("x").alias("xp")),
+                         [EVENT, "positive_id"])
+              .join(vectors.select(EVENT, F.col(ITEM).alias("negative_id"), F.col("x").alias("xn")),
+                    [EVENT, "negative_id"]))
+    valid_rows = materialize(labelled.filter(F.col("split") == "valid").select(EVENT, ITEM, x.alias("x")))
+    valid_events = d.events.filter(F.col("split") == "valid")
+
+    def validate(params) -> float:
+        ranked = top_list(neural.score_rows(valid_rows, params), 10)
+        row = (metrics.event_metrics(ranked, d.truth, valid_events, (10,))
+               .select("ndcg").first())
+        return float(row["ndcg"] or 0.0) if row else 0.0
+
+    params, _ = neural.train_pairwise_mlp(pair_x, len(MODEL_FEATURES), validate)
+    test_rows = labelled.filter(F.col("split") == "test").select(EVENT, ITEM, x.alias("x"))
+    return top_list(neural.score_rows(test_rows, params), k)
