@@ -90,6 +90,7 @@ QUERIES = {
     "late_evidence_summary": reports.late_evidence_summary,
     "recent_history": reports.recent_history,
     "recommendation_reasons": reports.recommendation_reasons,
+    "portfolio_kpis": reports.portfolio_kpis,
     # re-ranking and searches
     "promotion_rerank": next_basket.promotion_rerank,
     "ensemble_weight_search": tuning.ensemble_weight_search,
