@@ -500,6 +500,153 @@ SELECT household_id, product_id, score, rank, source FROM (
   FROM allc) WHERE rank <= 10"""
 
 
+# Test exposures: the 30 latest prior lines with product metadata and the prior count.
+RECENT_HISTORY = f"""WITH {_COUPON_BASE},
+h AS (SELECT e.event_id, l.product_id, l.transaction_timestamp, l.quantity,
+             row_number() OVER (PARTITION BY e.event_id ORDER BY l.transaction_timestamp DESC,
+                                l.basket_id DESC, l.product_id DESC) AS position,
+             count(*) OVER (PARTITION BY e.event_id) AS prior_lines
+      FROM events e JOIN clean l ON l.household_id = e.household_id AND l.transaction_timestamp < e.start
+      WHERE e.split = 'test')
+SELECT h.event_id, h.position::INTEGER AS position, h.product_id, h.transaction_timestamp, h.quantity,
+       c.department, c.product_category, h.prior_lines
+FROM h LEFT JOIN catalog c USING (product_id) WHERE h.position <= 30"""
+
+# Weighted-ranker rows with the first three reasons that apply.
+RECOMMENDATION_REASONS = f"""WITH {_COUPON_BASE}
+SELECT w.event_id, w.product_id, w.rank::INTEGER AS rank,
+       array_to_string(list_slice(list_filter([
+         CASE WHEN coalesce(d.history_rows, 0) > 0 THEN 'Bought before' END,
+         CASE WHEN r.cadence_signal >= 0.5 THEN 'Due for repurchase' END,
+         CASE WHEN r.global_signal >= 0.7 THEN 'Popular coupon item' END,
+         'Eligible coupon product'], lambda x: x IS NOT NULL), 1, 3), '; ') AS reasons
+FROM wr w JOIN rsig r USING (event_id, product_id)
+LEFT JOIN cad d USING (event_id, product_id)"""
+
+_PORTFOLIOS = """
+prow AS (SELECT w.event_id, w.product_id, w.score, w.rank, e.household_id, e.start::DATE AS start_date,
+                c.n, r.repeat_signal, r.cadence_signal
+         FROM wr w JOIN events e USING (event_id) JOIN rsig r USING (event_id, product_id)
+         JOIN capped c USING (event_id, product_id) WHERE e.split = 'test'),
+pfirst AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY household_id, start_date, product_id
+             ORDER BY round(score, 9) DESC, (n > 0) DESC, repeat_signal DESC, cadence_signal DESC, rank,
+                      event_id) AS f FROM prow) WHERE f = 1),
+port AS (SELECT * FROM (SELECT household_id, start_date, product_id, event_id, score,
+           row_number() OVER (PARTITION BY household_id, start_date ORDER BY round(score, 9) DESC,
+             (n > 0) DESC, repeat_signal DESC, cadence_signal DESC, rank, event_id) AS slot
+         FROM pfirst) WHERE slot <= 10)
+"""
+
+ROLLING_PORTFOLIOS = f"""WITH {_COUPON_BASE}, {_PORTFOLIOS}
+SELECT household_id, start_date, slot::INTEGER AS slot, product_id, event_id, score FROM port"""
+
+LATE_EVIDENCE_SUMMARY = f"""WITH {_COUPON_BASE}, {_PORTFOLIOS},
+pw AS (SELECT DISTINCT household_id, start_date, start_date::TIMESTAMP AS ws,
+              start_date::TIMESTAMP + INTERVAL 5 DAY AS we FROM port),
+nohit AS (SELECT * FROM pw WHERE NOT EXISTS (
+            SELECT 1 FROM port p JOIN clean l ON l.household_id = p.household_id AND l.product_id = p.product_id
+            WHERE p.household_id = pw.household_id AND p.start_date = pw.start_date
+              AND l.transaction_timestamp BETWEEN pw.ws AND pw.we)),
+flags AS (SELECT n.*,
+            EXISTS (SELECT 1 FROM port p JOIN clean l ON l.household_id = p.household_id
+                      AND l.product_id = p.product_id
+                    WHERE p.household_id = n.household_id AND p.start_date = n.start_date
+                      AND l.transaction_timestamp > n.we) AS lp,
+            EXISTS (SELECT 1 FROM port p JOIN catalog c1 ON c1.product_id = p.product_id
+                    JOIN catalog c2 ON c2.product_category = c1.product_category
+                    JOIN clean l ON l.household_id = p.household_id AND l.product_id = c2.product_id
+                    WHERE p.household_id = n.household_id AND p.start_date = n.start_date
+                      AND l.transaction_timestamp > n.we) AS lc
+          FROM nohit n)
+SELECT count(*) AS no_hit_portfolios, count(*) FILTER (WHERE lp) AS late_product_count,
+       count(*) FILTER (WHERE lc) AS late_category_count,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE lp) / count(*) END AS late_product_share,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE lc) / count(*) END AS late_category_share
+FROM flags"""
+
+# Share of the household's prior lines sharing each attribute with the candidate.
+CONTENT_AFFINITY = f"""WITH {_COUPON_BASE},
+hc AS (SELECT h.event_id, c.department, c.brand, c.product_category, c.product_type
+       FROM hist h LEFT JOIN catalog c USING (product_id)),
+tot AS (SELECT event_id, count(*) AS n FROM hc GROUP BY event_id),
+x AS (SELECT k.event_id, k.product_id, c.department, c.brand, c.product_category, c.product_type
+      FROM capped k LEFT JOIN catalog c USING (product_id)),
+aff AS (SELECT x.event_id, x.product_id,
+  coalesce((SELECT count(*) FROM hc WHERE hc.event_id = x.event_id AND hc.department = x.department)
+           / (SELECT n FROM tot WHERE tot.event_id = x.event_id), 0) AS department_affinity,
+  coalesce((SELECT count(*) FROM hc WHERE hc.event_id = x.event_id AND hc.brand = x.brand)
+           / (SELECT n FROM tot WHERE tot.event_id = x.event_id), 0) AS brand_affinity,
+  coalesce((SELECT count(*) FROM hc WHERE hc.event_id = x.event_id AND hc.product_category = x.product_category)
+           / (SELECT n FROM tot WHERE tot.event_id = x.event_id), 0) AS category_affinity,
+  coalesce((SELECT count(*) FROM hc WHERE hc.event_id = x.event_id AND hc.product_type = x.product_type)
+           / (SELECT n FROM tot WHERE tot.event_id = x.event_id), 0) AS type_affinity
+  FROM x)
+SELECT *, greatest(department_affinity, brand_affinity, category_affinity, type_affinity) AS max_affinity
+FROM aff"""
+
+# Coupon families of the event's campaign covering each candidate, best value over coupons.
+COUPON_FAMILY = f"""WITH {_COUPON_BASE},
+cpd AS (SELECT DISTINCT campaign_id, coupon_upc, product_id FROM coupon_products),
+fam AS (SELECT k.event_id, k.product_id,
+          (SELECT count(*) FROM cpd s WHERE s.campaign_id = e.campaign_id AND s.coupon_upc = f.coupon_upc) AS size,
+          (SELECT count(DISTINCT s.product_id) FROM cpd s WHERE s.campaign_id = e.campaign_id
+             AND s.coupon_upc = f.coupon_upc
+             AND EXISTS (SELECT 1 FROM hist h WHERE h.event_id = k.event_id AND h.product_id = s.product_id)) AS fb,
+          (SELECT count(*) FROM cpd s WHERE s.campaign_id = e.campaign_id AND s.product_id = k.product_id) AS nc,
+          (EXISTS (SELECT 1 FROM hist h WHERE h.event_id = k.event_id AND h.product_id = k.product_id))::INTEGER AS own
+        FROM capped k JOIN events e USING (event_id)
+        JOIN cpd f ON f.campaign_id = e.campaign_id AND f.product_id = k.product_id),
+agg AS (SELECT event_id, product_id, max(ln(1 + size)) AS family_size_log, max((fb > 0)::DOUBLE) AS family_bought,
+               max(ln(1 + greatest(0, fb - own))) AS family_substitute, max(ln(1 + nc)) AS coupon_count_log
+        FROM fam GROUP BY event_id, product_id)
+SELECT k.event_id, k.product_id, coalesce(a.family_size_log, 0) AS family_size_log,
+       coalesce(a.family_bought, 0) AS family_bought, coalesce(a.family_substitute, 0) AS family_substitute,
+       coalesce(a.coupon_count_log, 0) AS coupon_count_log
+FROM capped k LEFT JOIN agg a USING (event_id, product_id)"""
+
+# Prior redemptions (deduplicated, dated before the start) counted four ways.
+REDEMPTION_FEATURES = f"""WITH {_COUPON_BASE},
+red AS (SELECT DISTINCT * FROM redemptions WHERE redemption_date IS NOT NULL),
+rprior AS (SELECT e.event_id, r.coupon_upc FROM events e JOIN red r ON r.household_id = e.household_id
+          AND r.redemption_date < e.start::DATE),
+cover AS (SELECT DISTINCT coupon_upc, product_id FROM coupon_products),
+x AS (SELECT k.event_id, k.product_id, e.campaign_id, c.product_category
+      FROM capped k JOIN events e USING (event_id) LEFT JOIN catalog c USING (product_id))
+SELECT x.event_id, x.product_id,
+  ln(1 + (SELECT count(*) FROM rprior p WHERE p.event_id = x.event_id)) AS hh_redemptions_log,
+  ln(1 + (SELECT count(*) FROM rprior p WHERE p.event_id = x.event_id AND EXISTS (
+           SELECT 1 FROM cover v WHERE v.coupon_upc = p.coupon_upc AND v.product_id = x.product_id))) AS hh_product_log,
+  ln(1 + (SELECT count(*) FROM rprior p WHERE p.event_id = x.event_id AND EXISTS (
+           SELECT 1 FROM cover v JOIN catalog c2 ON c2.product_id = v.product_id
+           WHERE v.coupon_upc = p.coupon_upc AND c2.product_category = x.product_category))) AS hh_category_log,
+  ln(1 + (SELECT count(*) FROM rprior p WHERE p.event_id = x.event_id AND EXISTS (
+           SELECT 1 FROM coupon_products q WHERE q.campaign_id = x.campaign_id
+           AND q.product_id = x.product_id AND q.coupon_upc = p.coupon_upc))) AS hh_coupon_log
+FROM x"""
+
+# Product description TF-IDF over unigrams and bigrams.
+PRODUCT_TFIDF = r"""WITH prods AS (SELECT DISTINCT * FROM products WHERE product_id IS NOT NULL),
+txt AS (SELECT product_id, concat_ws(' ',
+          CASE WHEN department = 'UNKNOWN' THEN NULL ELSE department END,
+          CASE WHEN product_category = 'UNKNOWN' THEN NULL ELSE product_category END,
+          CASE WHEN product_type = 'UNKNOWN' THEN NULL ELSE product_type END,
+          CASE WHEN brand = 'UNKNOWN' THEN NULL ELSE brand END,
+          CASE WHEN package_size = 'UNKNOWN' THEN NULL ELSE package_size END) AS t FROM prods),
+tok AS (SELECT product_id, regexp_extract_all(lower(CASE WHEN trim(t) = '' THEN 'unknown product' ELSE t END),
+                                              '[\p{L}\p{Nd}_/&:-]+') AS toks FROM txt),
+grams AS (SELECT product_id, unnest(toks) AS term FROM tok
+          UNION ALL
+          SELECT product_id, unnest(list_transform(range(1, len(toks)), lambda i: toks[i] || ' ' || toks[i + 1]))
+          FROM tok),
+counts AS (SELECT product_id, term, count(*) AS c FROM grams GROUP BY product_id, term),
+nd AS (SELECT count(DISTINCT product_id) AS n FROM prods),
+st AS (SELECT term, count(*) AS df, sum(c) AS total FROM counts GROUP BY term),
+vocab AS (SELECT * FROM st WHERE df >= 2 OR (SELECT n FROM nd) < 50 ORDER BY total DESC, term LIMIT 8192),
+w AS (SELECT c.product_id, c.term, c.c * (ln((1 + nd.n) / (1 + v.df)) + 1) AS w
+      FROM counts c JOIN vocab v USING (term) CROSS JOIN nd)
+SELECT product_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY product_id)) AS weight FROM w"""
+
+
 STATEMENTS: dict[str, str] = {
     "item_similarity": ITEM_SIMILARITY,
     "item_knn": ITEM_KNN,
@@ -538,4 +685,12 @@ STATEMENTS: dict[str, str] = {
     "graded_labels": GRADED_LABELS,
     "event_metrics": EVENT_METRICS,
     "split_drift": SPLIT_DRIFT,
+    "recent_history": RECENT_HISTORY,
+    "recommendation_reasons": RECOMMENDATION_REASONS,
+    "rolling_portfolios": ROLLING_PORTFOLIOS,
+    "late_evidence_summary": LATE_EVIDENCE_SUMMARY,
+    "content_affinity": CONTENT_AFFINITY,
+    "coupon_family": COUPON_FAMILY,
+    "redemption_features": REDEMPTION_FEATURES,
+    "product_tfidf": PRODUCT_TFIDF,
 }
