@@ -17,6 +17,13 @@ from basketlab.plans.context import RetailData
 
 
 class CouponData(RetailData):
+    """Campaign inputs. Every branch of a coupon plan reads the same history
+    frame, so identical subtrees let Spark reuse their exchanges."""
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return cp.event_history(self.events, self.clean, with_gaps=True)
+
     @cached_property
     def events(self) -> DataFrame:
         return cp.campaign_events(self.campaign_members, self.campaign_info, self.clean)
@@ -32,7 +39,7 @@ class CouponData(RetailData):
     @cached_property
     def features(self) -> DataFrame:
         return cp.response_features(self.events, self.clean, self.products, self.coupon_products,
-                                    self.campaign_info)
+                                    self.campaign_info, history=self.history)
 
     @cached_property
     def ranked(self) -> DataFrame:
@@ -57,7 +64,7 @@ def response_truth(spark: SparkSession, data_dir: str) -> DataFrame:
 def repurchase_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exposure and previously bought product: count, recency and median gap."""
     d = CouponData(spark, data_dir)
-    return cp.repurchase_cadence(d.events, d.clean)
+    return cp.repurchase_cadence(d.events, d.clean, history=d.history)
 
 
 def campaign_product_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,8 +105,7 @@ def category_embedding_ranker(spark: SparkSession, data_dir: str, k: int = 20) -
     """Boosted ranker over the base inputs plus category-embedding profile features."""
     d = RankerData(spark, data_dir)
     vectors = category_embeddings(d.clean, d.catalog, 24)
-    history = cp.event_history(d.events, d.clean)
-    extra = category_profile.category_profile_features(d.features.select(EVENT, ITEM), history,
+    extra = category_profile.category_profile_features(d.features.select(EVENT, ITEM), d.history,
                                                        d.catalog, vectors)
     labelled = d.labelled.join(extra, [EVENT, ITEM], "left").fillna(
         0.0, category_profile.PROFILE_COLUMNS)

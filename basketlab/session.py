@@ -65,3 +65,4 @@ def materialize(df: DataFrame) -> DataFrame:
     path = os.path.join(checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
