@@ -7,11 +7,11 @@ response, fuses and re-ranks lists, and evaluates them for accuracy, coverage
 and business utility.
 
 Layout:
-    sources    typed reads of the eight raw tables and writers for outputs
+    sources    typed reads of the eight raw tables and writers for job outputs
     functions  reusable column expressions (top-k, min-max, dataset weeks, text)
     operators  table-in, table-out building blocks grouped by domain
     plans      one function per named query, plus whole multi-step jobs
-    streaming  incremental ingestion of raw purchase lines into clean lines
+    streaming  reserved: every job is batch over bounded tables
 """
 
 __version__ = "0.1.0"

@@ -164,15 +164,20 @@ def keep_search(primary: DataFrame, secondary: DataFrame, truth: DataFrame, even
     m = metrics.event_metrics(fused, truth, listed, (10, 20), ["keep"])
     names = {"recall": "recall", "ndcg": "ndcg", "hit_rate_positive": "hit_rate_positive"}
     table = search.metric_wide(m, "keep", names, [10, 20])
+    return select_keep(table, profile).select(
+        F.col("keep").cast("int"), "recall_10", "ndcg_10", "hit_rate_positive_10", "recall_20",
+        "ndcg_20", "hit_rate_positive_20", "chosen")
+
+
+def select_keep(table: DataFrame, profile: str = "tail_recall") -> DataFrame:
+    """Flag the chosen keep of a per-keep metric table under a selection profile."""
     if profile == "tail_recall":
         order = ["recall_20", "ndcg_20", "hit_rate_positive_20"]
     elif profile == "top10_ndcg":
         order = ["ndcg_10", "recall_10", "hit_rate_positive_10", "recall_20", "ndcg_20"]
     else:
         raise ValueError(f"unknown selection profile {profile!r}")
-    table = search.flag_best(table, [stable(c, 12).desc() for c in order] + [F.col("keep").asc()])
-    return table.select(F.col("keep").cast("int"), "recall_10", "ndcg_10", "hit_rate_positive_10",
-                        "recall_20", "ndcg_20", "hit_rate_positive_20", "chosen")
+    return search.flag_best(table, [stable(c, 12).desc() for c in order] + [F.col("keep").asc()])
 
 
 def tail_keep_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1 @@
+"""Reserved: every job reads bounded tables, so no streaming query is defined."""
