@@ -4,6 +4,12 @@
 frames most plans start from (clean lines, train lines, interaction edges,
 deduplicated catalog). Each is built once per object, so one plan that needs
 clean lines in several places still cleans them through a single lineage.
+
+Clean lines and interaction edges are also cached once per Spark
+application and data folder (memory, spilling to disk): every query over the
+same folder, and every action inside one query, then starts from the cleaned
+table instead of re-cleaning the raw lines. A lost cached block is rebuilt
+from its lineage. ``release(spark)`` drops the cached frames.
 """
 
 from __future__ import annotations
@@ -16,6 +22,26 @@ from basketlab.operators import cleaning, next_basket
 from basketlab.sources.tables import Tables
 
 
+_SHARED: dict[tuple[str, str, str], DataFrame] = {}
+
+
+def shared(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    """The session-wide cached frame ``name`` of ``data_dir``, built on first use."""
+    from pyspark import StorageLevel
+
+    key = (spark.sparkContext.applicationId, data_dir, name)
+    if key not in _SHARED:
+        _SHARED[key] = build().persist(StorageLevel.MEMORY_AND_DISK)
+    return _SHARED[key]
+
+
+def release(spark: SparkSession) -> None:
+    """Unpersist every frame cached for this application."""
+    app = spark.sparkContext.applicationId
+    for key in [k for k in _SHARED if k[0] == app]:
+        _SHARED.pop(key).unpersist()
+
+
 class RetailData:
     def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
         self.spark = spark
@@ -29,7 +55,8 @@ class RetailData:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return cleaning.clean_transactions(self.tables.basket_lines)
+        return shared(self.spark, self.data_dir, "clean",
+                      lambda: cleaning.clean_transactions(self.tables.basket_lines))
 
     @cached_property
     def train(self) -> DataFrame:
@@ -41,4 +68,5 @@ class RetailData:
 
     @cached_property
     def edges(self) -> DataFrame:
-        return next_basket.interaction_edges(self.train)
+        return shared(self.spark, self.data_dir, "edges",
+                      lambda: next_basket.interaction_edges(self.train))

@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 
 from basketlab.operators import campaigns as cp
 from basketlab.operators import metrics, rankers
-from basketlab.plans.context import RetailData
+from basketlab.plans.context import RetailData, shared
 
 
 class CouponData(RetailData):
-    """Campaign inputs. Every branch of a coupon plan reads the same history
-    frame, so identical subtrees let Spark reuse their exchanges."""
+    """Campaign inputs. Each exposure's prior lines feed most coupon plans in
+    several branches, so they are cached once per session and folder."""
 
     @cached_property
     def history(self) -> DataFrame:
-        return cp.event_history(self.events, self.clean, with_gaps=True)
+        return shared(self.spark, self.data_dir, "history",
+                      lambda: cp.event_history(self.events, self.clean, with_gaps=True))
 
     @cached_property
     def events(self) -> DataFrame:
@@ -38,8 +39,10 @@ class CouponData(RetailData):
 
     @cached_property
     def features(self) -> DataFrame:
-        return cp.response_features(self.events, self.clean, self.products, self.coupon_products,
-                                    self.campaign_info, history=self.history)
+        """Event x candidate signals; cached per session, read by most coupon queries."""
+        return shared(self.spark, self.data_dir, "features", lambda: cp.response_features(
+            self.events, self.clean, self.products, self.coupon_products, self.campaign_info,
+            history=self.history))
 
     @cached_property
     def ranked(self) -> DataFrame:
