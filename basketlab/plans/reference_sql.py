@@ -647,6 +647,114 @@ w AS (SELECT c.product_id, c.term, c.c * (ln((1 + nd.n) / (1 + v.df)) + 1) AS w
 SELECT product_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY product_id)) AS weight FROM w"""
 
 
+_SCORED = """
+scored AS (SELECT event_id, product_id, global_signal, discount_signal,
+                  0.45 * repeat_signal + 0.25 * cadence_signal + 0.20 * category_signal
+                  + 0.10 * global_signal AS score FROM rsig)
+"""
+
+# Per-exposure min-max of the weighted score over all candidates (0 for a constant event).
+MINMAX_BY_EVENT = f"""WITH {_COUPON_BASE}, {_SCORED}
+SELECT event_id, product_id,
+       CASE WHEN max(score) OVER w > min(score) OVER w
+            THEN (score - min(score) OVER w) / (max(score) OVER w - min(score) OVER w) ELSE 0 END AS norm_score
+FROM scored WINDOW w AS (PARTITION BY event_id)"""
+
+_RANK_FUSION = """
+rpos AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY round(score, 9) DESC, product_id) AS rh,
+                row_number() OVER (PARTITION BY event_id ORDER BY round(global_signal, 9) DESC, product_id) AS rg
+         FROM scored),
+rfused AS (SELECT event_id, product_id, 0.5 / (60 + rh) + 0.5 / (60 + rg) AS fused FROM rpos),
+rf AS (SELECT * FROM (SELECT event_id, product_id, fused,
+         row_number() OVER (PARTITION BY event_id ORDER BY round(fused, 9) DESC, product_id) AS rank
+       FROM rfused) WHERE rank <= 20)
+"""
+
+RANK_FUSION = f"""WITH {_COUPON_BASE}, {_SCORED}, {_RANK_FUSION}
+SELECT event_id, product_id, fused, rank::INTEGER AS rank FROM rf"""
+
+# Weighted-ranker head of 8, then the fusion list, then the rest of the weighted list.
+TAIL_FUSION = f"""WITH {_COUPON_BASE}, {_SCORED}, {_RANK_FUSION},
+tiers AS (SELECT event_id, product_id, 0 AS tier, rank AS r0, 'primary_head' AS source FROM wr WHERE rank <= 8
+          UNION ALL
+          SELECT event_id, product_id, 1, rank, 'secondary_tail' FROM rf
+          WHERE event_id IN (SELECT event_id FROM wr)
+          UNION ALL
+          SELECT event_id, product_id, 2, rank, 'primary_backfill' FROM wr WHERE rank > 8),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id, product_id ORDER BY tier, r0) AS f
+                          FROM tiers) WHERE f = 1),
+fused AS (SELECT event_id, product_id, source,
+                 row_number() OVER (PARTITION BY event_id ORDER BY tier, r0) AS rank FROM firsts)
+SELECT event_id, product_id, rank::INTEGER AS rank, source FROM fused WHERE rank <= 20"""
+
+INTRA_LIST_DIVERSITY = f"""WITH {_COUPON_BASE},
+top AS (SELECT w.event_id, coalesce(c.product_category, 'UNKNOWN') AS cat
+        FROM wr w LEFT JOIN catalog c USING (product_id) WHERE w.rank <= 10),
+cc AS (SELECT event_id, cat, count(*) AS c FROM top GROUP BY event_id, cat),
+pe AS (SELECT event_id, sum(c) AS n, sum(c * (c - 1)) AS same FROM cc GROUP BY event_id)
+SELECT e.split, avg(CASE WHEN n < 2 THEN 0.0 ELSE 1 - same / (n * (n - 1)) END) AS ild
+FROM pe JOIN events e USING (event_id) GROUP BY e.split"""
+
+EVENT_NOVELTY = f"""WITH {_COUPON_BASE},
+top AS (SELECT w.event_id, w.product_id, e.split FROM wr w JOIN events e USING (event_id) WHERE w.rank <= 10),
+ne AS (SELECT split, count(DISTINCT event_id) AS ne FROM top GROUP BY split),
+ni AS (SELECT split, product_id, count(DISTINCT event_id) AS ni FROM top GROUP BY split, product_id),
+pe AS (SELECT t.split, t.event_id, avg(-log2(greatest(ni.ni / ne.ne, 1e-9))) AS nov
+       FROM top t JOIN ni USING (split, product_id) JOIN ne USING (split) GROUP BY t.split, t.event_id)
+SELECT split, avg(nov) AS novelty FROM pe GROUP BY split"""
+
+EVENT_UTILITY = f"""WITH {_COUPON_BASE},
+top AS (SELECT event_id, product_id FROM wr WHERE rank <= 10),
+pe AS (SELECT t.event_id, count(v.product_id) AS hits, sum(coalesce(r.discount_signal, 0)) AS cost
+       FROM top t LEFT JOIN truth_ev v USING (event_id, product_id)
+       LEFT JOIN rsig r USING (event_id, product_id) GROUP BY t.event_id)
+SELECT e.split, l.lam, avg(pe.hits - l.lam * pe.cost) AS utility
+FROM pe JOIN events e USING (event_id) CROSS JOIN (SELECT unnest([0.0, 0.5, 1.0]) AS lam) l
+GROUP BY e.split, l.lam"""
+
+_COHORT = """
+coh AS (SELECT m.household_id, m.campaign_id, c.start_date, count(DISTINCT l.basket_id) AS prior_baskets
+        FROM (SELECT DISTINCT household_id, campaign_id FROM campaign_members) m
+        JOIN campaign_info c USING (campaign_id)
+        JOIN clean l ON l.household_id = m.household_id AND l.transaction_timestamp < c.start_date::TIMESTAMP
+        WHERE c.start_date >= DATE '2017-03-01'
+        GROUP BY m.household_id, m.campaign_id, c.start_date
+        HAVING count(DISTINCT l.basket_id) BETWEEN 10 AND 35)
+"""
+
+EVENT_COHORT = f"""WITH {_BASE}, {_COHORT}
+SELECT household_id, campaign_id, start_date, prior_baskets,
+       row_number() OVER (ORDER BY prior_baskets, start_date, household_id, campaign_id) AS ordinal
+FROM coh"""
+
+# Cohort exposures: top 5 past products by cadence, with eligibility and the first in-window purchase.
+TIME_PRODUCT_PAIRS = f"""WITH {_BASE}, {_COHORT},
+hh AS (SELECT c.household_id, c.campaign_id, c.start_date::TIMESTAMP AS start, l.product_id,
+              l.transaction_timestamp AS ts
+       FROM coh c JOIN clean l ON l.household_id = c.household_id
+        AND l.transaction_timestamp < c.start_date::TIMESTAMP),
+g AS (SELECT *, (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY household_id, campaign_id, product_id
+                                                         ORDER BY ts))) / 1e6 / 86400.0 AS gap FROM hh),
+cd AS (SELECT household_id, campaign_id, product_id, count(*) AS n, max(ts) AS last, any_value(start) AS start,
+              median(gap) AS med FROM g GROUP BY household_id, campaign_id, product_id),
+cadv AS (SELECT household_id, campaign_id, product_id, start,
+                CASE WHEN n >= 2 AND med > 0
+                       THEN exp(-abs((epoch_us(start) - epoch_us(last)) / 1e6 / 86400.0 - med) / greatest(med, 7))
+                     WHEN n = 1 THEN 0.5 * exp(-((epoch_us(start) - epoch_us(last)) / 1e6 / 86400.0) / 45)
+                     ELSE 0 END AS cadence FROM cd),
+top5 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY household_id, campaign_id
+                                                      ORDER BY round(cadence, 9) DESC, product_id) AS rank
+                        FROM cadv) WHERE rank <= 5)
+SELECT t.household_id, t.campaign_id, t.rank::INTEGER AS rank, t.product_id, t.cadence,
+       t.start + INTERVAL 5 DAY AS predicted_time,
+       EXISTS (SELECT 1 FROM coupon_products k WHERE k.campaign_id = t.campaign_id
+               AND k.product_id = t.product_id) AS eligible,
+       (SELECT min(l.transaction_timestamp) FROM clean l WHERE l.household_id = t.household_id
+         AND l.product_id = t.product_id
+         AND l.transaction_timestamp BETWEEN t.start AND t.start + INTERVAL 5 DAY) AS observed_time
+FROM top5 t"""
+
+
 STATEMENTS: dict[str, str] = {
     "item_similarity": ITEM_SIMILARITY,
     "item_knn": ITEM_KNN,
@@ -693,4 +801,12 @@ STATEMENTS: dict[str, str] = {
     "coupon_family": COUPON_FAMILY,
     "redemption_features": REDEMPTION_FEATURES,
     "product_tfidf": PRODUCT_TFIDF,
+    "minmax_by_event": MINMAX_BY_EVENT,
+    "rank_fusion": RANK_FUSION,
+    "tail_fusion": TAIL_FUSION,
+    "intra_list_diversity": INTRA_LIST_DIVERSITY,
+    "event_novelty": EVENT_NOVELTY,
+    "event_utility": EVENT_UTILITY,
+    "event_cohort": EVENT_COHORT,
+    "time_product_pairs": TIME_PRODUCT_PAIRS,
 }
