@@ -44,7 +44,7 @@ def raw_table_load(tables: Tables) -> DataFrame:
     return out
 
 
-def write_typed_tables(tables: Tables, out_dir: str, mode: str = "overwrite") -> None:
+def write_typed_tables(tables: Tables, out_dir: str, mode: str = "errorifexists") -> None:
     """Write typed Parquet copies of the raw tables."""
     import os
     for name in SCHEMAS:

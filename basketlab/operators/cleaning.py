@@ -177,11 +177,11 @@ def campaigns_with_weeks(campaign_info: DataFrame) -> DataFrame:
         .withColumn("end_week", clip_week(dataset_week("end_date")))
 
 
-def write_clean_lines(clean: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_clean_lines(clean: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write clean lines as Parquet partitioned by week, so week filters prune files."""
     clean.write.mode(mode).partitionBy("week").parquet(path)
 
 
-def write_splits(clean: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_splits(clean: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one Parquet table per split under ``path/split=<name>``."""
     with_week_split(clean).write.mode(mode).partitionBy("split").parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlab.operators import audits, cleaning, features
 from basketlab.plans.context import RetailData
+from basketlab.sources.sinks import job_folder, write_table
 from basketlab.sources.tables import Tables
 
 
@@ -14,12 +15,12 @@ def raw_table_load(spark: SparkSession, data_dir: str, typed_copy_dir: str | Non
     """Read the eight raw tables with declared schemas; rows and null-key rows per table.
 
     A missing table or declared column raises before any row is returned.
-    With ``typed_copy_dir`` the typed tables are also written there.
+    Typed Parquet copies of the tables are written to a new folder (under
+    ``typed_copy_dir`` when given, else under the job output folder).
     """
     tables = Tables(spark, data_dir)
     report = audits.raw_table_load(tables)
-    if typed_copy_dir:
-        audits.write_typed_tables(tables, typed_copy_dir)
+    audits.write_typed_tables(tables, job_folder(spark, "typed_tables", typed_copy_dir))
     return report
 
 
@@ -51,12 +52,20 @@ def frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Product catalog without null ids or exact duplicates, with audit counts on each row."""
+    """Product catalog without null ids or exact duplicates, with audit counts on each row.
+
+    The clean catalog and its four counts (raw, invalid, duplicate, clean rows)
+    are written to a new folder (under ``out_dir`` when given); the result is
+    read back from the written catalog.
+    """
     products = Tables(spark, data_dir).products
     clean, counts = cleaning.clean_keyed_table(products, ["product_id"])
-    if out_dir:
-        clean.write.mode("overwrite").parquet(out_dir)
-    return clean.select("*", *[F.lit(v).cast("long").alias(k) for k, v in counts.items()])
+    folder = job_folder(spark, "clean_catalog", out_dir)
+    _, path = write_table(clean, folder, "products")
+    audit = spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "metric string, value long")
+    write_table(audit.coalesce(1), folder, "audit", fmt="json")
+    stored = spark.read.parquet(path)
+    return stored.select("*", *[F.lit(v).cast("long").alias(k) for k, v in counts.items()])
 
 
 def campaign_weeks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -755,6 +755,81 @@ SELECT t.household_id, t.campaign_id, t.rank::INTEGER AS rank, t.product_id, t.c
 FROM top5 t"""
 
 
+_SPLIT = "CASE WHEN week <= 40 THEN 'train' WHEN week <= 46 THEN 'valid' ELSE 'test' END"
+
+TRANSACTION_AUDIT = f"""WITH {_BASE},
+fp AS (SELECT product_id FROM train GROUP BY product_id HAVING count(*) >= 2
+       ORDER BY count(*) DESC, product_id LIMIT 10000)
+SELECT 'raw_rows' AS metric, (SELECT count(*) FROM basket_lines) AS value
+UNION ALL SELECT 'nonpositive_quantity', (SELECT count(*) FROM basket_lines WHERE quantity <= 0)
+UNION ALL SELECT 'negative_sales', (SELECT count(*) FROM basket_lines WHERE sales_value < 0)
+UNION ALL SELECT 'invalid_week', (SELECT count(*) FROM basket_lines WHERE week IS NULL OR week NOT BETWEEN 1 AND 53)
+UNION ALL SELECT 'exact_duplicates',
+  (SELECT count(*) FROM basket_lines) - (SELECT count(*) FROM (SELECT DISTINCT * FROM basket_lines))
+UNION ALL SELECT 'repeated_basket_product', (SELECT count(*) FROM basket_lines)
+  - (SELECT count(*) FROM (SELECT DISTINCT household_id, basket_id, product_id FROM basket_lines))
+UNION ALL SELECT 'clean_rows', (SELECT count(*) FROM clean)
+UNION ALL SELECT 'catalog_rows', (SELECT count(*) FROM clean WHERE product_id IN (SELECT product_id FROM fp))"""
+
+SPLIT_AUDIT = f"""WITH {_BASE},
+per AS (SELECT {_SPLIT} AS split, count(*) AS rows, min(week)::INTEGER AS min_week,
+               max(week)::INTEGER AS max_week FROM clean GROUP BY 1),
+seq AS (SELECT *, lag(max_week) OVER (ORDER BY CASE split WHEN 'train' THEN 1 WHEN 'valid' THEN 2 ELSE 3 END)
+                  AS prev_max FROM per),
+o AS (SELECT bool_and(coalesce(prev_max < min_week, true) AND min_week <= max_week) AS ordered FROM seq)
+SELECT per.split, per.rows, per.min_week, per.max_week, o.ordered FROM per, o"""
+
+REFERENTIAL_INTEGRITY = f"""WITH {_BASE},
+sp AS (SELECT household_id, {_SPLIT} AS split FROM clean),
+known AS (SELECT product_id FROM products WHERE product_id IS NOT NULL)
+SELECT 'line_products_missing' AS metric,
+       (SELECT count(DISTINCT product_id) FROM clean WHERE product_id NOT IN (SELECT product_id FROM known)) AS value
+UNION ALL SELECT 'coupon_products_missing', (SELECT count(DISTINCT product_id) FROM coupon_products
+  WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM known))
+UNION ALL SELECT 'redeemed_coupons_missing', (SELECT count(DISTINCT coupon_upc) FROM redemptions
+  WHERE coupon_upc NOT IN (SELECT coupon_upc FROM coupon_products WHERE coupon_upc IS NOT NULL))
+UNION ALL SELECT 'valid_households_no_train', (SELECT count(DISTINCT household_id) FROM sp WHERE split = 'valid'
+  AND household_id NOT IN (SELECT household_id FROM sp WHERE split = 'train'))
+UNION ALL SELECT 'test_households_no_train', (SELECT count(DISTINCT household_id) FROM sp WHERE split = 'test'
+  AND household_id NOT IN (SELECT household_id FROM sp WHERE split = 'train'))"""
+
+CLEAN_CATALOG = """WITH cnt AS (SELECT count(*) AS raw_rows, count(*) FILTER (WHERE product_id IS NULL) AS invalid_rows
+             FROM products),
+cl AS (SELECT DISTINCT * FROM products WHERE product_id IS NOT NULL),
+cc AS (SELECT count(*) AS clean_rows FROM cl)
+SELECT cl.*, cnt.raw_rows, cnt.invalid_rows, cnt.raw_rows - cnt.invalid_rows - cc.clean_rows AS duplicate_rows,
+       cc.clean_rows
+FROM cl, cnt, cc"""
+
+# 70/15/15 over distinct timestamps, with the cut points computed in doubles.
+FRACTION_SPLIT = f"""WITH {_BASE},
+ts AS (SELECT transaction_timestamp, row_number() OVER (ORDER BY transaction_timestamp) AS pos
+       FROM (SELECT DISTINCT transaction_timestamp FROM clean)),
+nn AS (SELECT count(*)::DOUBLE AS n FROM ts),
+cuts AS (SELECT greatest(1, floor(n * 0.70::DOUBLE)) AS a,
+                greatest(greatest(1, floor(n * 0.70::DOUBLE)), floor(n * (0.70::DOUBLE + 0.15::DOUBLE))) AS b
+         FROM nn)
+SELECT c.household_id, c.store_id, c.basket_id, c.product_id, c.week, c.transaction_timestamp,
+       CASE WHEN t.pos <= cuts.a THEN 'train' WHEN t.pos <= cuts.b THEN 'valid' ELSE 'test' END AS split
+FROM clean c JOIN ts t USING (transaction_timestamp) CROSS JOIN cuts"""
+
+RAW_TABLE_LOAD = """
+SELECT 'basket_lines' AS table_name, count(*) AS row_count,
+       count(*) FILTER (WHERE household_id IS NULL OR product_id IS NULL OR basket_id IS NULL) AS null_key_rows
+FROM basket_lines
+UNION ALL SELECT 'products', count(*), count(*) FILTER (WHERE product_id IS NULL) FROM products
+UNION ALL SELECT 'households', count(*), count(*) FILTER (WHERE household_id IS NULL) FROM households
+UNION ALL SELECT 'store_promotions', count(*), count(*) FILTER (WHERE product_id IS NULL OR store_id IS NULL)
+  FROM store_promotions
+UNION ALL SELECT 'campaign_info', count(*), count(*) FILTER (WHERE campaign_id IS NULL) FROM campaign_info
+UNION ALL SELECT 'coupon_products', count(*),
+  count(*) FILTER (WHERE coupon_upc IS NULL OR product_id IS NULL OR campaign_id IS NULL) FROM coupon_products
+UNION ALL SELECT 'campaign_members', count(*), count(*) FILTER (WHERE campaign_id IS NULL OR household_id IS NULL)
+  FROM campaign_members
+UNION ALL SELECT 'redemptions', count(*),
+  count(*) FILTER (WHERE household_id IS NULL OR coupon_upc IS NULL OR campaign_id IS NULL) FROM redemptions"""
+
+
 STATEMENTS: dict[str, str] = {
     "item_similarity": ITEM_SIMILARITY,
     "item_knn": ITEM_KNN,
@@ -809,4 +884,10 @@ STATEMENTS: dict[str, str] = {
     "event_utility": EVENT_UTILITY,
     "event_cohort": EVENT_COHORT,
     "time_product_pairs": TIME_PRODUCT_PAIRS,
+    "transaction_audit": TRANSACTION_AUDIT,
+    "split_audit": SPLIT_AUDIT,
+    "referential_integrity": REFERENTIAL_INTEGRITY,
+    "clean_catalog": CLEAN_CATALOG,
+    "fraction_split": FRACTION_SPLIT,
+    "raw_table_load": RAW_TABLE_LOAD,
 }
