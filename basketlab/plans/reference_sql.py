@@ -830,6 +830,110 @@ UNION ALL SELECT 'redemptions', count(*),
   count(*) FILTER (WHERE household_id IS NULL OR coupon_upc IS NULL OR campaign_id IS NULL) FROM redemptions"""
 
 
+# Product values: mean train sales, and the discount-cost estimate with its fallbacks.
+_VALUES = """
+pmean AS (SELECT product_id, avg(sales_value) AS mean_sales_train FROM train GROUP BY product_id),
+dcl AS (SELECT t.product_id, c.product_category AS cat,
+               abs(retail_disc) + abs(coupon_disc) + abs(coupon_match_disc) AS cost
+        FROM train t LEFT JOIN catalog c USING (product_id)),
+dpm AS (SELECT product_id, any_value(cat) AS cat, avg(cost) AS pmc FROM dcl GROUP BY product_id),
+dcm AS (SELECT cat, avg(cost) AS cmc FROM dcl WHERE cat IS NOT NULL GROUP BY cat),
+dce AS (SELECT pm.product_id,
+               coalesce(pm.pmc, CASE WHEN pm.cat IS NULL THEN (SELECT avg(cost) FROM dcl) ELSE cm.cmc END, 0)
+                 AS discount_cost_estimate
+        FROM dpm pm LEFT JOIN dcm cm USING (cat)),
+pvals AS (SELECT product_id, a.mean_sales_train, b.discount_cost_estimate
+          FROM pmean a FULL JOIN dce b USING (product_id))
+"""
+
+BUSINESS_UTILITY = f"""WITH {_BASE}, {_PTF.format(k=10)}, {_EVALPOP}, {_VALUES},
+hits AS (SELECT p.household_id,
+                coalesce(v.mean_sales_train, 0) - coalesce(v.discount_cost_estimate, 0) AS val
+         FROM ptf_10 p JOIN (SELECT DISTINCT household_id, product_id FROM evalpop) t
+              USING (household_id, product_id)
+         LEFT JOIN pvals v USING (product_id)),
+per AS (SELECT household_id, sum(val) AS u FROM hits GROUP BY household_id)
+SELECT coalesce(avg(u), 0) AS utility, count(*) AS households FROM per"""
+
+# Portfolios: coupons for slots 1..5 (budget 50 / 10), sales over all ten slots.
+COUPON_ALLOCATION = f"""WITH {_COUPON_BASE}, {_PORTFOLIOS}, {_VALUES},
+pv AS (SELECT p.household_id, p.start_date, p.slot, coalesce(v.mean_sales_train, 0) AS sales,
+              CASE WHEN p.slot <= 5 THEN coalesce(v.discount_cost_estimate, 0) ELSE 0 END AS cost
+       FROM port p LEFT JOIN pvals v USING (product_id))
+SELECT household_id, start_date, count(*) FILTER (WHERE slot <= 5) AS coupons, sum(sales) AS expected_sales,
+       sum(cost) AS discount_cost, sum(sales) - sum(cost) AS net
+FROM pv GROUP BY household_id, start_date"""
+
+# Input columns of each raw table, in file order.
+_TABLE_COLUMNS = {
+    "basket_lines": ["household_id", "basket_id", "product_id", "store_id", "transaction_timestamp", "day",
+                     "week", "quantity", "sales_value", "retail_disc", "coupon_disc", "coupon_match_disc"],
+    "products": ["product_id", "manufacturer_id", "department", "brand", "product_category", "product_type",
+                 "package_size"],
+    "households": ["household_id", "age", "income", "home_ownership", "marital_status", "household_size",
+                   "household_comp", "kids_count"],
+    "store_promotions": ["product_id", "store_id", "week", "display_location", "mailer_location"],
+    "campaign_info": ["campaign_id", "campaign_type", "start_date", "end_date"],
+    "coupon_products": ["coupon_upc", "product_id", "campaign_id"],
+    "campaign_members": ["campaign_id", "household_id"],
+    "redemptions": ["household_id", "coupon_upc", "campaign_id", "redemption_date"],
+}
+
+MISSING_VALUES = "SELECT * FROM (" + "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM {t}"
+    for t, cols in _TABLE_COLUMNS.items() for c in cols) + ") WHERE null_rows > 0"
+
+CONTRACT_VIOLATIONS = f"""WITH {_BASE},
+checks AS (
+  SELECT 'clean_lines.household_id.nulls' AS check_name, (SELECT count(*) FROM clean WHERE household_id IS NULL) AS violations
+  UNION ALL SELECT 'clean_lines.product_id.nulls', (SELECT count(*) FROM clean WHERE product_id IS NULL)
+  UNION ALL SELECT 'clean_lines.basket_id.nulls', (SELECT count(*) FROM clean WHERE basket_id IS NULL)
+  UNION ALL SELECT 'clean_lines.transaction_timestamp.nulls',
+    (SELECT count(*) FROM clean WHERE transaction_timestamp IS NULL)
+  UNION ALL SELECT 'clean_lines.week.nulls', (SELECT count(*) FROM clean WHERE week IS NULL)
+  UNION ALL SELECT 'product_features.product_id.duplicates',
+    (SELECT count(*) - count(DISTINCT product_id) FROM ({PRODUCT_FEATURES}))
+  UNION ALL SELECT 'household_features.household_id.duplicates',
+    (SELECT count(*) - count(DISTINCT household_id) FROM ({HOUSEHOLD_FEATURES})))
+SELECT check_name, violations, violations = 0 AS passed FROM checks"""
+
+
+# The same lists cut at 50 ranks instead of 10.
+_TIFU_50 = "WHERE rank <= 50".join(TIFU_KNN.rsplit("WHERE rank <= 10", 1))
+_ITEM_KNN_50 = "WHERE rank <= 50".join(ITEM_KNN.rsplit("WHERE rank <= 10", 1))
+
+RANK_ENSEMBLE = f"""WITH {_BASE}, {_PTF.format(k=50)},
+tl AS ({_TIFU_50}),
+il AS ({_ITEM_KNN_50}),
+parts AS (SELECT household_id, product_id, 0.5 / rank AS part FROM tl
+          UNION ALL SELECT household_id, product_id, 0.4 / rank FROM ptf_50
+          UNION ALL SELECT household_id, product_id, 0.1 / rank FROM il),
+sc AS (SELECT household_id, product_id, sum(part) AS score FROM parts GROUP BY household_id, product_id)
+SELECT * FROM (SELECT household_id, product_id, score,
+    row_number() OVER (PARTITION BY household_id ORDER BY round(score, 9) DESC, product_id)::INTEGER AS rank
+  FROM sc) WHERE rank <= 10"""
+
+# Personal-frequency lists (50 deep) with promotion, coupon, cost and category-first terms.
+PROMOTION_RERANK = f"""WITH {_BASE}, {_PTF.format(k=50)}, {_VALUES},
+promo AS (SELECT product_id, max(promotion_score) AS promotion FROM ({PROMOTION_FEATURES})
+          WHERE week BETWEEN 41 AND 46 GROUP BY product_id),
+coup AS (SELECT household_id, product_id, max(coupon_score) AS coupon FROM ({COUPON_FEATURES})
+         WHERE week BETWEEN 41 AND 46 GROUP BY household_id, product_id),
+rr AS (SELECT p.household_id, p.product_id, p.score, p.rank, coalesce(pr.promotion, 0) AS promotion,
+              coalesce(cu.coupon, 0) AS coupon, coalesce(d.discount_cost_estimate, 0) AS cost, c.product_category
+       FROM ptf_50 p LEFT JOIN promo pr USING (product_id) LEFT JOIN coup cu USING (household_id, product_id)
+       LEFT JOIN dce d USING (product_id) LEFT JOIN catalog c USING (product_id)),
+rb AS (SELECT *, (row_number() OVER (PARTITION BY household_id, product_category,
+                   CASE WHEN product_category IS NULL THEN product_id END ORDER BY rank) = 1)::DOUBLE AS bonus
+       FROM rr),
+rf AS (SELECT household_id, product_id, score,
+              score + 0.2 * promotion + 0.2 * coupon - 0.1 * cost + 0.05 * bonus AS final_score FROM rb)
+SELECT household_id, product_id, final_score, rank FROM (
+  SELECT household_id, product_id, final_score,
+         row_number() OVER (PARTITION BY household_id ORDER BY round(final_score, 9) DESC, round(score, 9) DESC,
+                            product_id)::INTEGER AS rank FROM rf) WHERE rank <= 10"""
+
+
 STATEMENTS: dict[str, str] = {
     "item_similarity": ITEM_SIMILARITY,
     "item_knn": ITEM_KNN,
@@ -890,4 +994,10 @@ STATEMENTS: dict[str, str] = {
     "clean_catalog": CLEAN_CATALOG,
     "fraction_split": FRACTION_SPLIT,
     "raw_table_load": RAW_TABLE_LOAD,
+    "business_utility": BUSINESS_UTILITY,
+    "coupon_allocation": COUPON_ALLOCATION,
+    "missing_values": MISSING_VALUES,
+    "contract_violations": CONTRACT_VIOLATIONS,
+    "rank_ensemble": RANK_ENSEMBLE,
+    "promotion_rerank": PROMOTION_RERANK,
 }
