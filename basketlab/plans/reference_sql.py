@@ -934,6 +934,37 @@ SELECT household_id, product_id, final_score, rank FROM (
                             product_id)::INTEGER AS rank FROM rf) WHERE rank <= 10"""
 
 
+# Two-list ensemble of TIFU-kNN and personal frequency at every weight 0, 0.01, ..., 1.
+ENSEMBLE_WEIGHT_SEARCH = f"""WITH {_BASE}, {_PTF.format(k=50)}, {_EVALPOP},
+tl AS ({_TIFU_50}),
+ws AS (SELECT i / 100 AS w FROM range(0, 101) r(i)),
+both_lists AS (SELECT coalesce(a.household_id, b.household_id) AS household_id,
+                      coalesce(a.product_id, b.product_id) AS product_id, a.rank AS r1, b.rank AS r2
+               FROM tl a FULL JOIN ptf_50 b ON a.household_id = b.household_id AND a.product_id = b.product_id),
+sc AS (SELECT ws.w, household_id, product_id,
+              CASE WHEN ws.w > 0 AND r1 IS NOT NULL THEN ws.w / r1 ELSE 0 END
+              + CASE WHEN 1 - ws.w > 0 AND r2 IS NOT NULL THEN (1 - ws.w) / r2 ELSE 0 END AS score
+       FROM both_lists, ws WHERE (ws.w > 0 AND r1 IS NOT NULL) OR (1 - ws.w > 0 AND r2 IS NOT NULL)),
+lists AS (SELECT * FROM (SELECT w, household_id, product_id,
+            row_number() OVER (PARTITION BY w, household_id ORDER BY round(score, 9) DESC, product_id) AS rank
+          FROM sc) WHERE rank <= 20),
+kk AS (SELECT unnest([10, 20]) AS k),
+hitsk AS (SELECT l.w, l.household_id, kk.k, count(DISTINCT l.product_id) AS hits,
+                 sum(1 / log2(l.rank + 1)) AS dcg
+          FROM lists l JOIN truth t USING (household_id, product_id) CROSS JOIN kk
+          WHERE l.rank <= kk.k GROUP BY l.w, l.household_id, kk.k),
+grid AS (SELECT ws.w, s.household_id, s.t, kk.k FROM ws, tsize s, kk),
+per AS (SELECT g.w, g.k, coalesce(h.hits, 0) / g.t AS r,
+               coalesce(h.dcg, 0) / (SELECT sum(1 / log2(i + 1)) FROM range(1, least(g.t, g.k) + 1) q(i)) AS nd
+        FROM grid g LEFT JOIN hitsk h USING (w, household_id, k)),
+agg AS (SELECT w, avg(nd) FILTER (WHERE k = 10) AS ndcg_10, avg(r) FILTER (WHERE k = 10) AS recall_10,
+               avg(nd) FILTER (WHERE k = 20) AS ndcg_20 FROM per GROUP BY w)
+SELECT w, ndcg_10, recall_10, ndcg_20,
+       row_number() OVER (ORDER BY round(ndcg_10, 12) DESC, round(recall_10, 12) DESC, round(ndcg_20, 12) DESC,
+                          w) = 1 AS chosen
+FROM agg"""
+
+
 STATEMENTS: dict[str, str] = {
     "item_similarity": ITEM_SIMILARITY,
     "item_knn": ITEM_KNN,
@@ -1000,4 +1031,5 @@ STATEMENTS: dict[str, str] = {
     "contract_violations": CONTRACT_VIOLATIONS,
     "rank_ensemble": RANK_ENSEMBLE,
     "promotion_rerank": PROMOTION_RERANK,
+    "ensemble_weight_search": ENSEMBLE_WEIGHT_SEARCH,
 }
