@@ -965,6 +965,57 @@ SELECT w, ndcg_10, recall_10, ndcg_20,
 FROM agg"""
 
 
+def _last_cut(statement: str, old: str, new: str) -> str:
+    """``statement`` with its final ``old`` list cut replaced by ``new``."""
+    return new.join(statement.rsplit(old, 1))
+
+
+# Every next-basket model cut at 20 ranks (category popularity also fills 20 deep).
+_POP_20 = _last_cut(POPULARITY, "WHERE rank <= 10", "WHERE rank <= 20")
+_CATPOP_20 = _last_cut(_last_cut(CATEGORY_POPULARITY, "WHERE rank <= 10", "WHERE rank <= 20"),
+                       "WHERE r <= 10", "WHERE r <= 20")
+_ITEM_KNN_20 = _last_cut(ITEM_KNN, "WHERE rank <= 10", "WHERE rank <= 20")
+_TIFU_20 = _last_cut(TIFU_KNN, "WHERE rank <= 10", "WHERE rank <= 20")
+_UPCF_20 = _last_cut(UPCF, "WHERE rank <= 10", "WHERE rank <= 20")
+_ENSEMBLE_20 = _last_cut(RANK_ENSEMBLE, "WHERE rank <= 10", "WHERE rank <= 20")
+
+MODEL_SCORECARD = f"""WITH {_BASE}, {_PTF.format(k=20)}, {_EVALPOP},
+m_pop AS ({_POP_20}), m_cat AS ({_CATPOP_20}), m_item AS ({_ITEM_KNN_20}), m_tifu AS ({_TIFU_20}),
+m_upcf AS ({_UPCF_20}), m_ens AS ({_ENSEMBLE_20}),
+lists AS (SELECT 'popularity' AS model_name, household_id, product_id, rank FROM m_pop
+          UNION ALL SELECT 'category_popularity', household_id, product_id, rank FROM m_cat
+          UNION ALL SELECT 'personal_top_frequency', household_id, product_id, rank FROM ptf_20
+          UNION ALL SELECT 'item_knn', household_id, product_id, rank FROM m_item
+          UNION ALL SELECT 'tifu_knn', household_id, product_id, rank FROM m_tifu
+          UNION ALL SELECT 'upcf', household_id, product_id, rank FROM m_upcf
+          UNION ALL SELECT 'rank_ensemble', household_id, product_id, rank FROM m_ens),
+kk AS (SELECT unnest([10, 20]) AS k),
+hitsk AS (SELECT l.model_name, l.household_id, kk.k, count(DISTINCT l.product_id) AS hits,
+                 sum(1 / log2(l.rank + 1)) AS dcg
+          FROM lists l JOIN truth t USING (household_id, product_id) CROSS JOIN kk
+          WHERE l.rank <= kk.k GROUP BY l.model_name, l.household_id, kk.k),
+grid AS (SELECT m.model_name, s.household_id, s.t, kk.k
+         FROM (SELECT DISTINCT model_name FROM lists) m, tsize s, kk),
+per AS (SELECT g.model_name, g.k, coalesce(h.hits, 0) / g.t AS r,
+               coalesce(h.dcg, 0) / (SELECT sum(1 / log2(i + 1)) FROM range(1, least(g.t, g.k) + 1) q(i)) AS nd
+        FROM grid g LEFT JOIN hitsk h USING (model_name, household_id, k)),
+acc AS (SELECT model_name, avg(r) FILTER (WHERE k = 10) AS recall_10, avg(nd) FILTER (WHERE k = 10) AS ndcg_10,
+               avg(r) FILTER (WHERE k = 20) AS recall_20, avg(nd) FILTER (WHERE k = 20) AS ndcg_20
+        FROM per GROUP BY model_name),
+cov AS (SELECT model_name, count(DISTINCT product_id) FILTER (WHERE product_id IN (SELECT product_id FROM train))::DOUBLE
+                 / (SELECT count(DISTINCT product_id) FROM train) AS coverage_20
+        FROM lists GROUP BY model_name),
+dv AS (SELECT model_name, avg(d) AS diversity_20 FROM (
+         SELECT l.model_name, l.household_id, count(DISTINCT c.product_category) / count(*) AS d
+         FROM lists l LEFT JOIN catalog c USING (product_id) GROUP BY l.model_name, l.household_id)
+       GROUP BY model_name),
+sh AS (SELECT product_id, count(*) / (SELECT count(*) FROM train) AS s FROM train GROUP BY product_id),
+nov AS (SELECT model_name, avg(-log2(coalesce(sh.s, 1.0 / (SELECT count(DISTINCT product_id) FROM train))))
+                 AS novelty_20
+        FROM lists l LEFT JOIN sh USING (product_id) GROUP BY model_name)
+SELECT * FROM acc JOIN cov USING (model_name) JOIN dv USING (model_name) JOIN nov USING (model_name)"""
+
+
 STATEMENTS: dict[str, str] = {
     "item_similarity": ITEM_SIMILARITY,
     "item_knn": ITEM_KNN,
@@ -1032,4 +1083,5 @@ STATEMENTS: dict[str, str] = {
     "rank_ensemble": RANK_ENSEMBLE,
     "promotion_rerank": PROMOTION_RERANK,
     "ensemble_weight_search": ENSEMBLE_WEIGHT_SEARCH,
+    "model_scorecard": MODEL_SCORECARD,
 }
