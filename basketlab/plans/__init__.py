@@ -84,6 +84,8 @@ QUERIES = {
     "text_match": families.text_match,
     "text_embeddings": families.text_embeddings,
     "category_embeddings": families.category_embeddings,
+    "derived_features": families.derived_features,
+    "response_priors": families.response_priors,
     # reports
     "rolling_portfolios": reports.rolling_portfolios,
     "coupon_allocation": reports.coupon_allocation,

@@ -171,3 +171,28 @@ def test_cadence_ignores_rows_at_or_after_the_start(spark):
     a = cp.repurchase_cadence(events, spark.createDataFrame(base, schema)).collect()
     b = cp.repurchase_cadence(events, spark.createDataFrame(extra, schema)).collect()
     assert a == b and a[0]["history_rows"] == 2
+
+
+def test_average_tie_percentile_rank(spark):
+    from basketlab.operators.derived import average_pct_rank
+
+    df = spark.createDataFrame([("e", 1, 1.0), ("e", 2, 2.0), ("e", 3, 2.0), ("e", 4, 3.0)],
+                               "event_id string, product_id long, v double")
+    got = [r["p"] for r in df.select("product_id", average_pct_rank("v").alias("p"))
+           .orderBy("product_id").collect()]
+    assert got == pytest.approx([0.25, 0.625, 0.625, 1.0])
+
+
+def test_response_prior_is_smoothed_to_the_train_rate(spark):
+    from basketlab.operators.derived import response_priors
+
+    rows = [("e1", 1, "C", "TypeA", "train", 2), ("e2", 1, "C", "TypeA", "train", 0),
+            ("e3", 2, "D", "TypeB", "train", 0), ("e4", 3, "E", "TypeC", "valid", 3)]
+    df = spark.createDataFrame(rows, "event_id string, product_id long, category string, "
+                                     "campaign_type string, split string, label int")
+    out = {r["event_id"]: r for r in response_priors(df).collect()}
+    g = 2 / 3
+    assert out["e1"]["product_response_prior"] == pytest.approx((2 + 30 * g) / (2 + 30))
+    assert out["e4"]["product_response_prior"] == pytest.approx(g)
+    assert out["e4"]["product_positive_count_log"] == 0.0
+    assert out["e1"]["category_positive_count_log"] == pytest.approx(math.log1p(2))
