@@ -285,3 +285,38 @@ def split_drift(events: DataFrame, candidates: DataFrame, truth: DataFrame) -> D
         F.when(F.col("positive_events") > 0, F.col("truth_rows") / F.col("positive_events"))
         .alias("mean_truth_positive"),
         "max_truth")
+
+
+def pool_coverage(ranked: DataFrame, events: DataFrame, ks: Sequence[int] = (5, 10, 20)) -> DataFrame:
+    """Per split and k: distinct products in top-k lists / distinct products in the split's lists."""
+    rows = ranked.select(EVENT, ITEM, "rank").join(events.select(EVENT, "split"), EVENT)
+    pool = rows.groupBy("split").agg(F.count_distinct(ITEM).alias("pool"))
+    listed = (rows.select("split", ITEM, "rank", _ks(ks)).filter(F.col("rank") <= F.col("k"))
+              .groupBy("split", "k").agg(F.count_distinct(ITEM).alias("listed")))
+    return listed.join(pool, "split").select(
+        "split", F.col("k").cast("int"), (F.col("listed") / F.col("pool")).alias("coverage"))
+
+
+def utility_sensitivity(ranked: DataFrame, truth: DataFrame, signals: DataFrame, events: DataFrame,
+                        ks: Sequence[int] = (5, 10, 20),
+                        lams: Sequence[float] = (0.0, 0.25, 0.5, 0.75, 1.0)) -> DataFrame:
+    """Mean hits - lam x discount signal over listed exposures, per split, campaign type, k and lam.
+
+    Campaign types are compared upper-cased without spaces. ``break_even_lambda``
+    = mean hits / mean discount signal (null when no discount).
+    """
+    kind = F.regexp_replace(F.upper(F.col("campaign_type")), r"\s", "")
+    rows = (ranked.select(EVENT, ITEM, "rank", _ks(ks)).filter(F.col("rank") <= F.col("k"))
+            .join(truth.select(EVENT, ITEM).distinct().withColumn("hit", F.lit(1)), [EVENT, ITEM], "left")
+            .join(signals.select(EVENT, ITEM, "discount_signal"), [EVENT, ITEM], "left"))
+    per_event = rows.groupBy(EVENT, "k").agg(
+        F.count("hit").alias("hits"), F.sum(F.coalesce("discount_signal", F.lit(0.0))).alias("cost"))
+    per_group = (per_event.join(events.select(EVENT, "split", kind.alias("campaign_type")), EVENT)
+                 .groupBy("split", "campaign_type", "k")
+                 .agg(F.avg("hits").alias("mean_hits"), F.avg("cost").alias("mean_cost")))
+    lam = F.explode(F.array(*[F.lit(float(x)) for x in lams])).alias("lam")
+    grid = per_group.select("split", "campaign_type", F.col("k").cast("int"), "mean_hits", "mean_cost", lam)
+    return grid.select(
+        "split", "campaign_type", "k", "lam",
+        (F.col("mean_hits") - F.col("lam") * F.col("mean_cost")).alias("utility"),
+        F.when(F.col("mean_cost") > 0, F.col("mean_hits") / F.col("mean_cost")).alias("break_even_lambda"))

@@ -71,6 +71,8 @@ QUERIES = {
     "event_novelty": coupons.event_novelty,
     "event_utility": coupons.event_utility,
     "split_drift": coupons.split_drift,
+    "pool_coverage": coupons.pool_coverage,
+    "utility_sensitivity": coupons.utility_sensitivity,
     "event_cohort": coupons.event_cohort,
     "basket_sequences": coupons.basket_sequences,
     "time_product_pairs": coupons.time_product_pairs,

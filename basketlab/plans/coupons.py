@@ -180,3 +180,15 @@ def sampled_coupon_labels(spark: SparkSession, data_dir: str, max_rows: int = 20
     d = CouponData(spark, data_dir)
     return cp.sampled_coupon_labels(d.campaign_members, d.campaign_info, d.coupon_products, d.clean,
                                     d.catalog, max_rows=max_rows)
+
+
+def pool_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split and k, share of the split's listed products that reach the top k."""
+    d = CouponData(spark, data_dir)
+    return metrics.pool_coverage(d.ranked, d.events)
+
+
+def utility_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted-ranker utility over k x discount penalty per split and campaign type."""
+    d = CouponData(spark, data_dir)
+    return metrics.utility_sensitivity(d.ranked, d.truth, d.features, d.events)

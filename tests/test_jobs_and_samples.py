@@ -86,3 +86,13 @@ def test_grouped_tifu_knn_lists_positive_scores(spark, tiny_dir):
     assert df.filter(F.col("score") <= 0).count() == 0
     per = df.groupBy("household_id").agg(F.max("rank").alias("m"), F.count(F.lit(1)).alias("n"))
     assert per.filter((F.col("m") != F.col("n")) | (F.col("n") > 10)).count() == 0
+
+
+def test_break_even_penalty_zeroes_utility(spark, tiny_dir):
+    rows = QUERIES["utility_sensitivity"](spark, tiny_dir).toPandas()
+    for _, g in rows.groupby(["split", "campaign_type", "k"]):
+        u0 = g.loc[g.lam == 0.0, "utility"].iloc[0]
+        u1 = g.loc[g.lam == 1.0, "utility"].iloc[0]
+        be = g["break_even_lambda"].iloc[0]
+        if u0 != u1:
+            assert be == pytest.approx(u0 / (u0 - u1))
