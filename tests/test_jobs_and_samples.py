@@ -94,5 +94,7 @@ def test_break_even_penalty_zeroes_utility(spark, tiny_dir):
         u0 = g.loc[g.lam == 0.0, "utility"].iloc[0]
         u1 = g.loc[g.lam == 1.0, "utility"].iloc[0]
         be = g["break_even_lambda"].iloc[0]
-        if u0 != u1:
+        if u0 > u1:  # positive mean discount: a break-even penalty exists
             assert be == pytest.approx(u0 / (u0 - u1))
+        else:
+            assert be != be or be is None
