@@ -184,6 +184,8 @@ def decode(ids: Column, model_file: str) -> Column:
     @F.arrow_udf("string")
     def run(lists: pa.Array) -> pa.Array:
         model = piece_model(model_file)
-        return pa.array([model.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.string())
+        every = lists.flatten().to_numpy().tolist()  # a null list adds nothing
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()
+        return pa.array([model.decode(every[a:b]) for a, b in zip([0, *ends], ends, strict=False)], pa.string())
 
     return run(ids)
