@@ -212,7 +212,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("path").repartition("path").mapInArrow(read, RECORDS_DDL)
+    return archives.select("path").repartition(max(1, archives.count())).mapInArrow(read, RECORDS_DDL)
 
 
 def archive_folder(spark: SparkSession) -> str:
