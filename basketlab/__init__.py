@@ -11,7 +11,6 @@ Layout:
     functions  reusable column expressions (top-k, min-max, dataset weeks, text)
     operators  table-in, table-out building blocks grouped by domain
     plans      one function per named query, plus whole multi-step jobs
-    streaming  reserved: every job is batch over bounded tables
 """
 
 __version__ = "0.1.0"

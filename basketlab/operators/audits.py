@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlab.functions.calendar import TRAIN_LAST_WEEK
 from basketlab.operators.cleaning import with_week_split
 from basketlab.sources.tables import KEY_COLUMNS, SCHEMAS, Tables
 
@@ -152,7 +151,3 @@ def assert_contracts(violations: DataFrame) -> None:
     failed = [r["check_name"] for r in violations.filter(~F.col("passed")).collect()]
     if failed:
         raise ContractViolation(f"contract checks failed: {failed}")
-
-
-def train_cutoff() -> int:
-    return TRAIN_LAST_WEEK

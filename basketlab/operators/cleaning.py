@@ -8,6 +8,8 @@ whole clean step with a single shuffle.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,11 +61,6 @@ def valid_lines(clean: DataFrame, train_last: int = TRAIN_LAST_WEEK,
     return clean.filter(F.col("week").between(train_last + 1, valid_last))
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Drop exact duplicate rows (nulls compare equal)."""
-    return df.dropDuplicates()
-
-
 def clean_products(products: DataFrame) -> DataFrame:
     """Catalog without null ids and without exact duplicate rows; text kept as stored."""
     return products.filter(F.col("product_id").isNotNull()).dropDuplicates()
@@ -91,10 +88,11 @@ def fraction_split(clean: DataFrame, train: float = 0.70, valid: float = 0.15,
     """Split lines at fractions of the n distinct timestamps.
 
     Positions are 1-based in ascending timestamp order; a = max(1, floor(n *
-    train)), b = max(a, floor(n * (train + valid))). Positions come from a
-    per-day distinct-timestamp count and a running offset over days (a small
-    table: one row per calendar day), then a rank inside each day, so no
-    single task ever orders the whole table.
+    train)), b = max(a, floor(n * (train + valid))), worked out on the decimal
+    fractions as written. Positions come from a per-day distinct-timestamp
+    count and a running offset over days (a small table: one row per calendar
+    day), then a rank inside each day, so no single task ever orders the whole
+    table. Lines are labelled in place by the two timestamps at a and b.
     """
     fractions = (train, valid, test)
     if min(fractions) < 0 or abs(sum(fractions) - 1.0) > 0.01:
@@ -107,8 +105,8 @@ def fraction_split(clean: DataFrame, train: float = 0.70, valid: float = 0.15,
         "offset", F.coalesce(F.sum("n_day").over(
             Window.orderBy("d").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     n = per_day.agg(F.sum("n_day")).first()[0] or 0
-    a = max(1, int(n * train))
-    b = max(a, int(n * (train + valid)))
+    a = max(1, int(n * Fraction(str(train))))
+    b = max(a, int(n * (Fraction(str(train)) + Fraction(str(valid)))))
     positions = (
         stamps.withColumn("pos_in_day", F.row_number().over(
             Window.partitionBy("d").orderBy("transaction_timestamp")))
@@ -116,11 +114,13 @@ def fraction_split(clean: DataFrame, train: float = 0.70, valid: float = 0.15,
         .select("transaction_timestamp",
                 (F.col("offset") + F.col("pos_in_day")).alias("pos"))
     )
-    labelled = positions.select(
-        "transaction_timestamp",
-        F.when(F.col("pos") <= a, "train").when(F.col("pos") <= b, "valid")
-        .otherwise("test").alias("split"))
-    return clean.join(labelled, "transaction_timestamp").select(*LINE_KEY, "split")
+    # Timestamps go through the driver as text, which no time zone changes.
+    last = positions.agg(*[F.max(F.when(F.col("pos") <= p, F.col("transaction_timestamp"))).cast("string")
+                           for p in (a, b)]).first()
+    last_train, last_valid = (F.lit(t).cast("timestamp_ntz") for t in last)
+    at = F.col("transaction_timestamp")
+    return clean.select(*LINE_KEY, F.when(at <= last_train, "train").when(at <= last_valid, "valid")
+                        .otherwise("test").alias("split"))
 
 
 def select_catalog(train: DataFrame, min_purchases: int | None = 2,

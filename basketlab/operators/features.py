@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlab.functions.calendar import TRAIN_LAST_WEEK, VALID_LAST_WEEK, dataset_week
+from basketlab.functions.calendar import TRAIN_LAST_WEEK, dataset_week
 from basketlab.operators.cleaning import campaigns_with_weeks, clean_products
 
 DEMOGRAPHIC_COLUMNS = ["age", "income", "home_ownership", "marital_status", "household_size",
@@ -199,12 +199,16 @@ def promotion_flags(clean: DataFrame, promotions: DataFrame, coupon_products: Da
     """Flag each clean line with promotion, coupon eligibility and redemption.
 
     Each flag is an existence test against a distinct key table, so it is a
-    left join that can never multiply lines.
+    left join that can never multiply lines. Coupon eligibility is looked up
+    for the (household, product) pairs that were bought, never for all of a
+    campaign's members and products.
     """
     promo_keys = (promotions.select("product_id", "store_id", "week").distinct()
                   .withColumn("has_promotion", F.lit(True)))
-    coupon_keys = (campaign_members.select("household_id", "campaign_id").distinct()
-                   .join(coupon_products.select("campaign_id", "product_id").distinct(), "campaign_id")
+    coupon_keys = (clean.select("household_id", "product_id").distinct()
+                   .join(campaign_members.select("household_id", "campaign_id").distinct(), "household_id")
+                   .join(coupon_products.select("campaign_id", "product_id").distinct(),
+                         ["campaign_id", "product_id"], "left_semi")
                    .select("household_id", "product_id").distinct()
                    .withColumn("has_coupon", F.lit(True)))
     red = redemptions.dropDuplicates().filter(F.col("redemption_date").isNotNull()) \
@@ -223,7 +227,3 @@ def promotion_flags(clean: DataFrame, promotions: DataFrame, coupon_products: Da
                     F.coalesce("has_coupon", F.lit(False)).alias("has_coupon"),
                     F.coalesce("redeemed_coupon", F.lit(False)).alias("redeemed_coupon")))
 
-
-def valid_week_window() -> tuple[int, int]:
-    """Weeks used for validation-time lookups of promotions and coupons."""
-    return TRAIN_LAST_WEEK + 1, VALID_LAST_WEEK

@@ -10,7 +10,7 @@ products. That keeps the work linear in the number of interaction edges.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlab.functions.ranking import global_rank, stable, top_k
@@ -126,18 +126,19 @@ def category_popularity(edges: DataFrame, train: DataFrame, products: DataFrame,
     heads = in_cat.filter(F.col("cpos") <= k)
     ranked_heads = global_rank(heads, [F.col("popularity").desc(), F.col(ITEM).asc()], "pos")
     n_heads = heads.count()
-    n_cats = user_cat.groupBy(USER).agg(F.count(F.lit(1)).alias("n_cats"))
-    hscan = n_cats.select(USER, F.explode(F.sequence(
+    # Only households with fewer than k category rows get fill rows, and as many as they lack.
+    users = edges.select(USER).distinct()
+    lacking = (users.join(primary.groupBy(USER).agg(F.count(F.lit(1)).alias("n")), USER, "left")
+               .select(USER, (F.lit(k) - F.coalesce("n", F.lit(0))).alias("lacks")).filter(F.col("lacks") > 0))
+    n_cats = user_cat.groupBy(USER).agg(F.count(F.lit(1)).alias("n_cats")).join(lacking, USER)
+    hscan = n_cats.select(USER, "lacks", F.explode(F.sequence(
         F.lit(1), F.least(F.lit(k) * (F.col("n_cats") + 1), F.lit(max(n_heads, 1))))).alias("pos"))
     fill = (hscan.join(ranked_heads, "pos")
             .join(user_cat.select(USER, "category"), [USER, "category"], "left_anti")
-            .select(USER, ITEM, (F.col("popularity")
-                                 * F.lit((min_primary if min_primary else 1.0) * fill_scale))
-                    .alias("score"))
+            .select(USER, ITEM, "lacks", (F.col("popularity") * F.lit((min_primary or 1.0) * fill_scale)).alias("score"))
             .withColumn("source", F.lit("global_fallback")))
-    users = edges.select(USER).distinct()
-    scored = primary.unionByName(_rank_list(fill, k).drop("rank")).join(users, USER, "left_semi")
-    return _rank_list(scored, k).select(USER, ITEM, "score", F.col("rank").cast("int"), "source")
+    fill = _rank_list(fill, k).filter(F.col("rank") <= F.col("lacks")).drop("rank", "lacks")
+    return _rank_list(primary.unionByName(fill), k).select(USER, ITEM, "score", F.col("rank").cast("int"), "source")
 
 
 def decayed_frequency(train: DataFrame, decay: float = 0.95) -> DataFrame:
@@ -244,14 +245,6 @@ def evaluation_population(clean: DataFrame) -> DataFrame:
             .select(USER, ITEM, F.coalesce("evaluated", F.lit(False)).alias("evaluated")))
 
 
-def with_train(clean: DataFrame) -> DataFrame:
-    return train_lines(clean)
-
-
-def score_column(name: str = "score") -> Column:
-    return F.col(name)
-
-
 def grouped_basket_vectors(train: DataFrame, n_groups: int = 7, within_decay: float = 0.9,
                            group_decay: float = 0.7) -> DataFrame:
     """Temporal item-frequency vectors (household_id, product_id, value).

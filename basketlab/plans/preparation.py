@@ -25,19 +25,20 @@ def raw_table_load(spark: SparkSession, data_dir: str, typed_copy_dir: str | Non
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean purchase lines; with ``out_dir`` they are written partitioned by week."""
-    clean = RetailData(spark, data_dir).clean
-    if out_dir:
-        cleaning.write_clean_lines(clean, out_dir)
-        return spark.read.parquet(out_dir).select(*cleaning.CLEAN_COLUMNS)
-    return clean
+    """Clean purchase lines, read back from the table written for them.
+
+    The table is partitioned by week and lies in a new folder (under
+    ``out_dir`` when given, else under the job output folder).
+    """
+    folder = job_folder(spark, "clean_transactions", out_dir)
+    cleaning.write_clean_lines(RetailData(spark, data_dir).clean, folder)
+    return spark.read.parquet(folder).select(*cleaning.CLEAN_COLUMNS)
 
 
 def week_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each clean line with its train, valid or test label; optionally one table per split."""
+    """Each clean line with its train, valid or test label; one table per split is written to a new folder."""
     clean = RetailData(spark, data_dir).clean
-    if out_dir:
-        cleaning.write_splits(clean, out_dir)
+    cleaning.write_splits(clean, job_folder(spark, "week_split", out_dir))
     return cleaning.with_week_split(clean).select(*cleaning.LINE_KEY, "split")
 
 
@@ -96,11 +97,19 @@ def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.referential_integrity(d.clean, d.products, d.coupon_products, d.redemptions)
 
 
-def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null and uniqueness checks of clean lines and the feature tables."""
+def contract_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Null and uniqueness checks of clean lines and the feature tables.
+
+    The full report is written to a new folder first; then the run fails when
+    any check did not pass.
+    """
     d = RetailData(spark, data_dir)
-    return audits.contract_violations(d.clean, features.product_features(d.train, d.products),
-                                      features.household_features(d.train, d.households))
+    folder = job_folder(spark, "contract_violations", out_dir)
+    audits.contract_violations(d.clean, features.product_features(d.train, d.products),
+                               features.household_features(d.train, d.households)).write.parquet(folder)
+    report = spark.read.parquet(folder)
+    audits.assert_contracts(report)
+    return report
 
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:

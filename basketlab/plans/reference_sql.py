@@ -490,11 +490,13 @@ fallback AS (SELECT * FROM (
          row_number() OVER (PARTITION BY u.household_id ORDER BY p.popularity DESC, p.product_id) AS r
   FROM (SELECT DISTINCT household_id FROM edges) u, pop p
   WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.household_id = u.household_id
-                    AND e.product_id = p.product_id)) WHERE r <= 10),
+                    AND e.product_id = p.product_id)
+    AND NOT EXISTS (SELECT 1 FROM prim x WHERE x.household_id = u.household_id
+                    AND x.product_id = p.product_id)) WHERE r <= 10),
+have AS (SELECT household_id, count(*) AS n FROM prim GROUP BY 1),
 allc AS (SELECT household_id, product_id, score, source FROM prim
-         UNION ALL SELECT household_id, product_id, score, source FROM fallback f
-         WHERE NOT EXISTS (SELECT 1 FROM prim x WHERE x.household_id = f.household_id
-                           AND x.product_id = f.product_id))
+         UNION ALL SELECT f.household_id, product_id, score, source
+         FROM fallback f LEFT JOIN have h USING (household_id) WHERE r + coalesce(h.n, 0) <= 10)
 SELECT household_id, product_id, score, rank, source FROM (
   SELECT *, row_number() OVER (PARTITION BY household_id ORDER BY round(score, 9) DESC, product_id) AS rank
   FROM allc) WHERE rank <= 10"""
@@ -805,10 +807,7 @@ FROM cl, cnt, cc"""
 FRACTION_SPLIT = f"""WITH {_BASE},
 ts AS (SELECT transaction_timestamp, row_number() OVER (ORDER BY transaction_timestamp) AS pos
        FROM (SELECT DISTINCT transaction_timestamp FROM clean)),
-nn AS (SELECT count(*)::DOUBLE AS n FROM ts),
-cuts AS (SELECT greatest(1, floor(n * 0.70::DOUBLE)) AS a,
-                greatest(greatest(1, floor(n * 0.70::DOUBLE)), floor(n * (0.70::DOUBLE + 0.15::DOUBLE))) AS b
-         FROM nn)
+cuts AS (SELECT greatest(1, count(*) * 70 // 100) AS a, greatest(1, count(*) * 85 // 100) AS b FROM ts)
 SELECT c.household_id, c.store_id, c.basket_id, c.product_id, c.week, c.transaction_timestamp,
        CASE WHEN t.pos <= cuts.a THEN 'train' WHEN t.pos <= cuts.b THEN 'valid' ELSE 'test' END AS split
 FROM clean c JOIN ts t USING (transaction_timestamp) CROSS JOIN cuts"""
@@ -973,7 +972,7 @@ def _last_cut(statement: str, old: str, new: str) -> str:
 # Every next-basket model cut at 20 ranks (category popularity also fills 20 deep).
 _POP_20 = _last_cut(POPULARITY, "WHERE rank <= 10", "WHERE rank <= 20")
 _CATPOP_20 = _last_cut(_last_cut(CATEGORY_POPULARITY, "WHERE rank <= 10", "WHERE rank <= 20"),
-                       "WHERE r <= 10", "WHERE r <= 20")
+                       "WHERE r <= 10", "WHERE r <= 20").replace("coalesce(h.n, 0) <= 10", "coalesce(h.n, 0) <= 20")
 _ITEM_KNN_20 = _last_cut(ITEM_KNN, "WHERE rank <= 10", "WHERE rank <= 20")
 _TIFU_20 = _last_cut(TIFU_KNN, "WHERE rank <= 10", "WHERE rank <= 20")
 _UPCF_20 = _last_cut(UPCF, "WHERE rank <= 10", "WHERE rank <= 20")

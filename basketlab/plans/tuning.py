@@ -66,7 +66,7 @@ def _event_search_table(ranked: DataFrame, truth: DataFrame, events: DataFrame,
 
 
 def signal_weight_search(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """6 fixed and 60 Dirichlet signal-weight vectors scored on validation exposures.
+    """Each signal alone and 60 random weight vectors, scored on validation exposures.
 
     The winner has the best positive-event hit rate at 10, then NDCG@10,
     then recall@10; ties go to the earlier vector.
@@ -127,14 +127,19 @@ def rerank_with(terms: DataFrame, alpha: float = 1.0, group: list[str] | None =
 
 
 def rerank_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """192 re-ranking weight combinations on validation weighted-ranker lists, by Recall@10.
+    """Combinations of re-ranking weights on validation weighted-ranker lists, by Recall@10.
+
+    Weights are sized by how much their terms vary in these lists. All listed
+    products carry a coupon, so the eligibility weight gamma stays 0.
 
     The first combination in grid order with the highest recall wins.
     """
     d = CouponData(spark, data_dir)
     valid_ranked = d.ranked.filter(F.col("split") == "valid")
     terms = rerank_terms(valid_ranked, d.features, d.catalog)
-    configs = search.rerank_grid()
+    spread = terms.agg(*[F.coalesce(F.stddev_pop(term), F.lit(0.0)).alias(name) for name, term in (
+        ("model", "model_term"), ("beta", "promotion_term"), ("lam", "cost_term"), ("rho", "diversity_term"))])
+    configs = search.rerank_grid({**spread.first().asDict(), "gamma": 0.0})
     ranked = rerank_with(search.explode_configs(terms, configs), group=["config_id"])
     events = d.events.filter(F.col("split") == "valid")
     table = _event_search_table(ranked, d.truth, events, "config_id")

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketlab.sources.sinks import path_exists
+
 L, I, S, D, TS, DT = (T.LongType(), T.IntegerType(), T.StringType(), T.DoubleType(),
                       T.TimestampNTZType(), T.DateType())
 
@@ -74,7 +76,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     """
     schema = SCHEMAS[name]
     path = table_path(data_dir, name, fmt)
-    if not os.path.exists(path) and "://" not in path:
+    if not path_exists(spark, path):
         raise MissingInputError(f"table {name!r} not found at {path}")
     if fmt == "parquet":
         present = {f.name.lower() for f in spark.read.parquet(path).schema.fields}

@@ -1,198 +1,214 @@
-"""Hand-computed cases on tiny frames, one or two per operator.
+"""Small worked cases: each sets up a situation and states the answer worked out by hand.
 
-Inputs are made up for the tests; each case states the expected values it
-checks.
+All households, products and amounts are made up for these tests.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketlab.functions.ranking import top_k, top_k_salted
+from basketlab.operators import audits, cleaning, derived, features, metrics, rankers, search, similarity
 from basketlab.operators import campaigns as cp
-from basketlab.operators import cleaning, metrics, rankers
 from basketlab.operators import next_basket as nb
 from basketlab.operators.rerank import promotion_rerank
 from basketlab.sources.tables import SCHEMAS
 
-T0 = dt.datetime(2017, 1, 2, 10, 0)
-
-
-def lines(spark, rows):
-    """basket_lines rows from (household, basket, product, week, quantity, sales) tuples."""
-    full = [(h, b, p, 1, T0 + dt.timedelta(days=7 * (w - 1)), 7 * (w - 1) + 2, w, q, s, 0.0, 0.0, 0.0)
-            for h, b, p, w, q, s in rows]
-    return spark.createDataFrame(full, SCHEMAS["basket_lines"])
-
-
-def test_cleaning_drops_bad_quantity_and_sales(spark):
-    raw = lines(spark, [(1, 10, 100, 1, 1, 1.0), (1, 10, 101, 1, 0, 1.0), (1, 11, 100, 2, 2, -1.0),
-                        (2, 12, 100, 3, 1, 2.0), (2, 13, 102, 40, 1, 2.0), (2, 14, 103, 41, 3, 2.0)])
-    assert cleaning.clean_transactions(raw).count() == 4
-
-
-def test_week_split_labels(spark):
-    raw = lines(spark, [(1, 10, 100, 1, 1, 1.0), (1, 11, 100, 40, 1, 1.0), (2, 12, 101, 40, 1, 1.0),
-                        (2, 13, 101, 41, 1, 1.0)])
-    got = {(r["week"], r["split"]) for r in
-           cleaning.with_week_split(cleaning.clean_transactions(raw)).collect()}
-    assert got == {(1, "train"), (40, "train"), (41, "valid")}
-
-
-def test_exact_duplicates_dropped_before_repeated_scans_merge(spark):
-    raw = lines(spark, [(1, 10, 100, 1, 1, 1.0), (1, 10, 100, 1, 1, 1.0), (1, 10, 100, 1, 2, 3.0)])
-    row = cleaning.clean_transactions(raw).first()
-    assert (row["quantity"], row["sales_value"]) == (3, 4.0)
-
-
-def test_personal_top_frequency_orders_by_weight(spark):
-    train = cleaning.clean_transactions(
-        lines(spark, [(1, 10, 1, 1, 1, 1.0), (1, 11, 2, 2, 1, 1.0), (1, 12, 2, 3, 1, 1.0)]))
-    got = [r["product_id"] for r in nb.personal_top_frequency(train, 2).orderBy("rank").collect()]
-    assert got == [2, 1]
-
-
-def test_recall_and_ndcg(spark):
-    lists = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (2, "c", 1)],
-                                  "household_id long, product_id string, rank int")
-    truth = spark.createDataFrame([(1, "a", True), (1, "x", True), (2, "z", True)],
-                                  "household_id long, product_id string, evaluated boolean")
-    rec = metrics.recall_at_k(lists, truth, [1]).first()["recall"]
-    assert rec == pytest.approx(0.25)
-    lists2 = spark.createDataFrame([(1, "b", 1), (1, "a", 2)], "household_id long, product_id string, rank int")
-    truth2 = spark.createDataFrame([(1, "a", True)], "household_id long, product_id string, evaluated boolean")
-    nd = metrics.ndcg_at_k(lists2, truth2, [2]).first()["ndcg"]
-    assert nd == pytest.approx(1 / math.log2(3))
-
-
-def test_business_utility_counts_hits_only(spark):
-    lists = spark.createDataFrame([(1, 1, 1), (1, 2, 2), (2, 3, 1)],
-                                  "household_id long, product_id long, rank int")
-    values = spark.createDataFrame([(1, 5.0, 1.0), (2, 3.0, 0.5), (3, 8.0, 1.0)],
+MONDAY = dt.datetime(2017, 3, 6, 8, 30)
+LISTS = "household_id long, product_id long, rank int"
+EVENT_ROWS = "event_id string, product_id long"
+
+
+def till(spark, *rows):
+    """Purchase lines from (household, basket, product, minutes after MONDAY, quantity, amount, discount, week)."""
+    return spark.createDataFrame(
+        [(h, b, p, 3, None if m is None else MONDAY + dt.timedelta(minutes=m), 65, w, q, s, d, 0.0, None)
+         for h, b, p, m, q, s, d, w in rows], SCHEMAS["basket_lines"])
+
+
+def test_one_basket_through_cleaning(spark):
+    raw = till(spark,
+               (5, 50, 900, 0, 2, 3.0, -0.5, 10), (5, 50, 900, 0, 2, 3.0, -0.5, 10),  # the same row twice
+               (5, 50, 900, 0, 1, 1.5, None, 10),                                    # scanned again
+               (5, 50, 901, 0, 0, 0.0, 0.0, 10), (5, 50, 902, None, 1, 1.0, 0.0, 10),  # no units, no time
+               (5, None, 903, 0, 1, 1.0, 0.0, 10), (5, 50, 904, 0, 1, 1.0, 0.0, 54))   # no basket, late week
+    row, = cleaning.clean_transactions(raw).collect()
+    assert (row.product_id, row.quantity, row.sales_value, row.retail_disc, row.coupon_match_disc) == (900, 3, 4.5, -0.5, 0.0)
+
+
+def test_ninety_moments_split_at_63_and_76(spark):
+    clean = cleaning.clean_transactions(till(spark, *[(1, i, 7, 11 * i, 1, 1.0, 0.0, 10) for i in range(90)]))
+    got = cleaning.fraction_split(clean).groupBy("split").count().collect()
+    assert {r["split"]: r["count"] for r in got} == {"train": 63, "valid": 13, "test": 14}
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo"])
+def test_exposure_splits_ignore_the_local_time_zone(spark, monkeypatch, zone):
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        clean = spark.createDataFrame([(1, dt.datetime(2017, 1, 1)), (41, dt.datetime(2017, 10, 9, 0, 0)),
+                                       (47, dt.datetime(2017, 11, 19)), (53, dt.datetime(2017, 12, 31))],
+                                      "week int, transaction_timestamp timestamp_ntz")
+        days = {1: dt.date(2017, 10, 3), 2: dt.date(2017, 10, 4), 3: dt.date(2017, 10, 9), 4: dt.date(2017, 12, 26)}
+        info = spark.createDataFrame([(c, "TypeA", d, None) for c, d in days.items()], SCHEMAS["campaign_info"])
+        members = spark.createDataFrame([(c, 8) for c in days], SCHEMAS["campaign_members"])
+        got = {r.campaign_id: r.split for r in cp.campaign_events(members, info, clean).collect()}
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert got == {1: "train", 3: "valid", 4: "test"}  # campaign 2's window ends when validation starts
+
+
+def test_list_metrics_of_a_reached_and_a_missed_household(spark):
+    lists = spark.createDataFrame([(1, 12, 1), (1, 99, 2), (1, 14, 3), (1, 11, 4)], LISTS)
+    truth = spark.createDataFrame([(1, p, True) for p in (11, 12, 13, 14)] + [(2, 12, True), (3, 12, False)],
+                                  "household_id long, product_id long, evaluated boolean")
+    assert metrics.recall_at_k(lists, truth, [3]).first()["recall"] == pytest.approx((2 / 4 + 0) / 2)
+    reached = (1 + 1 / 2) / (1 + 1 / math.log2(3) + 1 / 2)
+    assert metrics.ndcg_at_k(lists, truth, [3]).first()["ndcg"] == pytest.approx(reached / 2)
+
+
+def test_utility_of_a_costly_and_an_unknown_product(spark):
+    lists = spark.createDataFrame([(1, 20, 1), (1, 21, 2), (2, 20, 1), (3, 22, 1), (4, 22, 1)], LISTS)
+    values = spark.createDataFrame([(20, 1.25, 2.0), (21, 4.0, None)],
                                    "product_id long, mean_sales_train double, discount_cost_estimate double")
-    assert metrics.business_utility(lists, values, None).first()["utility"] == pytest.approx(6.75)
-    truth = spark.createDataFrame([(1, 2)], "household_id long, product_id long")
-    assert metrics.business_utility(lists, values, truth).first()["utility"] == pytest.approx(2.5)
-
-
-def test_minmax_per_event(spark):
-    df = spark.createDataFrame([("e1", 1, 10.0), ("e1", 2, 20.0), ("e2", 1, 100.0), ("e2", 2, 200.0)],
-                               "event_id string, product_id long, score double")
-    got = [r["norm_score"] for r in rankers.minmax_by_event(df).orderBy("event_id", "product_id").collect()]
-    assert got == [0.0, 1.0, 0.0, 1.0]
-
-
-def test_score_blend(spark):
-    df = spark.createDataFrame([("e", 1, 0.0, 10.0), ("e", 2, 10.0, 0.0)],
-                               "event_id string, product_id long, model double, heuristic double")
-    got = [r["blend_score"] for r in
-           rankers.score_blend(df, "model", "heuristic", 0.25).orderBy("product_id").collect()]
-    assert got == pytest.approx([0.75, 0.25])
-
-
-def test_rank_fusion_opposite_ranks(spark):
-    df = spark.createDataFrame([("e", 1, 1.0, 0.0), ("e", 2, 0.0, 1.0)],
-                               "event_id string, product_id long, a double, b double")
-    got = [r["fused"] for r in rankers.rank_fusion(df, {"a": 0.5, "b": 0.5}, "rrf", 10).collect()]
-    assert got == pytest.approx([0.5 / 11 + 0.5 / 12] * 2)
-
-
-def test_tail_fusion(spark):
-    primary = spark.createDataFrame([("e", p, r) for r, p in enumerate([1, 2, 3, 4], 1)],
-                                    "event_id string, product_id long, rank int")
-    secondary = spark.createDataFrame([("e", p, r) for r, p in enumerate([3, 5, 2, 6], 1)],
-                                      "event_id string, product_id long, rank int")
-    got = [r["product_id"] for r in rankers.tail_fusion(primary, secondary, 2, 4).orderBy("rank").collect()]
-    assert got == [1, 2, 3, 5]
-
-
-def _labelled(spark, rows, scheme):
-    start = dt.datetime(2017, 10, 2)
-    cands = spark.createDataFrame(
-        [(f"e", p, start, since, median) for p, since, median, _ in rows],
-        "event_id string, product_id long, start timestamp_ntz, days_since_last double, "
-        "median_interval_days double")
-    truth = spark.createDataFrame(
-        [("e", p, start + dt.timedelta(days=d)) for p, _, _, d in rows if d is not None],
-        "event_id string, product_id long, observed_purchase_time timestamp_ntz")
-    out = cp.graded_labels(cands, truth, scheme).orderBy("product_id").collect()
-    return [r["label"] for r in out]
-
-
-def test_labels_pull_forward_timing(spark):
-    rows = [(1, None, None, 0.5), (2, None, None, 2.0), (3, None, None, 4.0), (4, None, None, None)]
-    assert _labelled(spark, rows, "pull_forward_timing") == [2, 3, 2, 0]
-
-
-def test_labels_pull_forward_interval(spark):
-    rows = [(1, 8.0, 10.0, 1.0), (2, 7.0, 10.0, 0.5), (3, 9.0, 10.0, 3.0), (4, 5.0, 10.0, None)]
-    assert _labelled(spark, rows, "pull_forward_interval") == [3, 2, 2, 0]
-
-
-def test_labels_new_high(spark):
-    rows = [(1, 8.0, 10.0, 1.0), (2, None, None, 0.5), (3, 9.0, 10.0, 3.0), (4, 5.0, 10.0, None)]
-    assert _labelled(spark, rows, "pull_forward_interval_new_high") == [3, 3, 2, 0]
-
-
-def test_labels_expected_lead(spark):
-    rows = [(1, 8.5, 10.0, 1.0), (2, 9.5, 10.0, 1.0), (3, 6.0, 10.0, 1.0), (4, 5.0, 10.0, None)]
-    assert _labelled(spark, rows, "expected_lead_timing") == [3, 2, 2, 0]
-
-
-def test_promotion_rerank_lifts_promoted_item(spark):
-    cands = spark.createDataFrame([(1, 1, 1.0, 1), (1, 2, 0.8, 2)],
-                                  "household_id long, product_id long, score double, rank int")
-    items = spark.createDataFrame([(2, 2.0, 0.0)], "product_id long, promotion double, cost double")
-    catalog = spark.createDataFrame([(1, "A"), (2, "B")], "product_id long, product_category string")
-    out = promotion_rerank(cands, items, None, catalog, k=2, beta=0.3, rho=0.0)
-    assert [r["product_id"] for r in out.orderBy("rank").collect()] == [2, 1]
+    bought = spark.createDataFrame([(1, 20), (1, 21), (3, 22), (4, 20)], "household_id long, product_id long")
+    row = metrics.business_utility(lists, values, bought).first()
+    assert (row.utility, row.households) == (pytest.approx((3.25 + 0.0) / 2), 2)
+
+
+def test_normalised_and_blended_scores(spark):
+    df = spark.createDataFrame([("a", 1, -2.0, 3.0), ("a", 2, 6.0, 3.0), ("a", 3, 0.0, 3.0), ("b", 1, 9.0, 1.0)],
+                               f"{EVENT_ROWS}, score double, other double")
+    got = rankers.minmax_by_event(df).orderBy("event_id", "product_id").collect()
+    assert [r.norm_score for r in got] == [0.0, 1.0, 0.25, 0.0]
+    for weight, want in ((0.6, [0.0, 0.6, 0.15, 0.0]), (7, [0.0, 1.0, 0.25, 0.0]), (-1, [0.0] * 4)):
+        blend = rankers.score_blend(df, "score", "other", weight).orderBy("event_id", "product_id").collect()
+        assert [r.blend_score for r in blend] == pytest.approx(want)
+
+
+def test_fused_ranks_of_three_products(spark):
+    df = spark.createDataFrame([("e", 4, 0.9, 5.0), ("e", 5, 0.9, 7.0), ("e", 6, 0.1, 6.0)], f"{EVENT_ROWS}, a double, b double")
+    got = {r.product_id: r.fused for r in rankers.rank_fusion(df, {"a": 2.0, "b": 1.0}, "rrf", 3).collect()}
+    assert got == pytest.approx({4: 2 / 4 + 1 / 6, 5: 2 / 5 + 1 / 4, 6: 2 / 6 + 1 / 5})  # product 4 wins the tie in a
+
+
+def test_tail_that_only_repeats_the_head_is_filled_from_the_primary_list(spark):
+    def as_list(rows):
+        return spark.createDataFrame([(e, p, i + 1) for e, ps in rows.items() for i, p in enumerate(ps)], f"{EVENT_ROWS}, rank int")
+
+    got = rankers.tail_fusion(as_list({"x": [31, 32, 33, 34, 35]}), as_list({"x": [32, 31, 35], "y": [31]}), 2, 5)
+    assert [(r.event_id, r.product_id, r.source) for r in got.orderBy("event_id", "rank").collect()] == [
+        ("x", 31, "primary_head"), ("x", 32, "primary_head"), ("x", 35, "secondary_tail"),
+        ("x", 33, "primary_backfill"), ("x", 34, "primary_backfill")]
+
+
+@pytest.mark.parametrize(("scheme", "cases"), [
+    # (days since the last purchase, usual interval, hours to the purchase) and the label
+    ("pull_forward_timing", [((None, None, 24), 2), ((None, None, 25), 3), ((None, None, 72), 3), ((None, None, 73), 2)]),
+    ("pull_forward_interval", [((20.0, 21.0, 48), 3), ((20.0, 20.5, 48), 2), ((20.0, 24.0, 48), 3), ((20.0, 24.5, 48), 2)]),
+    ("pull_forward_interval_new_high", [((None, None, 100), 3), ((20.0, 30.0, 48), 2)]),
+    ("expected_lead_timing", [((13.0, 14.0, 1), 3), ((12.0, 14.0, 1), 3), ((13.5, 14.0, 1), 2), ((11.0, 14.0, 1), 2)])])
+def test_labels_at_the_edges_of_each_scheme(spark, scheme, cases):
+    rows = [("e", i, MONDAY, since, usual) for i, ((since, usual, _), _) in enumerate(cases)] + [("e", 99, MONDAY, 13.0, 14.0)]
+    candidates = spark.createDataFrame(
+        rows, f"{EVENT_ROWS}, start timestamp_ntz, days_since_last double, median_interval_days double")
+    truth = spark.createDataFrame([("e", i, MONDAY + dt.timedelta(hours=h)) for i, ((_, _, h), _) in enumerate(cases)],
+                                  f"{EVENT_ROWS}, observed_purchase_time timestamp_ntz")
+    got = cp.graded_labels(candidates, truth, scheme).orderBy("product_id").collect()
+    assert [r.label for r in got] == [label for _, label in cases] + [0]
+
+
+def test_reranking_by_cost_coupon_and_first_of_category(spark):
+    lists = spark.createDataFrame([(1, 41, 0.50, 1), (1, 42, 0.49, 2), (1, 43, 0.40, 3)], "household_id long, product_id long, score double, rank int")
+    items = spark.createDataFrame([(41, 0.0, 3.0), (43, 0.1, 0.0)], "product_id long, promotion double, cost double")
+    coupons = spark.createDataFrame([(1, 43, 0.4)], "household_id long, product_id long, coupon double")
+    catalog = spark.createDataFrame([(41, "TEA"), (42, "TEA"), (43, None)], "product_id long, product_category string")
+    got = promotion_rerank(lists, items, coupons, catalog, k=2).orderBy("rank").collect()
+    # 41: .50 - .30 + .05 = .25; 42: .49; 43: .40 + .02 + .08 + .05 = .55
+    assert [(r.product_id, round(r.final_score, 6)) for r in got] == [(43, 0.55), (42, 0.49)]
+
+
+def test_popular_products_elsewhere_never_displace_category_matches(spark):
+    edges = spark.createDataFrame([(1, 1, 1.0), (2, 2, 1.0), (3, 3, 5e7), (3, 4, 4e7)], "household_id long, product_id long, weight double")
+    train = edges.select("household_id", "product_id")
+    catalog = spark.createDataFrame([(1, "SOUP"), (2, "SOUP"), (3, "FUEL"), (4, "FUEL")], "product_id long, product_category string")
+    products = catalog.select(*[F.col(f.name) if f.name in catalog.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                                for f in SCHEMAS["products"].fields])
+    got = {k: [(r.product_id, r.source) for r in nb.category_popularity(edges, train, products, k).filter(
+        "household_id = 1").orderBy("source").collect()] for k in (1, 2)}
+    assert got == {1: [(2, "category")], 2: [(2, "category"), (3, "global_fallback")]}
+
+
+def test_line_flags(spark):
+    clean = cleaning.clean_transactions(till(spark, (1, 1, 61, 0, 1, 1.0, 0.0, 10), (1, 1, 62, 0, 1, 1.0, 0.0, 10), (2, 2, 61, 0, 1, 1.0, 0.0, 10)))
+    frame = lambda name, rows: spark.createDataFrame(rows, SCHEMAS[name])
+    got = features.promotion_flags(
+        clean, frame("store_promotions", [(62, 3, 10, None, "0"), (61, 3, 11, "1", "A")]),
+        frame("coupon_products", [(700, 61, 5), (701, 62, 6)]), frame("campaign_members", [(5, 1), (5, 1), (6, 2)]),
+        frame("redemptions", [(1, 701, 5, dt.date(2017, 3, 7)), (2, 700, 6, None)]))
+    flags = {(r.household_id, r.product_id): (r.has_promotion, r.has_coupon, r.redeemed_coupon) for r in got.collect()}
+    assert flags == {(1, 61): (False, True, False), (1, 62): (True, False, True), (2, 61): (False, False, False)}
+
+
+@pytest.mark.parametrize("features_at_once", [1, 4096])
+def test_neighbours_over_several_blocks(spark, monkeypatch, features_at_once):
+    monkeypatch.setattr(similarity, "SLICE", features_at_once)
+    vectors = {1: {1: 3.0}, 2: {2: 4.0}, 3: {1: 3.0, 2: 1.0}, 4: {9: 1.0}}  # 4 shares nothing with the others
+    df = spark.createDataFrame([(e, f, v) for e, fs in vectors.items() for f, v in fs.items()], "e long, f long, v double")
+    near = similarity.cosine_neighbors(df, "e", "f", "v", 1, block_size=1, euclidean=True)
+    assert {r.e: (r.neighbor, r.similarity) for r in near.collect()} == {1: (3, -1.0), 2: (4, -17.0), 3: (1, -1.0), 4: (1, -10.0)}
+    cosine = similarity.cosine_neighbors(df, "e", "f", "v", 5, block_size=1).collect()
+    assert {(r.e, r.neighbor): round(r.similarity, 6) for r in cosine} == {
+        (1, 3): 0.948683, (3, 1): 0.948683, (2, 3): 0.316228, (3, 2): 0.316228}
+
+
+def test_failed_checks_end_the_run(spark):
+    report = spark.createDataFrame([("a.nulls", 0, True), ("b.duplicates", 2, False)], "check_name string, violations long, passed boolean")
+    with pytest.raises(audits.ContractViolation, match="b.duplicates"):
+        audits.assert_contracts(report)
+    audits.assert_contracts(report.filter("passed"))
 
 
 def test_salted_top_k_matches_plain_top_k(spark):
-    df = spark.range(5000).select(F.lit(1).alias("g"), F.col("id"),
-                                  (F.xxhash64("id") % 1000).alias("v"))
+    df = spark.range(5000).select(F.lit(1).alias("g"), F.col("id"), (F.xxhash64("id") % 1000).alias("v"))
     order = [F.col("v").desc(), F.col("id").asc()]
     plain = {(r["id"], r["rank"]) for r in top_k(df, "g", order, 50).collect()}
-    salted = {(r["id"], r["rank"]) for r in top_k_salted(df, "g", order, 50, buckets=16).collect()}
-    assert plain == salted
+    assert plain == {(r["id"], r["rank"]) for r in top_k_salted(df, "g", order, 50, buckets=16).collect()}
 
 
-def test_cadence_ignores_rows_at_or_after_the_start(spark):
-    start = dt.datetime(2017, 3, 1)
-    events = spark.createDataFrame([("e", 1, 7, start)],
-                                   "event_id string, household_id long, campaign_id long, start timestamp_ntz")
-    base = [(1, 10, 5, 1, T0), (1, 11, 5, 1, T0 + dt.timedelta(days=10))]
-    extra = base + [(1, 12, 5, 1, start), (1, 13, 5, 1, start + dt.timedelta(days=3))]
+def test_cadence_knows_nothing_from_the_start_on(spark):
+    events = spark.createDataFrame([("e", 1, 7, MONDAY)], "event_id string, household_id long, campaign_id long, start timestamp_ntz")
     schema = "household_id long, basket_id long, product_id long, quantity long, transaction_timestamp timestamp_ntz"
-    a = cp.repurchase_cadence(events, spark.createDataFrame(base, schema)).collect()
-    b = cp.repurchase_cadence(events, spark.createDataFrame(extra, schema)).collect()
-    assert a == b and a[0]["history_rows"] == 2
-
-
-def test_average_tie_percentile_rank(spark):
-    from basketlab.operators.derived import average_pct_rank
-
-    df = spark.createDataFrame([("e", 1, 1.0), ("e", 2, 2.0), ("e", 3, 2.0), ("e", 4, 3.0)],
-                               "event_id string, product_id long, v double")
-    got = [r["p"] for r in df.select("product_id", average_pct_rank("v").alias("p"))
-           .orderBy("product_id").collect()]
-    assert got == pytest.approx([0.25, 0.625, 0.625, 1.0])
-
-
-def test_response_prior_is_smoothed_to_the_train_rate(spark):
-    from basketlab.operators.derived import response_priors
-
-    rows = [("e1", 1, "C", "TypeA", "train", 2), ("e2", 1, "C", "TypeA", "train", 0),
-            ("e3", 2, "D", "TypeB", "train", 0), ("e4", 3, "E", "TypeC", "valid", 3)]
-    df = spark.createDataFrame(rows, "event_id string, product_id long, category string, "
-                                     "campaign_type string, split string, label int")
-    out = {r["event_id"]: r for r in response_priors(df).collect()}
-    g = 2 / 3
-    assert out["e1"]["product_response_prior"] == pytest.approx((2 + 30 * g) / (2 + 30))
-    assert out["e4"]["product_response_prior"] == pytest.approx(g)
-    assert out["e4"]["product_positive_count_log"] == 0.0
-    assert out["e1"]["category_positive_count_log"] == pytest.approx(math.log1p(2))
+    before = [(1, 10, 5, 1, MONDAY - dt.timedelta(days=d)) for d in (30, 12)]
+    after = [(1, 12, 5, 1, MONDAY), (1, 13, 5, 1, MONDAY + dt.timedelta(days=1))]
+    rows = [cp.repurchase_cadence(events, spark.createDataFrame(lines, schema)).collect() for lines in (before, before + after)]
+    assert rows[0] == rows[1] and rows[0][0]["history_rows"] == 2
+
+
+def test_standing_and_response_rates(spark):
+    signals = ", ".join(f"{s} double" for s in derived.STANDING_SIGNALS)
+    df = spark.createDataFrame([("e", 1, 3.0, 20.0, *[0.1] * 5), ("e", 2, None, None, *[0.9] * 5), ("e", 3, 9.0, 9.0, *[0.5] * 5)],
+                               f"{EVENT_ROWS}, days_since_last double, median_interval_days double, {signals}")
+    got = {r.product_id: tuple(r)[2:] for r in derived.derived_features(df).collect()}
+    assert got == {1: (0.0, pytest.approx(math.log(4 / 21)), 0.0, 0.0, 0), 2: (1.0, 0.0, 1.0, 1.0, 5), 3: (0.0, 0.0, 0.5, 0.5, 0)}
+    rows = [("a", 1, "TEA", "train", 3), ("b", 1, "TEA", "train", 0), ("c", 2, "TEA", "train", 0), ("d", 9, None, "valid", 2)]
+    rates = {r.event_id: r for r in derived.response_priors(
+        spark.createDataFrame(rows, f"{EVENT_ROWS}, category string, split string, label int"), strength=2.0).collect()}
+    category = (0 + 1.0 * 2) / (2 + 2)  # the two other rows of the category, drawn towards the mean of 1
+    assert rates["a"].category_response == pytest.approx(category)
+    assert rates["a"].product_response == pytest.approx((0 + category * 2) / (1 + 2))
+    assert (rates["d"].category_response, rates["d"].product_response) == (1.0, 1.0)
+
+
+def test_search_grids():
+    weights = search.signal_weight_grid()
+    assert len(weights) == 66 and all(sum(w.values()) == pytest.approx(1) for w in weights)
+    grid = search.rerank_grid({"model": 0.4, "beta": 0.1, "gamma": 0.0, "lam": 0.8, "rho": 0.4})
+    assert len(grid) == 64 and max(g["beta"] for g in grid) == pytest.approx(4) and {g["gamma"] for g in grid} == {0.0}

@@ -35,15 +35,16 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
-def test_keep_selection_profiles(spark):
-    # made-up search results: keep 7 is best at 10, keep 12 best at 20
-    rows = [(7, 0.40, 0.35, 0.50, 0.48, 0.33, 0.60), (12, 0.38, 0.30, 0.49, 0.52, 0.34, 0.62)]
-    table = spark.createDataFrame(rows, "keep int, recall_10 double, ndcg_10 double, "
-                                        "hit_rate_positive_10 double, recall_20 double, ndcg_20 double, "
-                                        "hit_rate_positive_20 double")
-    top10 = select_keep(table, "top10_ndcg").filter("chosen").first()["keep"]
-    tail = select_keep(table, "tail_recall").filter("chosen").first()["keep"]
-    assert (top10, tail) == (7, 12)
+def test_chosen_head_length_follows_the_profile(spark):
+    """Equal lists go to the shorter head; a profile looks at its own list length first."""
+    names = ["recall_10", "ndcg_10", "hit_rate_positive_10", "recall_20", "ndcg_20", "hit_rate_positive_20"]
+    table = spark.createDataFrame(
+        [(k, *row) for k, row in {10: [.2, .3, .5, .6, .4, .7], 11: [.2, .3, .5, .6, .4, .7], 13: [.9, .31, .9, .1, .1, .1],
+                                  15: [.1, .1, .1, .6, .4, .69]}.items()], ", ".join(["keep int", *[f"{n} double" for n in names]]))
+    chosen = {p: [r.keep for r in select_keep(table, p).filter("chosen").collect()] for p in ("tail_recall", "top10_ndcg")}
+    assert chosen == {"tail_recall": [10], "top10_ndcg": [13]}
+    with pytest.raises(ValueError, match="unknown"):
+        select_keep(table, "best")
 
 
 def test_all_queries_take_spark_and_folder():
