@@ -121,4 +121,5 @@ def identify(docs: DataFrame, profiles: DataFrame, text: str = "text", out: str
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
                                            pa.array([f[1] for f in found], pa.float64())], names=["lang", "score"])
 
-    return docs.withColumn(out, predict(F.col(text)))
+    # Without this mark, a filter on the result would predict every text a second time.
+    return docs.withColumn(out, predict.asNondeterministic()(F.col(text)))

@@ -240,6 +240,6 @@ def mask_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array) -> pa.Array:
-        return pa.array([t and mask(t, find(t)) for t in texts.to_pylist()], type=pa.string())
+        return pa.array([(text := t.as_py()) and mask(text, find(text)) for t in texts], type=pa.string())
 
     return docs.withColumn(text, masked(F.col(text)))

@@ -34,7 +34,8 @@ from basketlab.session import materialize
 LENGTH = 2048
 CHUNK = 512
 END_ID = 1
-WORDS_KEPT = 500_000
+SLICED = 1000
+WORDS_KEPT = 200_000
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space other than a blank and a line break, and the mark that WordIds cuts texts with.
@@ -94,7 +95,7 @@ def token_ids(text: Column, ranks_file: str, end_id: int = END_ID) -> Column:
 
 def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The ids of each cut; cuts that follow each other in the document and in a sequence become one."""
-    for batch in batches:
+    for batch in (b[i:i + SLICED] for b in batches for i in range(0, len(b), SLICED)):
         out = []
         for key, ids, cuts in zip(batch["doc_id"], batch["ids"], batch["cuts"], strict=True):
             ids, joined = np.frombuffer(ids, "<u2"), []
