@@ -22,6 +22,18 @@ DISCOUNTS = ["retail_disc", "coupon_disc", "coupon_match_disc"]
 CLEAN_COLUMNS = LINE_KEY + ["day"] + MEASURES
 
 
+def valid_purchases(lines: DataFrame) -> DataFrame:
+    """Usable raw lines, copies included, with null discounts filled with 0."""
+    return (
+        lines.fillna(0.0, subset=DISCOUNTS)
+        .filter(F.col("household_id").isNotNull() & F.col("product_id").isNotNull()
+                & F.col("basket_id").isNotNull())
+        .filter((F.col("quantity") > 0) & (F.col("sales_value") >= 0)
+                & F.col("week").between(FIRST_WEEK, LAST_WEEK)
+                & F.col("transaction_timestamp").isNotNull())
+    )
+
+
 def clean_transactions(lines: DataFrame) -> DataFrame:
     """Clean raw purchase lines into one row per line key.
 
@@ -30,14 +42,7 @@ def clean_transactions(lines: DataFrame) -> DataFrame:
     exact duplicate rows; then merges repeated scans of the same line key by
     summing the five measures and keeping the smallest day.
     """
-    valid = (
-        lines.fillna(0.0, subset=DISCOUNTS)
-        .filter(F.col("household_id").isNotNull() & F.col("product_id").isNotNull()
-                & F.col("basket_id").isNotNull())
-        .filter((F.col("quantity") > 0) & (F.col("sales_value") >= 0)
-                & F.col("week").between(FIRST_WEEK, LAST_WEEK)
-                & F.col("transaction_timestamp").isNotNull())
-    )
+    valid = valid_purchases(lines)
     deduped = valid.repartition(*LINE_KEY).dropDuplicates()
     merged = deduped.groupBy(*LINE_KEY).agg(
         F.min("day").alias("day"),

@@ -9,11 +9,14 @@ the truth population, so no household x model grid is ever built.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlab.functions.calendar import week_split_label
+
 USER, ITEM = "household_id", "product_id"
 
 
@@ -320,3 +323,44 @@ def utility_sensitivity(ranked: DataFrame, truth: DataFrame, signals: DataFrame,
         "split", "campaign_type", "k", "lam",
         (F.col("mean_hits") - F.col("lam") * F.col("mean_cost")).alias("utility"),
         F.when(F.col("mean_cost") > 0, F.col("mean_hits") / F.col("mean_cost")).alias("break_even_lambda"))
+
+
+def list_lift(lists: Mapping[str, DataFrame], truth: DataFrame, events: DataFrame) -> DataFrame:
+    """Recall, NDCG and hit rate of several sets of lists, and their lift over the first set.
+
+    Rates are means over exposures with truth, 0 where there are none.
+    """
+    union = reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("list_name"), EVENT, ITEM, "rank")
+                                           for name, df in lists.items()])
+    found = event_metrics(union, truth, events, (10, 20), ["list_name"])
+    names = {"recall": "recall", "ndcg": "ndcg", "hit": "hit_rate_positive"}
+    values = found.groupBy("list_name").agg(*[F.max(F.when(F.col("k") == k, F.col(src))).alias(f"{name}_{k}")
+                                              for k in (10, 20) for name, src in names.items()])
+    frame = truth.sparkSession.createDataFrame([(n,) for n in lists], "list_name string")
+    table = frame.join(values, "list_name", "left").fillna(0.0)
+    is_first = F.col("list_name") == next(iter(lists))
+    of_first = {m: F.max(F.when(is_first, F.col(m))).over(Window.partitionBy()) for m in ("recall_10", "hit_10")}
+    return table.select(
+        "list_name", "recall_10", "ndcg_10", "hit_10", "recall_20", "ndcg_20", "hit_20",
+        (F.col("recall_10") - of_first["recall_10"]).alias("recall_lift"),
+        (F.col("hit_10") - of_first["hit_10"]).alias("hit_lift"))
+
+
+def weekly_backtest(lists: DataFrame, truth: DataFrame) -> DataFrame:
+    """Metrics per model and target week, with the plain means of each model's weeks per split.
+
+    ``lists`` holds (model_name, target_week, household_id, product_id, rank);
+    ``truth`` (target_week, household_id, product_id). Each household and week
+    is scored like one exposure.
+    """
+    key = F.concat_ws("_", "target_week", USER).alias(EVENT)
+    pairs = truth.select(key, ITEM)
+    cases = truth.select(key, F.col("target_week").alias("split")).distinct()
+    found = event_metrics(lists.select("model_name", key, ITEM, "rank"), pairs, cases, (10, 20), ["model_name"])
+    weeks = found.groupBy("model_name", F.col("split").alias("target_week")).agg(
+        F.max("events").alias("households"),
+        *[F.max(F.when(F.col("k") == k, F.col(m))).alias(f"{m}_{k}") for k in (10, 20) for m in ("recall", "ndcg")])
+    of_split = Window.partitionBy("model_name", "split")
+    return weeks.withColumn("split", week_split_label("target_week")).select(
+        "model_name", "target_week", "split", "households", "recall_10", "ndcg_10", "recall_20", "ndcg_20",
+        F.avg("recall_10").over(of_split).alias("split_recall_10"), F.avg("ndcg_10").over(of_split).alias("split_ndcg_10"))

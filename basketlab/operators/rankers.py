@@ -21,6 +21,10 @@ EVENT, ITEM = "event_id", "product_id"
 STANDARD_WEIGHTS = {"repeat_signal": 0.45, "cadence_signal": 0.25, "category_signal": 0.20,
                     "global_signal": 0.10}
 
+# With an outside model's lists as base signal.
+BASE_LIST_WEIGHTS = {"base_signal": 0.25, "repeat_signal": 0.25, "cadence_signal": 0.20, "category_signal": 0.15,
+                     "global_signal": 0.15}
+
 
 def weighted_score(weights: Mapping[str, float]):
     """Dot product of the named signals with the weights; a null signal counts as 0."""
@@ -107,3 +111,12 @@ def reciprocal_rank_top(features: DataFrame, heuristic_weights: Mapping[str, flo
     scored = features.withColumn("score", weighted_score(heuristic_weights))
     fused = rank_fusion(scored, {"score": 0.5, "global_signal": 0.5}, "rrf", c)
     return top_k(fused, EVENT, [stable("fused").desc(), F.col(ITEM).asc()], k)
+
+
+def base_rank_top(candidates: DataFrame, based: DataFrame, k: int = 20) -> DataFrame:
+    """Candidates and products of outside lists by their place there; the rest follow by product id.
+
+    ``based`` holds (event_id, product_id, base_rank).
+    """
+    rows = candidates.select(EVENT, ITEM).join(based, [EVENT, ITEM], "full")
+    return top_k(rows, EVENT, [F.col("base_rank").asc_nulls_last(), F.col(ITEM).asc()], k)

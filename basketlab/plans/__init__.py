@@ -31,6 +31,8 @@ QUERIES = {
     "coupon_features": preparation.coupon_features,
     "discount_cost": preparation.discount_cost,
     "promotion_flags": preparation.promotion_flags,
+    "weekly_history_refresh": preparation.weekly_history_refresh,
+    "live_campaign_response": preparation.live_campaign_response,
     # next basket
     "interaction_edges": next_basket.interaction_edges,
     "evaluation_population": next_basket.evaluation_population,
@@ -53,6 +55,7 @@ QUERIES = {
     "novelty": next_basket.novelty,
     "business_utility": next_basket.business_utility,
     "model_scorecard": next_basket.model_scorecard,
+    "rolling_week_backtest": next_basket.rolling_week_backtest,
     # coupon response
     "campaign_events": coupons.campaign_events,
     "response_truth": coupons.response_truth,
@@ -77,6 +80,8 @@ QUERIES = {
     "basket_sequences": coupons.basket_sequences,
     "time_product_pairs": coupons.time_product_pairs,
     "sampled_coupon_labels": coupons.sampled_coupon_labels,
+    "base_list_ranker": coupons.base_list_ranker,
+    "model_lift": coupons.model_lift,
     # feature families
     "content_affinity": families.content_affinity,
     "coupon_family": families.coupon_family,
@@ -88,6 +93,8 @@ QUERIES = {
     "category_embeddings": families.category_embeddings,
     "derived_features": families.derived_features,
     "response_priors": families.response_priors,
+    "event_category_signals": families.event_category_signals,
+    "text_profile": families.text_profile,
     # reports
     "rolling_portfolios": reports.rolling_portfolios,
     "coupon_allocation": reports.coupon_allocation,
@@ -95,7 +102,12 @@ QUERIES = {
     "recent_history": reports.recent_history,
     "recommendation_reasons": reports.recommendation_reasons,
     "portfolio_kpis": reports.portfolio_kpis,
+    "late_evidence": reports.late_evidence,
+    "late_evidence_examples": reports.late_evidence_examples,
+    "recommendation_profile": reports.recommendation_profile,
+    "published_coupon_lists": reports.published_coupon_lists,
     # re-ranking and searches
+    "rerank_ablation": reports.rerank_ablation,
     "promotion_rerank": next_basket.promotion_rerank,
     "ensemble_weight_search": tuning.ensemble_weight_search,
     "signal_weight_search": tuning.signal_weight_search,

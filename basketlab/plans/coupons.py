@@ -44,6 +44,12 @@ class CouponData(RetailData):
             self.events, self.clean, self.products, self.coupon_products, self.campaign_info,
             history=self.history))
 
+    @cached_property
+    def base_ranks(self) -> DataFrame:
+        """Best place (1 to 50) of each household's product in the lists of an outside model."""
+        return (self.basket_lists.filter(F.col("base_rank").between(1, 50) & F.col("product_id").isNotNull())
+                .groupBy("household_id", "product_id").agg(F.min("base_rank").alias("base_rank")))
+
     @cached_property
     def ranked(self) -> DataFrame:
         """Weighted-ranker top 20 per event."""
@@ -192,3 +198,25 @@ def utility_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted-ranker utility over k x discount penalty per split and campaign type."""
     d = CouponData(spark, data_dir)
     return metrics.utility_sensitivity(d.ranked, d.truth, d.features, d.events)
+
+
+def base_list_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 20 coupon products per exposure, with an outside model's lists as a further signal."""
+    d = CouponData(spark, data_dir)
+    features = cp.response_features(d.events, d.clean, d.products, d.coupon_products, d.campaign_info,
+                                    history=d.history, base_ranks=d.base_ranks)
+    return rankers.weighted_ranker(features, rankers.BASE_LIST_WEIGHTS, 20).select(
+        "event_id", F.col("rank").cast("int"), "product_id", "base_signal", "score")
+
+
+def model_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test metrics of outside lists, weighted ranker and fused lists, with the lift over the first."""
+    d = CouponData(spark, data_dir)
+    events = d.events.filter(F.col("split") == "test")
+    test = d.features.filter(F.col("split") == "test")
+    based = cp.base_list_products(events, d.coupon_products, d.base_ranks)
+    baseline = rankers.base_rank_top(test, based)
+    ranked = rankers.weighted_ranker(test, k=20)
+    lists = {"baseline": baseline, "ranker": ranked,
+             "fusion": rankers.tail_fusion(ranked, rankers.reciprocal_rank_top(test), keep=8, k=20)}
+    return metrics.list_lift(lists, d.truth, events)

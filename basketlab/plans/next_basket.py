@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlab.functions.calendar import LAST_WEEK, TRAIN_LAST_WEEK
 from basketlab.operators import metrics
 from basketlab.operators import next_basket as nb
 from basketlab.operators.features import discount_cost, product_features
@@ -202,3 +203,26 @@ def bpr(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 def tifu_knn_grouped(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Grouped temporal item-frequency kNN: 7 basket groups, 300 Euclidean neighbours."""
     return nb.tifu_knn_grouped(RetailData(spark, data_dir).train, k)
+
+
+def rolling_week_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of lists refitted before each validation and test week, scored on that week.
+
+    The lists of each week see earlier lines only. One week is one step of a
+    short fixed loop; its lists are written, and all are scored together.
+    """
+    d = RetailData(spark, data_dir)
+    lists, truth = None, None
+    for week in range(TRAIN_LAST_WEEK + 1, LAST_WEEK + 1):
+        before = d.clean.filter(F.col("week") < week)
+        models = {"personal_top_frequency": nb.personal_top_frequency(before, 20),
+                  "tifu_knn": nb.tifu_knn(nb.decayed_frequency(before), 20)}
+        bought = (d.clean.filter(F.col("week") == week).select("household_id", "product_id").distinct()
+                  .join(before.select("household_id").distinct(), "household_id", "left_semi")
+                  .withColumn("target_week", F.lit(week)))
+        truth = bought if truth is None else truth.unionByName(bought)
+        for name, df in models.items():
+            part = materialize(df.select("household_id", "product_id", "rank").withColumns(
+                {"model_name": F.lit(name), "target_week": F.lit(week)}))
+            lists = part if lists is None else lists.unionByName(part)
+    return metrics.weekly_backtest(lists, materialize(truth))

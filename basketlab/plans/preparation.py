@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.operators import audits, cleaning, features
+from basketlab.functions.calendar import FIRST_WEEK, LAST_WEEK, TRAIN_LAST_WEEK
+from basketlab.operators import audits, cleaning, features, live_response, weekly_history
 from basketlab.plans.context import RetailData
 from basketlab.sources.sinks import job_folder, write_table
-from basketlab.sources.tables import Tables
+from basketlab.sources.tables import Tables, stream_table
 
 
 def raw_table_load(spark: SparkSession, data_dir: str, typed_copy_dir: str | None = None) -> DataFrame:
@@ -160,3 +161,24 @@ def promotion_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     d = RetailData(spark, data_dir)
     return features.promotion_flags(d.clean, d.store_promotions, d.coupon_products,
                                     d.campaign_members, d.redemptions)
+
+
+def weekly_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase history per household and product, built from the train weeks and one week at a time after them.
+
+    The last week is loaded twice, as happens when its lines are delivered again.
+    """
+    store = job_folder(spark, "weekly_history")
+    lines = RetailData(spark, data_dir).basket_lines
+    weekly_history.load_weeks(lines, store, range(FIRST_WEEK, TRAIN_LAST_WEEK + 1))
+    for week in [*range(TRAIN_LAST_WEEK + 1, LAST_WEEK + 1), LAST_WEEK]:
+        weekly_history.load_weeks(lines, store, [week])
+    return weekly_history.read_history(spark, store)
+
+
+def live_campaign_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response to every coupon campaign per day of its window, from purchase lines read as a stream."""
+    d = RetailData(spark, data_dir)
+    stream = stream_table(spark, data_dir, "basket_lines")
+    return live_response.follow_campaigns(stream, d.campaign_info, d.coupon_products, d.campaign_members,
+                                          job_folder(spark, "live_campaign_response"))

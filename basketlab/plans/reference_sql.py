@@ -1015,7 +1015,145 @@ nov AS (SELECT model_name, avg(-log2(coalesce(sh.s, 1.0 / (SELECT count(DISTINCT
 SELECT * FROM acc JOIN cov USING (model_name) JOIN dv USING (model_name) JOIN nov USING (model_name)"""
 
 
+_LATE = """
+pw AS (SELECT p.*, start_date::TIMESTAMP AS ws, start_date::TIMESTAMP + INTERVAL 5 DAY AS we, c.product_category
+       FROM port p LEFT JOIN catalog c USING (product_id)),
+later AS (SELECT w.household_id, w.start_date, w.slot, w.product_id, w.we, w.product_category,
+                 l.product_id AS bought, l.transaction_timestamp AS bought_at, c.product_category AS bought_category,
+                 EXISTS (SELECT 1 FROM port p WHERE p.household_id = w.household_id
+                           AND p.start_date = w.start_date AND p.product_id = l.product_id) AS listed
+          FROM pw w JOIN clean l ON l.household_id = w.household_id AND l.transaction_timestamp > w.we
+          LEFT JOIN catalog c ON c.product_id = l.product_id),
+kinds AS (SELECT *, 'product' AS kind, product_id::VARCHAR AS part FROM later WHERE bought = product_id
+          UNION ALL SELECT *, 'category', product_category FROM later WHERE bought_category = product_category
+          UNION ALL SELECT *, 'category_only', product_category FROM later
+          WHERE bought_category = product_category AND NOT listed),
+late AS (SELECT household_id, start_date, kind, slot, product_id, bought AS purchased_product_id, bought_at AS purchased_at,
+                (epoch_us(bought_at) - epoch_us(we)) / 1e6 / 86400.0 AS days_late,
+                NOT EXISTS (SELECT 1 FROM pw JOIN clean l ON l.household_id = pw.household_id
+                              AND l.product_id = pw.product_id AND l.transaction_timestamp BETWEEN pw.ws AND pw.we
+                            WHERE pw.household_id = k.household_id AND pw.start_date = k.start_date) AS no_hit
+         FROM (SELECT *, row_number() OVER (PARTITION BY household_id, start_date, kind, part
+                                            ORDER BY slot, bought_at, bought) AS r FROM kinds) k WHERE r = 1)
+"""
+
+LATE_EVIDENCE = f"WITH {_COUPON_BASE}, {_PORTFOLIOS}, {_LATE} SELECT * FROM late"
+
+LATE_EVIDENCE_EXAMPLES = f"""WITH {_COUPON_BASE}, {_PORTFOLIOS}, {_LATE},
+cases AS (SELECT household_id, start_date, kind, count(*) AS cases FROM late WHERE no_hit GROUP BY ALL),
+a AS (SELECT *, row_number() OVER (ORDER BY cases DESC, start_date, household_id) AS position
+      FROM cases WHERE kind = 'product'),
+b AS (SELECT *, row_number() OVER (ORDER BY cases DESC, start_date, household_id) AS position FROM cases
+      WHERE kind = 'category_only'
+        AND (household_id, start_date) NOT IN (SELECT (household_id, start_date) FROM a WHERE position <= 3)),
+c AS (SELECT *, row_number() OVER (ORDER BY cases DESC, start_date, household_id)
+                + (SELECT count(*) FROM b WHERE position <= 3) AS position FROM cases
+      WHERE kind = 'category'
+        AND (household_id, start_date) NOT IN (SELECT (household_id, start_date) FROM a WHERE position <= 3)
+        AND (household_id, start_date) NOT IN (SELECT (household_id, start_date) FROM b WHERE position <= 3))
+SELECT 'late_product' AS evidence, * FROM a WHERE position <= 3
+UNION ALL SELECT 'late_category', * FROM b WHERE position <= 3
+UNION ALL SELECT 'late_category', * FROM c WHERE position <= 3"""
+
+_TERMS = """
+listed AS (SELECT w.event_id, w.product_id, w.rank, e.split, e.campaign_id, w.score, r.global_signal, r.discount_signal,
+                  coalesce(c.product_category, 'UNKNOWN') AS cat
+           FROM wr w JOIN events e USING (event_id) JOIN rsig r USING (event_id, product_id)
+           LEFT JOIN catalog c USING (product_id)),
+terms AS (SELECT event_id, product_id, rank, split, true AS coupon_flag, discount_signal,
+            coalesce((score - min(score) OVER e) / nullif(max(score) OVER e - min(score) OVER e, 0), 0.5) AS base,
+            coalesce((global_signal - min(global_signal) OVER e)
+                     / nullif(max(global_signal) OVER e - min(global_signal) OVER e, 0), 0.5) AS popularity,
+            1.0::DOUBLE AS coupon,
+            coalesce(abs(discount_signal) / nullif((SELECT max(abs(p.discount_signal)) FROM psig p
+                                                    WHERE p.campaign_id = listed.campaign_id), 0), 0) AS discount,
+            1 - count(*) OVER (PARTITION BY event_id, cat) / count(*) OVER e AS variety
+          FROM listed WINDOW e AS (PARTITION BY event_id))
+"""
+
+RECOMMENDATION_PROFILE = f"""WITH {_COUPON_BASE}, {_TERMS},
+long AS (UNPIVOT terms ON discount_signal, base, popularity, coupon, discount, variety INTO NAME term VALUE v),
+counts AS (SELECT split, count(DISTINCT event_id) AS events,
+                  count(DISTINCT event_id) FILTER (WHERE t.product_id IS NOT NULL) AS hit_events
+           FROM terms LEFT JOIN truth_ev t USING (event_id, product_id) GROUP BY split)
+SELECT split, term, coupon_flag, any_value(events) AS events, any_value(hit_events) AS hit_events,
+       count(*) AS row_count, avg(v) AS mean, stddev_samp(v) AS deviation, min(v) AS lowest,
+       quantile_cont(v, 0.25) AS quartile_1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS quartile_3,
+       max(v) AS highest
+FROM long JOIN counts USING (split) GROUP BY split, term, coupon_flag"""
+
+RERANK_ABLATION = f"""WITH {_COUPON_BASE}, {_TERMS},
+settings(setting, beta, gamma, lam, rho) AS (VALUES (1, 0.0, 0.0, 0.0, 0.0), (2, 0.1, 0.0, 0.0, 0.0),
+  (3, 0.0, 0.1, 0.0, 0.0), (4, 0.0, 0.0, 0.5, 0.0), (5, 0.0, 0.0, 0.0, 0.1), (6, 0.1, 0.1, 0.5, 0.1),
+  (7, 0.0, 0.0, 0.05, 0.0), (8, 0.0, 0.0, 0.1, 0.0), (9, 0.0, 0.0, 0.2, 0.0), (10, 0.0, 0.0, 1.0, 0.0),
+  (11, 0.0, 0.0, 1.5, 0.0), (12, 0.0, 0.0, 2.0, 0.0)),
+again AS (SELECT s.setting, t.event_id, t.discount, v.product_id IS NOT NULL AS hit,
+                 row_number() OVER (PARTITION BY s.setting, t.event_id ORDER BY round(t.base + s.beta * t.popularity
+                   + s.gamma * t.coupon - s.lam * t.discount + s.rho * t.variety, 9) DESC, t.rank) AS r
+          FROM terms t CROSS JOIN settings s LEFT JOIN truth_ev v USING (event_id, product_id) WHERE t.split = 'test'),
+sizes AS (SELECT event_id, count(*) AS t FROM truth_ev GROUP BY event_id),
+pe AS (SELECT setting, event_id, any_value(t) AS t, count(*) FILTER (WHERE hit AND r <= 10) AS h10,
+              count(*) FILTER (WHERE hit AND r <= 20) AS h20,
+              coalesce(sum(1 / log2(r + 1)) FILTER (WHERE hit AND r <= 10), 0) AS d10,
+              coalesce(sum(1 / log2(r + 1)) FILTER (WHERE hit AND r <= 20), 0) AS d20,
+              sum(discount) FILTER (WHERE r <= 10) AS cost
+       FROM again JOIN sizes USING (event_id) GROUP BY setting, event_id),
+ideal AS (SELECT n, (SELECT sum(1 / log2(i + 1)) FROM range(1, n + 1) q(i)) AS d FROM range(1, 21) x(n))
+SELECT s.setting, s.beta::DOUBLE AS beta, s.gamma::DOUBLE AS gamma, s.lam::DOUBLE AS lam, s.rho::DOUBLE AS rho,
+       avg(h10 / t) AS recall_10, avg(d10 / a.d) AS ndcg_10, avg((h10 > 0)::DOUBLE) AS hit_10,
+       avg(h10 - 0.5 * cost) AS utility_10, avg(h20 / t) AS recall_20, avg(d20 / b.d) AS ndcg_20
+FROM settings s LEFT JOIN pe USING (setting) LEFT JOIN ideal a ON a.n = least(t, 10)
+LEFT JOIN ideal b ON b.n = least(t, 20) GROUP BY ALL"""
+
+EVENT_CATEGORY_SIGNALS = f"""WITH {_COUPON_BASE},
+named AS (SELECT r.event_id, r.product_id, r.global_signal,
+                 coalesce(nullif(trim(c.product_category, E' \\t\\n\\r'), ''), 'UNKNOWN') AS cat
+          FROM rsig r LEFT JOIN catalog c USING (product_id)),
+per AS (SELECT event_id, cat, count(*) AS n, avg(global_signal) AS m, max(global_signal) AS x FROM named GROUP BY ALL),
+placed AS (SELECT *, dense_rank() OVER (PARTITION BY event_id ORDER BY round(m, 9) DESC) AS p,
+                  count(*) OVER (PARTITION BY event_id) AS k, sum(n) OVER (PARTITION BY event_id) AS total FROM per)
+SELECT event_id, product_id, ln(1 + n) AS size_log, n / total AS share, m AS popularity_mean, x AS popularity_max,
+       1 - (p - 1) / greatest(k - 1, 1) AS standing
+FROM named JOIN placed USING (event_id, cat)"""
+
+_BLANK = "E' \\t\\n\\r'"
+PUBLISHED_COUPON_LISTS = f"""WITH fused_lists AS ({TAIL_FUSION}), {_COUPON_BASE}
+SELECT f.event_id, f.rank, e.household_id, e.campaign_id, e.split, e.start::DATE AS start_date, f.product_id,
+       CASE WHEN c.product_id IS NULL THEN '' ELSE regexp_replace(
+         trim(coalesce(c.brand, 'UNKNOWN'), {_BLANK}) || ' / ' || trim(coalesce(c.product_category, 'UNKNOWN'), {_BLANK})
+         || ' / ' || trim(coalesce(c.product_type, ''), {_BLANK}), '( / )+$', '') END AS product_name,
+       c.department, f.source, t.observed_purchase_time, t.event_id IS NOT NULL AS bought
+FROM fused_lists f JOIN events e USING (event_id) LEFT JOIN catalog c USING (product_id)
+LEFT JOIN truth_ev t ON t.event_id = f.event_id AND t.product_id = f.product_id"""
+
+WEEKLY_HISTORY_REFRESH = f"""WITH {_BASE}
+SELECT household_id, product_id, count(*) AS line_count, sum(quantity) AS units,
+       min(transaction_timestamp) AS first_purchase, max(transaction_timestamp) AS last_purchase,
+       (epoch_us(max(transaction_timestamp)) - epoch_us(min(transaction_timestamp))) / 1e6 / 86400.0
+         / nullif(count(*) - 1, 0) AS mean_gap_days
+FROM clean GROUP BY household_id, product_id"""
+
+LIVE_CAMPAIGN_RESPONSE = f"""WITH {_BASE}
+SELECT c.campaign_id, floor((epoch_us(l.transaction_timestamp) - epoch_us(c.start_date::TIMESTAMP)) / 86400e6)::INTEGER
+         AS response_day,
+       count(DISTINCT l.household_id) AS buyers, count(DISTINCT l.product_id) AS products,
+       sum(l.quantity) AS units, sum(l.sales_value) AS sales
+FROM clean l JOIN campaign_info c ON l.transaction_timestamp
+       BETWEEN c.start_date::TIMESTAMP AND c.start_date::TIMESTAMP + INTERVAL 5 DAY
+WHERE EXISTS (SELECT 1 FROM campaign_members m WHERE m.campaign_id = c.campaign_id AND m.household_id = l.household_id)
+  AND EXISTS (SELECT 1 FROM coupon_products k WHERE k.campaign_id = c.campaign_id AND k.product_id = l.product_id)
+GROUP BY ALL"""
+
+
 STATEMENTS: dict[str, str] = {
+    "late_evidence": LATE_EVIDENCE,
+    "late_evidence_examples": LATE_EVIDENCE_EXAMPLES,
+    "recommendation_profile": RECOMMENDATION_PROFILE,
+    "rerank_ablation": RERANK_ABLATION,
+    "event_category_signals": EVENT_CATEGORY_SIGNALS,
+    "published_coupon_lists": PUBLISHED_COUPON_LISTS,
+    "weekly_history_refresh": WEEKLY_HISTORY_REFRESH,
+    "live_campaign_response": LIVE_CAMPAIGN_RESPONSE,
     "item_similarity": ITEM_SIMILARITY,
     "item_knn": ITEM_KNN,
     "tifu_knn": TIFU_KNN,

@@ -29,9 +29,9 @@ def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
 
 
 def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None,
-                fmt: str = "parquet") -> tuple[str, str]:
+                fmt: str = "parquet", **options) -> tuple[str, str]:
     path = os.path.join(folder, name)
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     getattr(writer, fmt)(path)

@@ -45,6 +45,28 @@ SCHEMAS: dict[str, T.StructType] = {
         ("household_id", L), ("coupon_upc", L), ("campaign_id", L), ("redemption_date", DT)),
 }
 
+# Next-basket lists that another model delivered; only queries that use such lists need the table.
+OUTSIDE_SCHEMAS: dict[str, T.StructType] = {
+    "basket_lists": _schema(("household_id", L), ("product_id", L), ("base_score", D), ("model_name", S),
+                            ("base_rank", I)),
+}
+
+# Other names under which retailers export the columns of purchase lines.
+COLUMN_ALIASES: dict[str, str] = {
+    "household_key": "household_id",
+    "upc": "product_id",
+    "transaction_id": "basket_id",
+    "store": "store_id",
+    "trans_time": "transaction_timestamp",
+    "transaction_day": "day",
+    "week_no": "week",
+    "qty": "quantity",
+    "amount": "sales_value",
+    "retail_discount": "retail_disc",
+    "coupon_discount": "coupon_disc",
+    "coupon_match_discount": "coupon_match_disc",
+}
+
 # Columns whose null makes a row unusable, per table (the table's key).
 KEY_COLUMNS: dict[str, list[str]] = {
     "basket_lines": ["household_id", "product_id", "basket_id"],
@@ -72,9 +94,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     """Read one raw table with its declared schema.
 
     Parquet footers are checked for every declared column; CSV files are read
-    with a header and the declared schema (invalid text becomes null).
+    by ``read_export``.
     """
-    schema = SCHEMAS[name]
+    schema = SCHEMAS.get(name) or OUTSIDE_SCHEMAS[name]
     path = table_path(data_dir, name, fmt)
     if not path_exists(spark, path):
         raise MissingInputError(f"table {name!r} not found at {path}")
@@ -85,15 +107,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
             raise MissingInputError(f"table {name!r} lacks declared columns {missing}")
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        header = spark.read.option("header", True).csv(path).columns
-        present = {_normalize_name(c) for c in header}
-        missing = [f.name for f in schema.fields if f.name not in present]
-        if missing:
-            raise MissingInputError(f"table {name!r} lacks declared columns {missing}")
-        raw = spark.read.option("header", True).csv(path)
-        raw = raw.toDF(*[_normalize_name(c) for c in raw.columns])
-        return raw.select([F.expr(f"try_cast(trim({f.name}) as {f.dataType.simpleString()})")
-                           .alias(f.name) for f in schema.fields])
+        return read_export(spark, path, name)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
@@ -102,6 +116,30 @@ def _normalize_name(name: str) -> str:
     return name.strip().lower().replace(" ", "_").replace("-", "_")
 
 
+def read_export(spark: SparkSession, path: str, name: str = "basket_lines") -> DataFrame:
+    """Read a CSV export with a header as the table ``name``, with standard names and types.
+
+    Headers are normalised first. A column under its standard name is used as
+    it is; where that is absent, a column named in ``COLUMN_ALIASES`` stands
+    for it, and where both are absent the load fails. Columns may come in any
+    order. Text that is no valid value of its column's type becomes null.
+    """
+    raw = spark.read.option("header", True).csv(path)
+    place: dict[str, int] = {}
+    for i, header in enumerate(raw.columns):
+        place.setdefault(_normalize_name(header), i)
+    for alias, standard in COLUMN_ALIASES.items():
+        if alias in place:
+            place.setdefault(standard, place[alias])
+    fields = SCHEMAS[name].fields
+    missing = [f.name for f in fields if f.name not in place]
+    if missing:
+        raise MissingInputError(f"table {name!r} lacks columns {missing}, also under other names")
+    text = raw.toDF(*[f"_{i}" for i in range(len(raw.columns))])
+    return text.select(*[F.trim(f"_{place[f.name]}").try_cast(f.dataType).alias(f.name) if f.dataType != S
+                         else F.col(f"_{place[f.name]}").alias(f.name) for f in fields])
+
+
 class Tables:
     """Lazily read raw tables of one data folder, each at most once."""
 
@@ -112,7 +150,7 @@ class Tables:
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SCHEMAS:
+        if name.startswith("_") or name not in {**SCHEMAS, **OUTSIDE_SCHEMAS}:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.data_dir, name, self.fmt)
@@ -120,3 +158,12 @@ class Tables:
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """A raw Parquet table, one file or a folder of them, as a stream of its files.
+
+    A stream takes a single file only where the path is a pattern, here one that matches just the table.
+    """
+    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(table_path(data_dir, name, "{parquet}")))
