@@ -113,6 +113,7 @@ QUERIES = {
     "signal_weight_search": tuning.signal_weight_search,
     "rerank_grid_search": tuning.rerank_grid_search,
     "tail_keep_search": tuning.tail_keep_search,
+    "blend_fusion_search": tuning.blend_fusion_search,
     # learned rankers
     "boosted_ranker": rankers.boosted_ranker,
     "score_blend": rankers.score_blend,

@@ -209,9 +209,10 @@ def coupon_rerank_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def demo_report_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Portfolio report tables: portfolios, KPIs, recent history, reasons, late-purchase
-    summary, coupon allocation and model lift over the popularity baseline."""
-    from basketlab.plans.reports import ReportData
+    """Portfolio report tables: portfolios, KPIs, recent history, reasons, late purchases with
+    their summary and examples, coupon allocation and model lift over the popularity baseline."""
+    from basketlab.operators.late_purchases import late_purchases
+    from basketlab.plans.reports import ReportData, late_examples_of
 
     d = ReportData(spark, data_dir)
     folder = job_folder(spark, "demo_report", out_dir)
@@ -229,6 +230,8 @@ def demo_report_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     }
     for name, df in tables.items():
         written.append(write_table(df, folder, name))
+    written.append(write_table(late_purchases(portfolios, d.clean, d.catalog), folder, "late_evidence"))
+    written.append(write_table(late_examples_of(spark.read.parquet(written[-1][1])), folder, "late_evidence_examples"))
     test_events = d.events.filter(F.col("split") == "test")
     popular = top_k(d.features.filter(F.col("split") == "test"), EVENT,
                     [stable("global_signal").desc(), F.col(ITEM).asc()], 20)

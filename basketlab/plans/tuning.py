@@ -8,14 +8,19 @@ flagged. Only validation exposures or validation weeks are used to choose.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlab.functions.ranking import minmax_by_group, stable, top_k
 from basketlab.operators import metrics, rankers, search
 from basketlab.operators import next_basket as nb
+from basketlab.operators.campaigns import base_list_products
+from basketlab.plans import rankers as learned
 from basketlab.plans.context import RetailData
 from basketlab.plans.coupons import CouponData
+from basketlab.session import materialize
 
 EVENT, USER, ITEM = "event_id", "household_id", "product_id"
 
@@ -99,8 +104,6 @@ def rerank_terms(ranked: DataFrame, features: DataFrame, catalog: DataFrame,
     Min-max is per event (a constant event gives 0.5); diversity is
     ``1 - rows of the same category / list length``.
     """
-    from pyspark.sql import Window
-
     cats = catalog.select(ITEM, F.coalesce("product_category", F.lit("UNKNOWN")).alias("cat"))
     rows = (ranked.select(EVENT, ITEM, score, "rank")
             .join(features.select(EVENT, ITEM, "global_signal", "discount_signal"), [EVENT, ITEM], "left")
@@ -192,3 +195,54 @@ def tail_keep_search(spark: SparkSession, data_dir: str) -> DataFrame:
     primary = rankers.weighted_ranker(valid, k=20)
     secondary = rankers.reciprocal_rank_top(valid)
     return keep_search(primary, secondary, d.truth, d.events.filter(F.col("split") == "valid"))
+
+
+def combined_lists(rows: DataFrame, settings: Sequence[Mapping[str, float]], k: int = 20) -> DataFrame:
+    """Top ``k`` per setting and exposure under each way of combining four scores.
+
+    ``rows`` holds model, heuristic, base_signal and global_signal of every
+    candidate; places by each of them are numbered once for all settings.
+    """
+    scores = {"model": "model_weight", "heuristic": "heuristic_weight", "base_signal": "base_weight",
+              "global_signal": "global_weight"}
+    event = Window.partitionBy(EVENT)
+    placed = rows.select(
+        EVENT, ITEM, *[minmax_by_group(c, EVENT).alias(f"{c}_scaled") for c in ("model", "heuristic")],
+        *[F.row_number().over(event.orderBy(stable(c).desc(), F.col(ITEM).asc())).alias(f"{c}_place") for c in scores])
+    each = search.explode_configs(placed, settings, "setting")
+    blend = (F.col("model_weight") * F.col("model_scaled") + F.col("heuristic_weight") * F.col("heuristic_scaled"))
+    reciprocal = sum((F.col(w) / (F.col("fade") + F.col(f"{c}_place")) for c, w in scores.items()), F.lit(0.0))
+    exponential = sum((F.col(w) * F.exp(-(F.col(f"{c}_place") - 1) / F.col("fade")) for c, w in scores.items()),
+                      F.lit(0.0))
+    score = (F.when(F.col("method") == "blend", blend).when(F.col("method") == "reciprocal", reciprocal)
+             .otherwise(exponential))
+    return top_k(each.withColumn("score", score), ["setting", EVENT], [stable("score", 12).desc(), F.col(ITEM).asc()], k)
+
+
+def blend_fusion_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How to combine the boosted ranker with the heuristic, chosen on validation exposures.
+
+    The best blend and the best fusion of places are marked: highest recall
+    at 20, then more weight on the model, then the earlier setting.
+    """
+    d = learned.RankerData(spark, data_dir)
+    valid, _ = learned.fit_and_score(d.labelled, learned.MODEL_FEATURES)
+    events = d.events.filter(F.col("split") == "valid")
+    based = base_list_products(events, d.coupon_products, d.base_ranks)
+    rows = materialize(valid.withColumn("heuristic", learned.heuristic(valid)).drop("base_signal")
+                       .join(based, [EVENT, ITEM], "left")
+                       .select(EVENT, ITEM, F.col("score").alias("model"), "heuristic", "global_signal",
+                               F.coalesce(F.lit(1.0) / F.col("base_rank"), F.lit(0.0)).alias("base_signal")))
+    return combination_table(rows, d.truth, events)
+
+
+def combination_table(rows: DataFrame, truth: DataFrame, events: DataFrame) -> DataFrame:
+    """Quality of every combination setting on ``events``, with the best of each kind marked."""
+    configs = search.combination_settings()
+    settings = rows.sparkSession.createDataFrame([tuple(c.values()) for c in configs], list(configs[0]))
+    table = _event_search_table(combined_lists(rows, configs), truth, events, "setting")
+    best = Window.partitionBy(F.col("method") == "blend").orderBy(
+        stable("recall_20", 12).desc(), F.col("model_weight").desc(), F.col("setting").asc())
+    return settings.join(table, "setting", "left").select(
+        F.col("setting").cast("int"), "method", "model_weight", "recall_10", "ndcg_10", "recall_20",
+        (F.row_number().over(best) == 1).alias("chosen"))

@@ -12,11 +12,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from basketlab.operators import embeddings, live_response, metrics, weekly_history
+from basketlab.operators import embeddings, live_response, metrics, rankers, weekly_history
 from basketlab.operators.list_terms import spread
-from basketlab.plans import QUERIES
+from basketlab.plans import QUERIES, tuning
 from basketlab.plans.compare import duckdb_frame, frames_differ
 from basketlab.plans.context import RetailData
+from basketlab.plans.coupons import CouponData
 from basketlab.plans.reference_sql import STATEMENTS
 from basketlab.sources.tables import MissingInputError, read_export, read_table, stream_table
 
@@ -146,3 +147,17 @@ def test_quartiles_lie_between_neighbouring_values(spark):
     got = {r["name"]: r for r in spread(rows, ["name"], "v", ["id"]).collect()}
     assert [got["x"][c] for c in ("lowest", "quartile_1", "median", "quartile_3", "highest")] == [1, 1.75, 2.5, 3.25, 4]
     assert got["y"].deviation is None and got["y"].quartile_1 == 5
+
+
+def test_combining_without_the_model_repeats_the_heuristic(spark, odd_dir):
+    """Setting 1 gives the heuristic all the weight, so it must score as the weighted ranker does."""
+    d = CouponData(spark, odd_dir)
+    rows = (d.features.filter("split = 'valid'")
+            .withColumn("heuristic", rankers.weighted_score(rankers.STANDARD_WEIGHTS))
+            .withColumn("model", F.col("cadence_signal")))
+    table = tuning.combination_table(rows, d.truth, d.events.filter("split = 'valid'")).collect()
+    assert sorted(r.setting for r in table) == list(range(1, 37))
+    assert sorted(r.method == "blend" for r in table if r.chosen) == [False, True]
+    alone = next(r for r in table if r.setting == 1)
+    for r in QUERIES["event_metrics"](spark, odd_dir).filter("split = 'valid' AND k = 10").collect():
+        assert (alone.recall_10, alone.ndcg_10) == pytest.approx((r.recall, r.ndcg))
