@@ -5,11 +5,11 @@ frames most plans start from (clean lines, train lines, interaction edges,
 deduplicated catalog). Each is built once per object, so one plan that needs
 clean lines in several places still cleans them through a single lineage.
 
-Clean lines and interaction edges are also cached once per Spark
-application and data folder (memory, spilling to disk): every query over the
-same folder, and every action inside one query, then starts from the cleaned
-table instead of re-cleaning the raw lines. A lost cached block is rebuilt
-from its lineage. ``release(spark)`` drops the cached frames.
+Clean lines, interaction edges and the larger campaign frames are written once
+per Spark application and data folder to the shared checkpoint folder: every
+query over the same folder then reads only the columns it needs of them, no
+executor keeps them in memory, and a lost executor costs nothing.
+``release(spark)`` forgets them, so that the next query writes them anew.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlab.operators import cleaning, next_basket
+from basketlab.session import materialize
 from basketlab.sources.tables import Tables
 
 
@@ -26,20 +27,18 @@ _SHARED: dict[tuple[str, str, str], DataFrame] = {}
 
 
 def shared(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    """The session-wide cached frame ``name`` of ``data_dir``, built on first use."""
-    from pyspark import StorageLevel
-
+    """The stored frame ``name`` of ``data_dir``, written on first use in this application."""
     key = (spark.sparkContext.applicationId, data_dir, name)
     if key not in _SHARED:
-        _SHARED[key] = build().persist(StorageLevel.MEMORY_AND_DISK)
+        _SHARED[key] = materialize(build())
     return _SHARED[key]
 
 
 def release(spark: SparkSession) -> None:
-    """Unpersist every frame cached for this application."""
+    """Forget every frame stored for this application; its files stay in the checkpoint folder."""
     app = spark.sparkContext.applicationId
     for key in [k for k in _SHARED if k[0] == app]:
-        _SHARED.pop(key).unpersist()
+        del _SHARED[key]
 
 
 class RetailData:

@@ -18,7 +18,7 @@ from basketlab.plans.context import RetailData, shared
 
 class CouponData(RetailData):
     """Campaign inputs. Each exposure's prior lines feed most coupon plans in
-    several branches, so they are cached once per session and folder."""
+    several branches, so they are stored once per session and folder."""
 
     @cached_property
     def history(self) -> DataFrame:
@@ -39,7 +39,7 @@ class CouponData(RetailData):
 
     @cached_property
     def features(self) -> DataFrame:
-        """Event x candidate signals; cached per session, read by most coupon queries."""
+        """Event x candidate signals; stored per session, read by most coupon queries."""
         return shared(self.spark, self.data_dir, "features", lambda: cp.response_features(
             self.events, self.clean, self.products, self.coupon_products, self.campaign_info,
             history=self.history))
