@@ -20,6 +20,7 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -70,8 +71,8 @@ class _Stream:
         self.write, self.flush = file.write, file.flush
 
 
-def _write_archive(path: str, records: Iterator[tuple[int | None, bytes]]) -> tuple[str, int, int]:
-    """Fill one archive until it is full or ``records`` ends."""
+def _write_archive(path: str, records: Iterator[tuple[int | None, bytes]], full: int) -> tuple[str, int, int]:
+    """Fill one archive until it holds ``full`` bytes or ``records`` ends."""
     store, place = open_store(path)
     index, at = [], 0
     with store.open_output_stream(place) as file, zipfile.ZipFile(_Stream(file), "w", zipfile.ZIP_STORED) as packed:
@@ -82,19 +83,21 @@ def _write_archive(path: str, records: Iterator[tuple[int | None, bytes]]) -> tu
                 member.write(data)
                 index.append(json.dumps({"page": page_id, "offset": at, "length": len(data)}))
                 at += len(data)
-                if at >= ARCHIVE_BYTES:
+                if at >= full:
                     break
         packed.writestr(INDEX, "\n".join(index))
     return path, len(index), at
 
 
-def write_archives(pages: DataFrame, folder: str, date: str = "2020-01-01T00:00:00Z", least_bytes: int = 0) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, date: str = "2020-01-01T00:00:00Z", least_bytes: int = 0,
+                   archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Write all pages (page_id, url, html) as archives under ``folder``; (path, records, bytes) of each.
 
     Of pages with equal payloads of ``least_bytes`` or more, the one with the
     smallest id holds the payload and the others revisit it. A null html is an
     empty payload. Each try of a task writes files of new names, and only those
     of tries that ended well are listed. ``date`` is written into every record.
+    A task starts a new archive whenever one has reached ``archive_bytes``.
     """
     payload = F.coalesce("html", F.lit(""))
     known = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("html"),
@@ -107,11 +110,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2020-01-01T00:00:
         rows = ((page, record(page, url, html.encode("utf-8", "replace"), first, date)) for batch in batches
                 for page, url, html, first in zip(*(c.to_pylist() for c in batch.columns), strict=True))
         for start in rows:
-            def more(start=start):
-                yield start
-                yield from rows
-
-            done = _write_archive(f"{folder}/{uuid.uuid4().hex}.wacz", more())
+            # A generator around ``rows`` would close it when an archive is full; a chain leaves it open.
+            done = _write_archive(f"{folder}/{uuid.uuid4().hex}.wacz", chain([start], rows), archive_bytes)
             yield pa.RecordBatch.from_arrays([pa.array([v]) for v in done], names=["path", "records", "bytes"])
 
     return materialize(linked.mapInArrow(write, ARCHIVES_DDL))

@@ -63,6 +63,14 @@ def test_archives_give_back_every_page(spark, tmp_path, monkeypatch):
     assert web_archive.read_archives(web_archive.write_archives(pages.limit(0), str(tmp_path))).count() == 0
 
 
+def test_full_archives_are_followed_by_more(spark, tmp_path):
+    pages = spark.createDataFrame([(i, f"http://h.example/{i}", f"page {i}") for i in range(90)],
+                                  "page_id long, url string, html string").repartition(2)
+    archives = web_archive.write_archives(pages, str(tmp_path), archive_bytes=900)
+    assert archives.count() > 10 and {r.records for r in archives.collect()} != {1}
+    assert sorted(r.page_id for r in web_archive.read_archives(archives).collect()) == list(range(90))
+
+
 def test_zip64_directories(monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
     monkeypatch.setattr(zipfile, "ZIP_FILECOUNT_LIMIT", 1)
