@@ -4,7 +4,8 @@ Words are runs of ASCII letters and digits and of any other character beyond
 ASCII, with A-Z lower-cased. One Aho-Corasick pass over a text's words finds
 all notice phrases and all tags ("SPDX-License-Identifier"). The expression
 that follows a tag is read by a shunting-yard parser: WITH binds closest, then
-AND, then OR, and parentheses group. It yields the licences that it names and
+AND, then OR, and parentheses group. It reads on over line breaks and comment
+marks where the expression has yet to end. It yields the licences that it names and
 whether reuse is open under it: one open side is enough for OR, AND needs both.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import re
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import ahocorasick
@@ -39,25 +41,46 @@ OPEN = {"mit": True, "apache": True, "bsd": True, "isc": True, "cc0": True, "cc"
         "zlib": True, "mpl": True, "lgpl": False, "gpl": False, "agpl": False, "proprietary": False}
 
 BINDS = {"or": 1, "and": 2, "with": 3}
-EXPRESSION = re.compile(r"[^\n\r\"'<>*]*")
-TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*")
+GAP = r"[^\n\r\"'<>*()A-Za-z0-9]*"
+TOKEN = re.compile(GAP + r"([()]|[A-Za-z0-9][A-Za-z0-9.+-]*)")
+# The end of a line, with the quote or comment that it closes, and the marks that open the next one.
+WRAP = re.compile(GAP + r"""(?:["'][ \t+\\]*)?(?:[\n\r]|<br ?/?>|\*/\s*/\*|-->\s*<!--)"""
+                  r"""(?:(?!\*/|-->)[\s/*#;%!"'|<>:-]|(?:dnl|rem|REM)\s)*+""")
+LED = re.compile(r"(?:AND|OR|WITH)\s")
 
 RESULT_DDL = ("n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels array<string>, "
               "labels array<string>, open boolean, score double")
 
 
-def postfix(expression: str) -> list[str]:
-    """The tokens of a licence expression, operators after what they join.
+def _tokens(text: str, at: int, unfinished: Callable[[], bool]) -> Iterator[str]:
+    """The tokens from ``at`` to the line's end, and of further lines that continue the expression.
+
+    A line continues it if the one before is ``unfinished`` or if it starts
+    with an operator in capitals.
+    """
+    while True:
+        if not (m := TOKEN.match(text, at)):
+            wrap = WRAP.match(text, at)
+            if not wrap or not (unfinished() or LED.match(text, wrap.end())):
+                return
+            m = TOKEN.match(text, wrap.end())
+            if not m:
+                return
+        yield m[1]
+        at = m.end()
+
+
+def postfix(text: str, at: int = 0) -> list[str]:
+    """The tokens of the licence expression at a place in a text, operators after what they join.
 
     Reading stops where the text no longer continues an expression, such as
     at a second identifier with no operator before it. Unclosed parentheses
-    close at the end.
+    close at the end, and an operator without its right side is left out.
     """
     out: list[str] = []
     held: list[str] = []
     value_next = True
-    for m in TOKEN.finditer(expression):
-        token = m[0]
+    for token in _tokens(text, at, lambda: bool(held) and (value_next or "(" in held)):
         op = token.lower()
         if value_next:
             if token == "(":
@@ -79,8 +102,8 @@ def postfix(expression: str) -> list[str]:
             value_next = True
         else:
             break
-    if value_next and held and held[-1] != "(":
-        held.pop()  # an operator without its right side
+    while value_next and held:
+        value_next = held.pop() == "("  # up to the operator that lacks its right side
     return out + [x for x in reversed(held) if x != "("]
 
 
@@ -90,10 +113,10 @@ def label(identifier: str) -> str:
     return re.split(r"[-+]?[0-9]|-only|-or-later|-clause", name)[0].rstrip("-.+") or name
 
 
-def evaluate(expression: str) -> tuple[set[str], bool | None]:
-    """The licence families that an expression names, and whether it leaves reuse open (null if unknown)."""
+def evaluate(text: str, at: int = 0) -> tuple[set[str], bool | None]:
+    """The licence families that the expression at a place in a text names, and whether it leaves reuse open (null if unknown)."""
     stack: list[tuple[set[str], bool | None]] = []
-    for token in postfix(expression):
+    for token in postfix(text, at):
         if token not in BINDS:
             name = label(token)
             stack.append(({name}, OPEN.get(name.split("-")[0])))
@@ -132,7 +155,7 @@ def scan(text: str) -> tuple:
             labels.add(name)
         else:
             last = next(islice(WORD.finditer(lowered), at + 2, None))
-            named, verdict = evaluate(EXPRESSION.match(text, last.end())[0])
+            named, verdict = evaluate(text, last.end())
             labels |= named
             is_open = verdict if is_open is None else is_open and verdict is not False
         if basic:

@@ -121,11 +121,22 @@ def test_licence_phrases_equal_word_by_word_search():
     ("MIT", {"mit"}, True), ("(MIT OR GPL-2.0-only) AND Apache-2.0", {"mit", "gpl", "apache"}, True),
     ("MIT OR GPL-3.0-or-later AND GPL-2.0", {"mit", "gpl"}, True), ("MIT AND GPL-2.0+ WITH Classpath-exception-2.0", {"mit", "gpl"}, False),
     ("CC-BY-4.0 further words", {"cc-by"}, True), ("", set(), None), ("((BSD-3-Clause", {"bsd"}, True), ("MIT OR", {"mit"}, True),
-    (") MIT", set(), None)])
+    (") MIT", set(), None), ("MIT OR (", {"mit"}, True), ("GPL-2.0 AND (MIT OR ((", {"gpl", "mit"}, False), ("((", set(), None),
+    ("MIT OR (\n// GPL-2.0-only AND\n// ISC)\nint main", {"mit", "gpl", "isc"}, True),
+    ("GPL-2.0-only AND\r\n * Apache-2.0\r\n */ int main", {"gpl", "apache"}, False), ("MIT OR */ int main", {"mit"}, True),
+    ("(GPL-2.0-only\n# OR MIT)", {"gpl", "mit"}, True), ("GPL-2.0-only\n# OR MIT\nor else", {"gpl", "mit"}, True),
+    ("GPL-2.0-only OR \"\n  \"MIT\"", {"gpl", "mit"}, True), ("GPL-2.0-only OR */\n/* MIT */", {"gpl", "mit"}, True),
+    ("MIT\nISC", {"mit"}, True), ("MIT OR\n*/", {"mit"}, True), ("\nMIT", set(), None)])
 def test_licence_expressions(expression, names, is_open):
     assert license_scan.evaluate(expression) == (names, is_open)
 
 
+def test_licence_tag_with_a_wrapped_expression():
+    text = "/* SPDX-License-Identifier: GPL-2.0-only OR (\n *   MIT AND ISC)\n */\nint main;"
+    assert license_scan.scan(text)[5:7] == (["gpl", "isc", "mit"], True)
+    assert license_scan.scan("SPDX-License-Identifier: MIT OR (")[5:7] == (["mit"], True)
+
+
 def test_licence_tag_in_a_text(spark):
     text = "// SPDX-License-Identifier: GPL-2.0-only OR MIT\nint main; Apache License"
     docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
