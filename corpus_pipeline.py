@@ -16,11 +16,15 @@ from basketlab.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a known language, with that language in ``lang``; those without any letter go."""
+    """Documents with any letter, and their language in ``lang``.
+
+    Where no document is labelled, no language can be told apart, and ``lang`` stays as it is.
+    """
     profiles = language_id.train_profiles(docs, key=F.col("doc_id"))
     named = language_id.identify(docs, profiles, out="_language")
-    return named.filter(F.col("_language.lang") != language_id.UNKNOWN).withColumn(
-        "lang", F.col("_language.lang")).select(docs.columns)
+    known = F.col("_language.lang") != language_id.UNKNOWN
+    return named.filter(known | F.col("text").rlike(r"\p{L}")).withColumn(
+        "lang", F.when(known, F.col("_language.lang")).otherwise(F.col("lang"))).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

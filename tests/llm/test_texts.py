@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from basketlab.llm import language_id, piece_encoding, sequence_packing, simhash, text_fingerprint
 from basketlab.llm.components import components
 
@@ -42,6 +43,13 @@ def test_languages_of_held_out_texts(spark):
     assert odd["x"].lang in ("en", "fr")
 
 
+def test_documents_without_any_label_stay(spark):
+    docs = frame(spark, ODD).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == [i for i, t in enumerate(ODD) if any(c.isalpha() for c in t or "")]
+    assert {r.lang for r in kept} == {None}
+
+
 def plain_fingerprint(text: str) -> int:
     words = [w for w in "".join(c.lower() if "A" <= c <= "Z" else c for c in text).replace("\n", " ").replace("\t", " ").split(" ") if w]
     grams = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
