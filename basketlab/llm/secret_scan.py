@@ -40,9 +40,9 @@ VALUE = re.compile(r" *+[\"']?([A-Za-z0-9+/_.=-]++)")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}+")
 HEX = re.compile(r"[0-9a-f]{32,}+")
 
-PERCENT = re.compile(r"(?<![^\s%])[^\s%]*+(?:%[0-9A-Fa-f]{2}[^\s%]*+)++")
+PERCENT = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
+AGAIN = re.compile(r"%(?:25)+(?=[0-9A-Fa-f]{2})")
 ESCAPED = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#x[0-9A-Fa-f]{1,6};)")
-ESCAPED_RUN = re.compile(rf"(?<!\S)\S*?{ESCAPED.pattern}\S*+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}+={0,2}")
 PIECE = 1 << 22
 OVERLAP = 1 << 12
@@ -75,53 +75,51 @@ def scan(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 class Layer:
-    """An unwrapped passage and, for each part of it, the place in the original text.
+    """A text and, unless it is the original, the passages of its parent that its parts stem from.
 
-    ``at`` holds the starts of the parts in ``text``; part i stems from
-    ``places[i]``, a start and an exclusive end.
+    ``at`` holds the starts of the parts; part i stems from ``places[i]``: a
+    start and an exclusive end in the parent's text, and whether the part was
+    decoded as a whole or stands there character by character.
     """
 
-    def __init__(self, text: str, at: list[int], places: list[tuple[int, int]]):
-        self.text, self.at, self.places = text, at, places
-
-    def place(self, start: int, end: int) -> tuple[int, int]:
-        first, last = bisect_right(self.at, start) - 1, bisect_right(self.at, end - 1) - 1
-        return self.places[first][0], self.places[last][1]
-
-
-class Original(Layer):
-    """The text itself: every place is its own."""
-
-    def __init__(self, text: str):
-        super().__init__(text, [], [])
+    def __init__(self, text: str, parent: Layer | None = None, at: list[int] = (),
+                 places: list[tuple[int, int, bool]] = ()):
+        self.text, self.parent, self.at, self.places = text, parent, at, places
 
     def place(self, start: int, end: int) -> tuple[int, int]:
+        """Where a passage stands in the original text."""
+        layer = self
+        while layer.parent:
+            first, last = bisect_right(layer.at, start) - 1, bisect_right(layer.at, end - 1) - 1
+            (lo, _, whole), (after, hi, all_of_it) = layer.places[first], layer.places[last]
+            start, end = lo if whole else lo + start - layer.at[first], hi if all_of_it else after + end - layer.at[last]
+            layer = layer.parent
         return start, end
 
 
-def _parts(layer: Layer, start: int, raw: str, pattern: str, decode) -> Layer:
-    """``raw`` with every match of ``pattern`` decoded, mapped part by part."""
+def _decoded(layer: Layer, pattern: re.Pattern, decode) -> Layer:
+    """The whole text of ``layer`` with every match of ``pattern`` decoded, so that names stay with their values."""
     text, at, places, size, done = [], [], [], 0, 0
 
     def add(piece: str, lo: int, hi: int, whole: bool) -> None:
         nonlocal size
-        if whole:
+        if piece:
             at.append(size)
-            places.append(layer.place(start + lo, start + hi))
-        else:
-            for i in range(lo, hi):
-                at.append(size + i - lo)
-                places.append(layer.place(start + i, start + i + 1))
-        text.append(piece)
-        size += len(piece)
-
-    for m in re.finditer(pattern, raw):
-        add(raw[done:m.start()], done, m.start(), False)
-        if piece := decode(m[0]):
-            add(piece, *m.span(), True)
+            places.append((lo, hi, whole))
+            text.append(piece)
+            size += len(piece)
+
+    for m in pattern.finditer(layer.text):
+        add(layer.text[done:m.start()], done, m.start(), False)
+        add(decode(m[0]), *m.span(), True)
         done = m.end()
-    add(raw[done:], done, len(raw), False)
-    return Layer("".join(text), at, places)
+    add(layer.text[done:], done, len(layer.text), False)
+    return Layer("".join(text), layer, at, places)
+
+
+def _unquote(piece: str) -> str:
+    """Percent escapes decoded; a percent sign that was escaped many times over is unwrapped at once."""
+    return unquote_to_bytes(AGAIN.sub("%", piece)).decode("utf-8", "replace")
 
 
 def _unescape(piece: str) -> str:
@@ -170,15 +168,12 @@ def _printable(data: bytes) -> str | None:
 
 
 def unwrap(layer: Layer) -> Iterator[Layer]:
-    """The passages of ``layer`` that decode to something else."""
+    """``layer`` without its escapes, and its passages that decode to something else."""
     text = layer.text
-    if "%" in text:
-        for m in PERCENT.finditer(text):
-            yield _parts(layer, m.start(), m[0], r"(?:%[0-9A-Fa-f]{2})+",
-                         lambda s: unquote_to_bytes(s).decode("utf-8", "replace"))
-    if "\\" in text or "&#" in text:
-        for m in ESCAPED_RUN.finditer(text):
-            yield _parts(layer, m.start(), m[0], ESCAPED.pattern, _unescape)
+    if PERCENT.search(text):
+        yield _decoded(layer, PERCENT, _unquote)
+    if ESCAPED.search(text):
+        yield _decoded(layer, ESCAPED, _unescape)
     for m in BASE64.finditer(text):
         raw = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         if len(raw) % 4 == 1:
@@ -187,9 +182,8 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
             data = base64.b64decode(raw + "=" * (-len(raw) % 4))
         except binascii.Error:
             continue
-        place = [layer.place(*m.span())]
         for plain in _plain(data):
-            yield Layer(plain, [0], place)
+            yield Layer(plain, layer, [0], [(*m.span(), True)])
 
 
 def find(text: str) -> list[Span]:
@@ -200,16 +194,18 @@ def find(text: str) -> list[Span]:
     """
     found = {(kind, start, end): 1.0 for kind, start, end in scan(text)}
     basic = set(found)
-    work, seen = list(unwrap(Original(text))), {hash(text)}
+    work, seen = list(unwrap(Layer(text))), {hash(text)}
     while work:
         layer = work.pop()
-        key = hash((layer.text, *layer.places[:1]))
+        if not layer.text:
+            continue
+        key = hash((layer.text, layer.place(0, len(layer.text))))
         if key in seen:
             continue
         seen.add(key)
         for kind, start, end in scan(layer.text):
             lo, hi = layer.place(start, end)
-            if not any(k == kind and s <= lo and hi <= e for k, s, e in basic):
+            if (kind, lo, hi) not in basic and not any(k == kind and s <= lo and hi <= e for k, s, e in basic):
                 found.setdefault((kind, lo, hi), 0.9)
         work.extend(unwrap(layer))
     return sorted(((k, s, e, v, (k, s, e) in basic) for (k, s, e), v in found.items()),

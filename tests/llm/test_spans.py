@@ -87,6 +87,14 @@ def test_wrapped_credentials_are_found_in_place(layers):
     assert "hunter" not in secret_scan.mask(text, spans) and secret_scan.mask(text, spans).endswith("after")
 
 
+@pytest.mark.parametrize("text", [
+    r'{"password": "\u0068unter2abc", "n": 1}', r'{"pass\u0077ord" : "hunter2abc", "n": 1}', "x&#32;password: hunter%32abc, n",
+    "password = %2525252568unter2abc, n"])
+def test_escapes_leave_a_value_with_its_name(text):
+    masked = secret_scan.mask(text, secret_scan.find(text))
+    assert "unter" not in masked and "[secret]" in masked and masked[-1] == text[-1] and "n" in masked[-7:]
+
+
 def test_large_packed_data_and_clean_encoded_text():
     zeros = base64.b64encode(gzip.compress(b"0 " * 9_000_000 + b"secret=abcdefghij")).decode()
     assert [s[0] for s in secret_scan.find(zeros)] == ["assign"]
