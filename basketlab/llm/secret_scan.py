@@ -17,12 +17,12 @@ the place of the passage in the original text that holds them.
 from __future__ import annotations
 
 import base64
-import binascii
 import html
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
@@ -43,7 +43,10 @@ HEX = re.compile(r"[0-9a-f]{32,}+")
 PERCENT = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
 AGAIN = re.compile(r"%(?:25)+(?=[0-9A-Fa-f]{2})")
 ESCAPED = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#x[0-9A-Fa-f]{1,6};)")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}+={0,2}")
+SHORTEST = 19  # characters of the shortest assignment in base64, without padding
+BREAK = re.compile(r"""["',\\]?[ \t]*(?:\r?\n|\\r\\n|\\n)[ \t>#"']*""")
+BASE64 = re.compile(rf"""[A-Za-z0-9+/_-]{{{SHORTEST},}}+(?:{BREAK.pattern}[A-Za-z0-9+/_-]++"""
+                    r"""(?==*["',\\]?[ \t]*(?:[\r\n]|\\[rn]|\Z)))*+={0,2}""")
 PIECE = 1 << 22
 OVERLAP = 1 << 12
 
@@ -131,20 +134,30 @@ def _packed(data: bytes) -> bool:
     return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0)
 
 
-def _inflated(data: bytes) -> Iterator[bytes]:
-    """Unpacked gzip or zlib data in overlapping pieces of bounded size; a damaged end is left out."""
-    unpack, tail, last = zlib.decompressobj(47), b"", b""
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """Gzip (all members) or zlib data, unpacked in pieces of bounded size; a damaged end is left out."""
     try:
-        while not unpack.eof and (data or last):
-            last = unpack.decompress(data, PIECE)
-            data = unpack.unconsumed_tail
-            if last:
-                yield tail + last
-                tail = (tail + last)[-OVERLAP:]
+        while data:
+            unpack, last = zlib.decompressobj(47), b""
+            while not unpack.eof and (data or last):
+                last = unpack.decompress(data, PIECE)
+                data = unpack.unconsumed_tail
+                if last:
+                    yield last
+            more = unpack.unused_data.lstrip(b"\0")
+            data = more if more[:2] == b"\x1f\x8b" else b""
     except zlib.error:
         return
 
 
+def _inflated(data: bytes) -> Iterator[bytes]:
+    """Unpacked data in pieces that overlap."""
+    tail = b""
+    for piece in _unpacked(data):
+        yield tail + piece
+        tail = (tail + piece)[-OVERLAP:]
+
+
 def _plain(data: bytes) -> Iterator[str]:
     """The text in ``data``, after as many unpackings as it takes; data that unpacks to itself has none."""
     seen = set()
@@ -156,7 +169,7 @@ def _plain(data: bytes) -> Iterator[str]:
             for piece in _inflated(data):
                 yield piece.decode("utf-8", "replace")
             return
-        data = zlib.decompressobj(47).decompress(data)
+        data = b"".join(_unpacked(data))
     if text := _printable(data):
         yield text
 
@@ -167,6 +180,26 @@ def _printable(data: bytes) -> str | None:
     return text if text and bad * 10 <= len(text) else None
 
 
+def _blocks(text: str) -> Iterator[list[tuple[int, int]]]:
+    """The lines of each base64 passage: those that continue each other together, and each long one by itself.
+
+    Lines continue each other if all but the first and the last have the full width.
+    """
+    for m in BASE64.finditer(text):
+        breaks = [b.span() for b in BREAK.finditer(text, *m.span())]
+        lines = list(zip([m.start(), *(end for _, end in breaks)], [*(start for start, _ in breaks), m.end()], strict=True))
+        width = [end - start for start, end in lines]
+        first = 0
+        for i in range(1, len(lines) + 1):
+            full = max(width[first:first + 2])
+            if i < len(lines) and width[i] <= full and (i == first + 1 or width[i - 1] == full):
+                continue
+            if i > first + 1:
+                yield lines[first:i]
+            yield from ([line] for line in lines[first:i] if line[1] - line[0] >= SHORTEST)
+            first = i
+
+
 def unwrap(layer: Layer) -> Iterator[Layer]:
     """``layer`` without its escapes, and its passages that decode to something else."""
     text = layer.text
@@ -174,16 +207,16 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
         yield _decoded(layer, PERCENT, _unquote)
     if ESCAPED.search(text):
         yield _decoded(layer, ESCAPED, _unescape)
-    for m in BASE64.finditer(text):
-        raw = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(raw) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(raw + "=" * (-len(raw) % 4))
-        except binascii.Error:
-            continue
+    for lines in _blocks(text):
+        raw = "".join(text[start:end] for start, end in lines).rstrip("=").replace("-", "+").replace("_", "/")
+        raw = raw[:len(raw) - (len(raw) % 4 == 1)]  # a single character at the end holds no whole byte
+        data = base64.b64decode(raw + "=" * (-len(raw) % 4))
         for plain in _plain(data):
-            yield Layer(plain, layer, [0], [(*m.span(), True)])
+            if data.isascii() and not _packed(data):  # each character is a byte, so its line is known
+                before = accumulate((end - start for start, end in lines[:-1]), initial=0)
+                yield Layer(plain, layer, [n * 3 // 4 for n in before], [(*line, True) for line in lines])
+            else:
+                yield Layer(plain, layer, [0], [(lines[0][0], lines[-1][1], True)])
 
 
 def find(text: str) -> list[Span]:

@@ -95,6 +95,19 @@ def test_escapes_leave_a_value_with_its_name(text):
     assert "unter" not in masked and "[secret]" in masked and masked[-1] == text[-1] and "n" in masked[-7:]
 
 
+def test_wrapped_base64_and_further_gzip_members():
+    noise = random.Random(6).randbytes(300).hex(" ")
+    secret = f"{noise[:50]} password: hunter2hunter2 {noise}"
+    for raw in (secret.encode(), gzip.compress(secret.encode()), gzip.compress(noise.encode()) + gzip.compress(secret.encode())):
+        for ending in ("\n", "\r\n", "\\n"):
+            block = base64.encodebytes(raw).decode().strip().replace("\n", ending)
+            text = f"before\n{block}\nafter it"
+            spans = secret_scan.find(text)
+            assert "assign" in {s[0] for s in spans}
+            assert all(7 <= s[1] < s[2] <= 7 + len(block) for s in spans)
+    assert [s[1:3] for s in secret_scan.find("x " + wrap("base64", "token=abcdefgh"))] == [(2, 22)]
+
+
 def test_large_packed_data_and_clean_encoded_text():
     zeros = base64.b64encode(gzip.compress(b"0 " * 9_000_000 + b"secret=abcdefghij")).decode()
     assert [s[0] for s in secret_scan.find(zeros)] == ["assign"]
