@@ -10,23 +10,24 @@ Lanes, in order:
 
     1         number of paragraphs, modulo 2^40
     4         sums of 32 bits of two hashes of every paragraph; these tell texts apart
-    3 x 32    sums of 16 bits, each paragraph in one lane of 32. The first group
-              holds all paragraphs, the others a sixteenth of those before. The
-              share of unequal lanes tells how many paragraphs differ.
+    8 x 32    each paragraph in one lane of 32: their number (32 bits) and, above
+              it, a sum of 16 bits. The first two groups hold all paragraphs, dealt
+              in two ways, the others a sixteenth of those before. The share of
+              unequal lanes tells how many distinct paragraphs differ, the numbers
+              how often they are repeated.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PARAGRAPH_END = r"\n+|(?<=[.!?]) +"
 LANES = 32
-GROUPS = 3
-THIN = 4  # bits: each group holds one in 16 paragraphs of the group before
-BITS = [40] + [32] * 4 + [16] * (GROUPS * LANES)
+#: Each group holds one in 2^n paragraphs; the last still tells the longest texts apart.
+THIN = (0, 0, 4, 8, 12, 16, 20, 24)
+WHOLE = THIN.count(0)
+BITS = [40] + [32] * 4 + [48] * (len(THIN) * LANES)
 #: Below this share of equal lanes a group says little; the next, thinner one is asked.
 LEAST_EQUAL = 0.2
 
@@ -47,8 +48,10 @@ def fingerprint(text: Column) -> Column:
         for name in "ab":
             sums.append(_sum(h, 32, lambda v, name=name: v[name].bitwiseAND(low)))
             sums.append(_sum(h, 32, lambda v, name=name: F.shiftrightunsigned(v[name], 32)))
-        groups = [_once(_spots(h, i), lambda s: F.transform(F.sequence(F.lit(0), F.lit(LANES - 1)), lambda j: _sum(
-            F.filter(s, lambda v: v["lane"] == j), 16, lambda v: v["n"]))) for i in range(GROUPS)]
+        none = F.array_repeat(F.lit(0).cast("long"), LANES)
+        groups = [_once(_spots(h, i), lambda s: F.when(F.size(s) == 0, none).otherwise(F.transform(
+            F.sequence(F.lit(0), F.lit(LANES - 1)), lambda j: _sum(
+                F.filter(s, lambda v: v["lane"] == j), 48, lambda v: v["n"])))) for i in range(len(THIN))]
         return F.concat(F.array(*sums), *groups)
 
     return _once(hashed, lanes)
@@ -56,10 +59,10 @@ def fingerprint(text: Column) -> Column:
 
 def _spots(hashed: Column, group: int) -> Column:
     """For each paragraph of a group its lane and what it adds there."""
-    thin = F.lit((1 << (THIN * group)) - 1)
+    thin = F.lit((1 << THIN[group]) - 1)
     return F.transform(F.filter(hashed, lambda v: v["a"].bitwiseAND(thin) == 0), lambda v: F.struct(
-        F.shiftrightunsigned(v["a"], 16).bitwiseAND(LANES - 1).alias("lane"),
-        F.shiftrightunsigned(v["b"], 24).bitwiseAND(0xFFFF).alias("n")))
+        F.shiftrightunsigned(v["a"], 48 if group else 40).bitwiseAND(LANES - 1).alias("lane"),
+        (F.shiftleft(F.shiftrightunsigned(v["b"], 24).bitwiseAND(0xFFFF), 32) + 1).alias("n")))
 
 
 def _once(value: Column, use) -> Column:
@@ -77,25 +80,41 @@ def combine(a: Column, b: Column, remove: bool = False) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of common paragraphs of two fingerprints: 1 if equal, near 0 if they share few.
 
-    With d paragraphs on one side only, about exp(-d / 32) of a group's lanes
-    stay equal. Turned around, this gives d, and the likeness is 1 - d / (all
-    paragraphs of both). Two texts without paragraphs are alike.
+    With d distinct paragraphs on one side only, about exp(-d / 32) of a
+    group's lanes stay equal. Turned around, this gives d, which counts as
+    often as the least repeated of them. Lanes' numbers of paragraphs add up to
+    at least their differences, which holds for single lines with many repeats.
+    The likeness is 1 - (differing paragraphs) / (all paragraphs of both). Two
+    texts without paragraphs are alike.
     """
-    estimates = []
-    for i in range(GROUPS):
-        start = 5 + i * LANES
-        same = F.size(F.filter(F.arrays_zip(F.slice(a, start + 1, LANES).alias("x"), F.slice(b, start + 1, LANES).alias("y")),
-                               lambda v: v["x"] == v["y"])) / LANES
-        estimates.append((same, -F.log(F.greatest(same, F.lit(0.5 / LANES))) * LANES * (1 << (THIN * i))))
-    apart = reduce(lambda later, e: F.when(e[0] >= LEAST_EQUAL, e[1]).otherwise(later), reversed(estimates[:-1]),
-                   estimates[-1][1])
-    return F.when(a == b, 1.0).otherwise(F.greatest(F.lit(0.0), 1 - apart / F.greatest(a[0] + b[0], F.lit(1))))
+    number = (1 << 32) - 1
+
+    def group(i: int) -> Column:
+        lanes = [F.slice(v, 6 + i * LANES, LANES) for v in (a, b)]
+        same = F.size(F.filter(F.zip_with(*lanes, lambda x, y: x == y), lambda v: v)) / LANES
+        more = F.zip_with(*lanes, lambda x, y: F.abs(x.bitwiseAND(F.lit(number)) - y.bitwiseAND(F.lit(number))))
+        return _once(more, lambda m: F.struct(
+            same.alias("same"), F.aggregate(m, F.lit(0).cast("long"), lambda total, v: total + v).alias("least"),
+            F.coalesce(F.array_min(F.filter(m, lambda v: v > 0)), F.lit(1)).alias("repeats")))
+
+    def apart(groups: Column) -> Column:
+        distinct = [-F.log(F.greatest(groups[i]["same"], F.lit(0.5 / LANES))) * LANES * (1 << thin)
+                    for i, thin in enumerate(THIN)]
+        # A group with few equal lanes may understate, so the thinner one after it can only raise its number.
+        found = [F.greatest(*distinct[max(0, i - 1):i + 1], F.lit(0.0)) * groups[i]["repeats"] for i in range(len(THIN))]
+        chosen = found[-1]
+        for i in reversed(range(len(THIN) - 1)):
+            chosen = F.when(groups[i]["same"] >= LEAST_EQUAL, found[i]).otherwise(chosen)
+        return F.greatest(chosen, *[groups[i]["least"] for i in range(WHOLE)])
+
+    differing = _once(F.array(*[group(i) for i in range(len(THIN))]), apart)
+    return F.when(a == b, 1.0).otherwise(F.greatest(F.lit(0.0), 1 - differing / F.greatest(a[0] + b[0], F.lit(1))))
 
 
 def as_text(vector: Column) -> Column:
     """The vector as one string of hexadecimal digits, lanes in order and of fixed widths."""
     wide = F.transform(F.slice(vector, 1, 5), lambda v: F.lpad(F.lower(F.hex(v)), 10, "0"))
-    rest = F.transform(F.slice(vector, 6, GROUPS * LANES), lambda v: F.lpad(F.lower(F.hex(v)), 4, "0"))
+    rest = F.transform(F.slice(vector, 6, len(THIN) * LANES), lambda v: F.lpad(F.lower(F.hex(v)), 12, "0"))
     return F.concat(F.array_join(wide, ""), F.array_join(rest, ""))
 
 

@@ -135,6 +135,17 @@ def test_text_fingerprints_are_order_free_and_additive(spark):
     assert row.high > 0.8 > 0.4 > row.low
 
 
+def test_likeness_of_repeated_lines_and_long_texts(spark):
+    many = lambda name, n, times=1: "\n".join(f"{name} {i}" for i in range(n) for _ in range(times))
+    pairs = [(many("a", 1, 1000), many("b", 3), 0, 0.05), (many("a", 50, 20), many("b", 50, 20), 0, 0.5),
+             (many("a", 1, 1000), many("a", 1, 500), 0.6, 0.7), (many("a", 200_000), many("b", 3), 0, 0.05),
+             (many("a", 100_000), many("b", 100_000), 0, 0.5), (many("a", 100_000), many("a", 100_010), 0.999, 1)]
+    df = spark.createDataFrame([(i, *p[:2]) for i, p in enumerate(pairs)], "i int, a string, b string").select(
+        "i", *[text_fingerprint.fingerprint(F.col(c)).alias(c) for c in "ab"])
+    got = [r.near for r in df.withColumn("near", text_fingerprint.likeness(F.col("a"), F.col("b"))).orderBy("i").collect()]
+    assert all(low <= near <= high for near, (_, _, low, high) in zip(got, pairs, strict=True)), got
+
+
 def test_next_rows_and_edited_texts(spark):
     texts = [t or "" for t in ODD] + sentences(11, 60)
     docs = spark.createDataFrame([(i * 3, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5)
