@@ -67,6 +67,13 @@ def test_checksums_and_context():
     assert personal_data.find("part 078-05-1120") == []
 
 
+@pytest.mark.parametrize("account", [  # printed examples of the account number's format
+    "UA213223130000026007233566001", "BR1800360305000010009795493C1", "KZ86125KZT5004100100", "GE29NB0000000101904917",
+    "PK36SCBL0000001123456702", "RS35260005601001611379"])
+def test_account_numbers_of_further_countries(account):
+    assert ("iban", 3, 3 + len(account)) in [s[:3] for s in personal_data.find(f"to {account}.")]
+
+
 def wrap(kind: str, text: str) -> str:
     raw = text.encode()
     return {"url": "".join(f"%{b:02x}" for b in raw), "unicode": "".join(f"\\u{ord(c):04x}" for c in text),
