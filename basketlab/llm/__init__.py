@@ -13,4 +13,7 @@ folder of tables. Nothing outside this package imports it.
     piece_encoding     exact sub-word encoding and decoding
     vector_search      exact nearest vectors by inner product
     web_archive        WARC records packed in ZIP archives, read by byte range
+    hard_negatives     near misses of other labels for contrastive training
+    line_dedup         reversible removal of lines that many documents repeat
+    prefix_trie        shared beginnings of conversations and what they save
 """

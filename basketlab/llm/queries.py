@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlab.llm import (language_id, license_scan, personal_data, piece_encoding, secret_scan, sequence_packing,
-                           simhash, text_fingerprint, vector_search, web_archive)
+from basketlab.llm import (language_id, license_scan, line_dedup, personal_data, piece_encoding, secret_scan,
+                           sequence_packing, simhash, text_fingerprint, vector_search, web_archive)
 from basketlab.llm.spans import basic_digest, count_kind, joined
 
 SHINGLE_WORDS = 3
@@ -117,3 +117,11 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(piece_encoding.decode(ids, model), 256).alias("decoded_sha256"))
+
+
+def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the long lines that at least three documents share; the last of these keeps them."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = line_dedup.without_repeats(docs, line_dedup.build(docs, least=3, shortest=20))
+    return kept.select("doc_id", "deduplicated.n_lines", "deduplicated.n_dropped",
+                       F.sha2("deduplicated.text", 256).alias("kept_sha256"))
