@@ -14,7 +14,6 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import ahocorasick
 import pyarrow as pa
@@ -147,6 +146,7 @@ def scan(text: str) -> tuple:
     line = f" {' '.join(words)} "
     places, base, labels, is_open = [], set(), set(), None
     counted = at = 0
+    every = enumerate(WORD.finditer(lowered))  # read on from tag to tag
     for end, (length, name, basic) in sorted(_automaton().iter(line), key=lambda hit: hit[0] - hit[1][0]):
         start = end - length
         at += line.count(" ", counted, start)
@@ -154,7 +154,7 @@ def scan(text: str) -> tuple:
         if name:
             labels.add(name)
         else:
-            last = next(islice(WORD.finditer(lowered), at + 2, None))
+            last = next(word for n, word in every if n == at + 2)
             named, verdict = evaluate(text, last.end())
             labels |= named
             is_open = verdict if is_open is None else is_open and verdict is not False

@@ -8,6 +8,11 @@ walks forward by these, and accepts a piece after another only if merging the
 two texts afresh gives back the same two pieces. Where no piece fits, it steps
 back, tries a shorter one and marks the position as failed.
 
+Whether two pieces stay apart shows at their border alone. For every piece it
+is known of which two it was merged last, and so which symbols stood at its
+edges, one after the other. Merging afresh is followed there, step by step: the
+pieces stay apart if no symbol at the border ever joins one across it first.
+
 Blanks are written as a mark that only starts pieces, so no merge crosses the
 place before a mark; nor does any cross a line break, which no piece holds.
 Words are therefore encoded on their own, and frequent ones are remembered (a
@@ -18,16 +23,20 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
+import math
 from array import array
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANK = "▁"
 WORDS_KEPT = 1_000_000
+DECODED = 1 << 20  # ids decoded at once
 
 
 class PieceModel(dict):
@@ -53,11 +62,53 @@ class PieceModel(dict):
             if len(piece) > 1:
                 self.found.add_word(piece, (len(piece) - 1, piece))
         self.found.make_automaton()
-        self.fits = functools.lru_cache(WORDS_KEPT)(lambda left, right: self.merge(left + right) == [left, right])
-        self.whole = functools.lru_cache(WORDS_KEPT)(lambda piece: self.merge(piece) == [piece])
+        self.fits = functools.lru_cache(WORDS_KEPT)(self._stay_apart)
+        self.edges = functools.lru_cache(WORDS_KEPT)(self._edges)
+        self.shorter = functools.lru_cache(WORDS_KEPT)(self._shorter)
+        self.number = functools.lru_cache(WORDS_KEPT)(self._number)
+        self.spelled = pa.array(self.text, pa.binary())
+
+    def _edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]], bool] | None:
+        """The symbols that stood at the piece's start, and those at its end, while it was merged, each with its cost.
+
+        The last value tells whether costs rise, so that the order of merges shows in them. Runs of blanks differ.
+        """
+        if len(piece) == 1:
+            return [(piece, -math.inf)], [(piece, -math.inf)], True
+        merges: list[tuple[str, str]] = []
+        if self.merge(piece, merges) != [piece]:
+            return None
+        cost, (left, right) = self.cost[piece], map(self.edges, merges[-1])
+        rises = left[2] and right[2] and cost > max(left[0][-1][1], right[1][-1][1])
+        return [*left[0], (piece, cost)], [*right[1], (piece, cost)], rises
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging the joined texts gives back the two pieces; at the start of a text, ``left`` is empty."""
+        before, after = self.edges(left) if left else None, self.edges(right)
+        if before is None or after is None:
+            return after is not None and not left
+        if not (before[2] and after[2]):
+            return self.merge(left + right) == [left, right]
+        ends, starts = before[1], after[0]
+        i = j = 0
+        while True:
+            grown = ends[i + 1][1] if i + 1 < len(ends) else math.inf
+            follows = starts[j + 1][1] if j + 1 < len(starts) else math.inf
+            across = self.cost.get(ends[i][0] + starts[j][0])
+            if across is not None and across < grown and across <= follows:  # of equal merges, the leftmost comes first
+                return False
+            if grown == follows == math.inf:
+                return True
+            if grown <= follows:
+                i += 1
+            else:
+                j += 1
+
+    def merge(self, text: str, merges: list[tuple[str, str]] | None = None) -> list[str]:
+        """The pieces of a text by plain merging: the best-scored pair first, leftmost among equals.
 
-    def merge(self, text: str) -> list[str]:
-        """The pieces of a text by plain merging: the best-scored pair first, leftmost among equals."""
+        ``merges`` takes up the pairs in their order.
+        """
         part: list[str | None] = list(text)
         after, before = list(range(1, len(part) + 1)), list(range(-1, len(part) - 1))
         queue: list[tuple[float, int, str]] = []
@@ -73,6 +124,8 @@ class PieceModel(dict):
             j = after[i]
             if part[i] is None or j >= len(part) or part[i] + part[j] != both:
                 continue
+            if merges is not None:
+                merges.append((part[i], part[j]))
             part[i], part[j] = both, None
             after[i] = after[j]
             if after[i] < len(part):
@@ -81,7 +134,7 @@ class PieceModel(dict):
             offer(i)
         return [p for p in part if p is not None]
 
-    def shorter(self, piece: str) -> str | None:
+    def _shorter(self, piece: str) -> str | None:
         """The next shorter piece that starts ``piece``; at last its first character, known or not."""
         for n in range(len(piece) - 1, 0, -1):
             if n == 1 or piece[:n] in self.ids:
@@ -94,35 +147,29 @@ class PieceModel(dict):
         for end, (back, piece) in self.found.iter(text):  # of one start, longer pieces come later
             longest[end - back] = piece
         failed = at = 0  # failed: a bit for each position that nothing fits from
-        out: list[str] = []
-        size, fits, piece = len(text), self.fits, longest[0]
+        size, fits, shorter = len(text), self.fits, self.shorter
+        out, last, piece = [], "", longest[0]
         while True:
-            while piece is not None:
-                if (fits(out[-1], piece) if out else self.whole(piece)) and not (
-                        failed and failed >> (at + len(piece)) & 1):
-                    break
-                piece = self.shorter(piece)
+            while piece is not None and (not fits(last, piece) or (failed and failed >> (at + len(piece)) & 1)):
+                piece = shorter(piece)
             if piece is not None:
                 out.append(piece)
                 at += len(piece)
                 if at == size:
                     return out
-                piece = longest[at]
+                last, piece = piece, longest[at]
             else:
                 failed |= 1 << at
-                last = out.pop()
-                at -= len(last)
-                piece = self.shorter(last)
+                piece = out.pop()
+                at -= len(piece)
+                last, piece = out[-1] if out else "", shorter(piece)
+
+    def _number(self, piece: str) -> bytes:
+        known = self.ids.get(piece)
+        return array("i", [self.bytes[b] for b in piece.encode("utf-8", "replace")] if known is None else [known]).tobytes()
 
     def _numbers(self, pieces: list[str]) -> bytes:
-        out = array("i")
-        for piece in pieces:
-            known = self.ids.get(piece)
-            if known is None:
-                out.extend(self.bytes[b] for b in piece.encode("utf-8", "replace"))
-            else:
-                out.append(known)
-        return out.tobytes()
+        return b"".join(map(self.number, pieces))
 
     def __missing__(self, word: str) -> bytes:
         got = self._numbers(self.pieces(word if word[0] == "\n" else BLANK + word))
@@ -150,9 +197,21 @@ class PieceModel(dict):
             blanks = 0
         return b"".join([*out, self._numbers(self.merge(BLANK * blanks))])
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids from ``encode``: pieces joined, without the blank set before the first word."""
-        return b"".join(map(self.text.__getitem__, ids)).removeprefix(b" ").decode("utf-8", "replace")
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The texts of lists from ``encode``: pieces joined, without the blank set before the first word."""
+        ends = np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(lists), 0)), dtype=np.int64)
+        ids, out, at = lists.flatten(), [], 0
+        while at < len(ends):  # as many lists as hold DECODED ids, one at least
+            start = int(ends[at - 1]) if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, start + DECODED, "right")))
+            joined = self.spelled.take(ids[start:int(ends[to - 1])])
+            places = np.frombuffer(joined.buffers()[1], np.int32, len(joined) + 1) if len(joined) else np.zeros(1, np.int32)
+            letters = joined.buffers()[2].to_pybytes() if len(joined) else b""
+            cuts = [0, *places[ends[at:to] - start].tolist()]
+            out.append(pa.array([letters[a:b].removeprefix(b" ").decode("utf-8", "replace") for a, b in itertools.pairwise(cuts)],
+                                pa.string()))
+            at = to
+        return pa.concat_arrays(out) if out else pa.array([], pa.string())
 
 
 @functools.cache
@@ -183,7 +242,6 @@ def decode(ids: Column, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def run(lists: pa.Array) -> pa.Array:
-        model = piece_model(model_file)
-        return pa.array([model.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.string())
+        return piece_model(model_file).decode(lists)
 
     return run(ids)

@@ -151,11 +151,20 @@ def _unpacked(data: bytes) -> Iterator[bytes]:
 
 
 def _inflated(data: bytes) -> Iterator[bytes]:
-    """Unpacked data in pieces that overlap."""
-    tail = b""
+    """Unpacked data in pieces that overlap; base64 that reaches the end of a piece goes into the next one whole."""
+    held = b""
     for piece in _unpacked(data):
-        yield tail + piece
-        tail = (tail + piece)[-OVERLAP:]
+        held += piece
+        cut = len(held)
+        for passage in BASE64.finditer(held.decode("latin-1")):
+            if passage.end() > len(held) - OVERLAP:
+                cut = passage.start()
+                break
+        if cut:
+            yield held[:cut]
+            held = held[max(cut - OVERLAP, 0):]
+    if held:
+        yield held
 
 
 def _plain(data: bytes) -> Iterator[str]:
@@ -165,19 +174,19 @@ def _plain(data: bytes) -> Iterator[str]:
         if data in seen:
             return
         seen.add(data)
-        if not _packed(next(_inflated(data), b"")):
+        if not _packed(next(_unpacked(data), b"")):
             for piece in _inflated(data):
-                yield piece.decode("utf-8", "replace")
+                yield from _texts(piece)
             return
         data = b"".join(_unpacked(data))
-    if text := _printable(data):
-        yield text
+    yield from _texts(data)
 
 
-def _printable(data: bytes) -> str | None:
-    text = data.decode("utf-8", "replace")
-    bad = text.count("�") + sum(c < " " and c not in "\t\r\n" for c in text[:4096])
-    return text if text and bad * 10 <= len(text) else None
+def _texts(data: bytes) -> Iterator[str]:
+    """``data`` as UTF-8, whatever else it holds, and without zero bytes, which gives the ASCII characters of UTF-16."""
+    yield data.decode("utf-8", "replace")
+    if b"\0" in data:
+        yield data.replace(b"\0", b"").decode("utf-8", "replace")
 
 
 def _blocks(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -212,7 +221,7 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
         raw = raw[:len(raw) - (len(raw) % 4 == 1)]  # a single character at the end holds no whole byte
         data = base64.b64decode(raw + "=" * (-len(raw) % 4))
         for plain in _plain(data):
-            if data.isascii() and not _packed(data):  # each character is a byte, so its line is known
+            if data.isascii() and len(plain) == len(data) and not _packed(data):  # each character is a byte, so its line is known
                 before = accumulate((end - start for start, end in lines[:-1]), initial=0)
                 yield Layer(plain, layer, [n * 3 // 4 for n in before], [(*line, True) for line in lines])
             else:

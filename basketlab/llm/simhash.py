@@ -233,7 +233,8 @@ def near_duplicates(docs: DataFrame, words: int, most: int, key: str = "doc_id",
 def keep_one(docs: DataFrame, words: int, most: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of near-duplicates: that with its smallest key; of repeated rows, one."""
     found = near_duplicates(docs, words, most, key, text)
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", F.col("row").alias("_row")))
-    kept = found.groupBy("component_id").agg(first.alias("kept")).select("kept._row")
-    return (docs.withColumn("_row", F.xxhash64(key, text)).join(kept, "_row", "left_semi")
-            .dropDuplicates(["_row"]).drop("_row"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = found.groupBy("component_id").agg(first.alias("kept")).select("kept.doc_id", "kept.row").alias("kept")
+    rows = docs.select(F.struct("*").alias("doc"), F.col(key).alias("doc_id"), F.xxhash64(key, text).alias("row")).alias("rows")
+    same = F.col("rows.doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("rows.row") == F.col("kept.row"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "row"]).select("doc.*")

@@ -6,6 +6,7 @@ import base64
 import gzip
 import random
 import re
+import time
 
 import pytest
 
@@ -121,6 +122,26 @@ def test_large_packed_data_and_clean_encoded_text():
     assert secret_scan.find("see " + wrap("base64", "nothing to see in this sentence at all")) == []
 
 
+def test_no_layer_is_lost_for_its_size_or_kind():
+    """All secrets and their surroundings are made up."""
+    secret, draw = "the password: hunter2hunter2 ends", random.Random(9)
+    noise = draw.randbytes(9000)
+    inner = base64.b64encode(secret.encode() + noise)
+    for padding in (1000, secret_scan.PIECE - 4000, secret_scan.PIECE - 20):
+        packed = base64.b64encode(gzip.compress(b" " * padding + inner + b" " * 5000)).decode()
+        assert "assign" in {s[0] for s in secret_scan.find(packed)}, padding
+    for layer in (noise + secret.encode(), secret.encode("utf-16"), secret.encode("utf-16-be"), b"\1" * 5000 + secret.encode()):
+        assert "assign" in {s[0] for s in secret_scan.find("x " + base64.b64encode(layer).decode())}
+
+
+def test_time_grows_with_the_length_alone():
+    start = time.process_time()
+    assert not [s for s in personal_data.find("7" * 1_000_000) if s[0] == "ip"]
+    tags = "SPDX-License-Identifier: MIT\nand more words here\n" * 20_000
+    assert license_scan.scan(tags)[5] == ["mit"]
+    assert time.process_time() - start < 60
+
+
 def test_span_columns(spark):
     rows = [(1, "mail a@b.co", "x"), (2, None, "x"), (3, "", "x"), (1, "mail a@b.co", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, personal_data string")

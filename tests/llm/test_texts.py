@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -169,10 +170,10 @@ def test_token_ids_equal_the_tokenizer_library(vocabularies):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(os.path.join(vocabularies, "byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     own = sequence_packing.word_ids(os.path.join(vocabularies, "byte_bpe_50k.tiktoken"))
     draw = random.Random(2)
-    texts = [t or "" for t in ODD] + ["".join(draw.choices(["a", " ", "\n", "don't", "é", "12", "\t", ".", "　", " x", "\0"], k=12))
+    parts = ["a", " ", "\n", "don't", "é", "12", "\t", ".", "　", " x", "\0", "<|endoftext|>"]
+    texts = [t or "" for t in ODD] + ["".join(draw.choices(parts, k=12))
                                      for _ in range(3000)]
     for text in texts + sentences(12, 50):
         assert np.frombuffer(own.encode(text), "<u2").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
@@ -210,7 +211,18 @@ def test_packing_holds_every_token_once_and_keeps_the_mixture(spark, vocabularie
     assert sequence_packing.pack(docs.limit(0), ranks).count() == 0
 
 
-def test_pieces_equal_the_library(spark, vocabularies):
+def test_packing_to_given_shares(spark, vocabularies):
+    ranks = os.path.join(vocabularies, "byte_bpe_50k.tiktoken")
+    docs = spark.createDataFrame([(i, "word " * 99, "ab"[i % 2]) for i in range(400)], "doc_id long, text string, source string")
+    rows = sequence_packing.pack(docs, ranks, length=500, chunk=50, shares={"a": 0.4, "b": 0.1}).collect()
+    total = sum(r.length for r in rows)
+    assert total == 2 * sum(r.length for r in rows if r.doc_id % 2)
+    early = [r for r in rows if r.sequence_id < total // 500 // 2]
+    assert abs(sum(r.length for r in early if r.doc_id % 2 == 0) / sum(r.length for r in early) - 0.8) < 0.02
+    assert {r.doc_id % 2 for r in rows if r.sequence_id > total // 500 * 0.7} == {1}  # the other source has run out
+
+
+def test_pieces_equal_the_library(spark, vocabularies, monkeypatch):
     from sentencepiece import SentencePieceProcessor
 
     path = os.path.join(vocabularies, "piece_bpe_32k.model")
@@ -220,7 +232,10 @@ def test_pieces_equal_the_library(spark, vocabularies):
     texts += ["".join(draw.choices("ab \n▁é日😀the  ing.-'\t0123", k=draw.randint(1, 60))) for _ in range(5000)]
     for text in texts:
         ids = np.frombuffer(own.encode(text), "<i4").tolist()
-        assert ids == library.encode(text) and own.decode(ids) == library.decode(ids), repr(text)
+        assert ids == library.encode(text), repr(text)
+    monkeypatch.setattr(piece_encoding, "DECODED", 500)
+    lists = [library.encode(text) for text in texts] + [None, []]
+    assert own.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [library.decode(x or []) for x in lists]
     for word in {w for t in texts for w in t.split(" ") if w}:
         assert own.pieces(word) == own.merge(word)
     out = piece_encoding.encode(frame(spark, ODD), path).withColumn("back", piece_encoding.decode(F.col("ids"), path))
