@@ -16,15 +16,15 @@ from basketlab.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with any letter, and their language in ``lang``.
+    """Documents with any letter; those without a language in ``lang`` get the one that their text is nearest to.
 
-    Where no document is labelled, no language can be told apart, and ``lang`` stays as it is.
+    Where no document is labelled, no language can be told apart, and ``lang`` stays null.
     """
     profiles = language_id.train_profiles(docs, key=F.col("doc_id"))
-    named = language_id.identify(docs, profiles, out="_language")
-    known = F.col("_language.lang") != language_id.UNKNOWN
-    return named.filter(known | F.col("text").rlike(r"\p{L}")).withColumn(
-        "lang", F.when(known, F.col("_language.lang")).otherwise(F.col("lang"))).select(docs.columns)
+    named = language_id.identify(docs.select(F.struct("*").alias("doc"), "text"), profiles)
+    known = F.col("language.lang") != language_id.UNKNOWN
+    lang = F.coalesce("doc.lang", F.when(known, F.col("language.lang")))
+    return named.filter(known | F.col("text").rlike(r"\p{L}")).select(F.col("doc").withField("lang", lang).alias("doc")).select("doc.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
