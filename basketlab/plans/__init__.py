@@ -116,6 +116,9 @@ QUERIES = {
     "blend_fusion_search": tuning.blend_fusion_search,
     # learned rankers
     "boosted_ranker": rankers.boosted_ranker,
+    "ranker_selection": rankers.ranker_selection,
+    "ranker_ensemble": rankers.ranker_ensemble,
+    "ranker_objectives": rankers.ranker_objectives,
     "score_blend": rankers.score_blend,
     "neural_ranker": rankers.neural_ranker,
     "category_embedding_ranker": rankers.category_embedding_ranker,

@@ -226,7 +226,7 @@ def blend_fusion_search(spark: SparkSession, data_dir: str) -> DataFrame:
     at 20, then more weight on the model, then the earlier setting.
     """
     d = learned.RankerData(spark, data_dir)
-    valid, _ = learned.fit_and_score(d.labelled, learned.MODEL_FEATURES)
+    valid = learned.score_split(d.labelled, learned.MODEL_FEATURES, "valid")
     events = d.events.filter(F.col("split") == "valid")
     based = base_list_products(events, d.coupon_products, d.base_ranks)
     rows = materialize(valid.withColumn("heuristic", learned.heuristic(valid)).drop("base_signal")
