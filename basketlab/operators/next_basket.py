@@ -167,9 +167,14 @@ def item_knn(edges: DataFrame, similarity: DataFrame, k: int = 10) -> DataFrame:
     return _rank_list(unseen, k).select(USER, ITEM, "score", F.col("rank").cast("int"))
 
 
-def tifu_knn(pif: DataFrame, k: int = 10, n_neighbors: int = 100, alpha: float = 0.7) -> DataFrame:
-    """Blend own decayed frequency with the cosine-weighted mean of the nearest households."""
-    nbrs = cosine_neighbors(pif, USER, ITEM, "pif", n_neighbors)
+def tifu_knn(pif: DataFrame, k: int = 10, n_neighbors: int = 100, alpha: float = 0.7,
+             neighbors: DataFrame | None = None) -> DataFrame:
+    """Blend own decayed frequency with the cosine-weighted mean of the nearest households.
+
+    ``neighbors`` may hold ranked neighbours found before, as many as are needed or more.
+    """
+    nbrs = (cosine_neighbors(pif, USER, ITEM, "pif", n_neighbors) if neighbors is None
+            else neighbors.filter(F.col("rank") <= n_neighbors))
     weight_sum = nbrs.groupBy(USER).agg(F.sum("similarity").alias("wsum"))
     borrowed = (nbrs.join(pif.select(F.col(USER).alias("neighbor"), ITEM, F.col("pif").alias("npif")),
                           "neighbor")
@@ -182,31 +187,33 @@ def tifu_knn(pif: DataFrame, k: int = 10, n_neighbors: int = 100, alpha: float =
     return _rank_list(scored, k).select(USER, ITEM, "score", F.col("rank").cast("int"))
 
 
-def upcf(train: DataFrame, k: int = 10, recency: int = 1, asymmetry: float = 0.25,
-         locality: float = 1.0) -> DataFrame:
+def recent_shares(train: DataFrame, recency: int = 1) -> DataFrame:
+    """(household_id, target, pop): share of the household's last ``recency`` baskets (0: all) with the product."""
+    baskets = train.select(USER, "week", "basket_id").distinct()
+    w = Window.partitionBy(USER).orderBy(F.col("week").desc(), F.col("basket_id").desc())
+    recent = baskets.withColumn("ago", F.row_number().over(w))
+    if recency > 0:
+        recent = recent.filter(F.col("ago") <= recency)
+    n_recent = recent.groupBy(USER).agg(F.count(F.lit(1)).alias("nb"))
+    return (train.select(USER, "week", "basket_id", ITEM).distinct()
+            .join(recent, [USER, "week", "basket_id"])
+            .groupBy(USER, ITEM).agg(F.count(F.lit(1)).alias("hits"))
+            .join(n_recent, USER)
+            .select(USER, F.col(ITEM).alias("target"), (F.col("hits") / F.col("nb")).alias("pop")))
+
+
+def upcf(train: DataFrame, k: int = 10, recency: int = 1, asymmetry: float = 0.25) -> DataFrame:
     """Recency-aware user CF, factorised through a product x product table.
 
-    With locality 1, score(u, i) = n_u^-a x sum over u's products j of
+    score(u, i) = n_u^-a x sum over u's products j of
     M(j, i), where M(j, i) = sum over households v holding j of
     n_v^-(1-a) x pop(v, i). M is built from each household's products times
-    its recent-basket products, so no household pairs are formed.
+    its recent-basket products, so no household pairs are formed. A power of
+    the similarity needs them: ``overlap.powered_upcf``.
     """
-    if locality != 1.0:
-        raise ValueError("only locality = 1 factorises without household pairs")
     items = train.select(USER, ITEM).distinct()
     n_u = items.groupBy(USER).agg(F.count(F.lit(1)).alias("n"))
-    baskets = train.select(USER, "week", "basket_id").distinct()
-    w = Window.partitionBy(USER).orderBy(F.col("week").desc(), F.col("basket_id").desc())
-    recent = baskets.withColumn("ago", F.row_number().over(w))
-    if recency > 0:
-        recent = recent.filter(F.col("ago") <= recency)
-    n_recent = recent.groupBy(USER).agg(F.count(F.lit(1)).alias("nb"))
-    pop = (train.select(USER, "week", "basket_id", ITEM).distinct()
-           .join(recent, [USER, "week", "basket_id"])
-           .groupBy(USER, ITEM).agg(F.count(F.lit(1)).alias("hits"))
-           .join(n_recent, USER)
-           .select(USER, F.col(ITEM).alias("target"), (F.col("hits") / F.col("nb")).alias("pop")))
-    weighted = pop.join(n_u, USER).select(
+    weighted = recent_shares(train, recency).join(n_u, USER).select(
         USER, "target", (F.col("pop") * F.pow(F.col("n"), F.lit(-(1 - asymmetry)))).alias("wp"))
     m = (items.join(weighted, USER).groupBy(ITEM, "target").agg(F.sum("wp").alias("m")))
     scores = (items.join(m, ITEM).groupBy(USER, "target").agg(F.sum("m").alias("s"))

@@ -55,6 +55,7 @@ QUERIES = {
     "novelty": next_basket.novelty,
     "business_utility": next_basket.business_utility,
     "model_scorecard": next_basket.model_scorecard,
+    "candidate_model_search": next_basket.candidate_model_search,
     "rolling_week_backtest": next_basket.rolling_week_backtest,
     # coupon response
     "campaign_events": coupons.campaign_events,

@@ -6,15 +6,18 @@ result as a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlab.functions.calendar import LAST_WEEK, TRAIN_LAST_WEEK
-from basketlab.operators import metrics
+from basketlab.functions.ranking import stable
+from basketlab.operators import factors, metrics, overlap, search
 from basketlab.operators import next_basket as nb
 from basketlab.operators.features import discount_cost, product_features
+from basketlab.operators.similarity import cosine_neighbors
 from basketlab.plans.context import RetailData
 from basketlab.session import materialize
+from basketlab.sources.sinks import job_folder, write_table
 
 
 def interaction_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +160,55 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.model_scorecard(materialize(union), _truth(d), d.train, d.catalog)
 
 
+FAMILIES = ([("tifu_knn", {"n_neighbors": n}) for n in (50, 100, 200)]
+            + [("upcf", {"recency": recency, "power": power, "asymmetry": 0.25}) for recency, power in (
+                (5, 2), (3, 2), (1, 2), (5, 1), (1, 1))]
+            + [("als", {"rank": 16, "reg": 0.05, "iterations": 3, "alpha": 10.0}),
+               ("als", {"rank": 32, "reg": 0.05, "iterations": 5, "alpha": 20.0}),
+               ("bpr", {"rank": 16, "learning_rate": 0.03, "reg": 0.01, "epochs": 3}),
+               ("bpr", {"rank": 32, "learning_rate": 0.03, "reg": 0.01, "epochs": 5})])
+
+
+def family_lists(d: RetailData, depth: int = 50) -> DataFrame:
+    """(setting, household_id, product_id, rank) for every model setting in ``FAMILIES``, numbered from 1.
+
+    Lists may hold products that the household has bought. Neighbours are searched once, for the largest number.
+    """
+    pif, edges = materialize(nb.decayed_frequency(d.train)), materialize(d.edges)
+    most = max(given["n_neighbors"] for name, given in FAMILIES if name == "tifu_knn")
+    near, bought, lists = materialize(cosine_neighbors(pif, nb.USER, nb.ITEM, "pif", most)), edges.limit(0), None
+    for setting, (name, given) in enumerate(FAMILIES, 1):
+        if name == "tifu_knn":
+            found = nb.tifu_knn(pif, depth, **given, neighbors=near)
+        elif name == "upcf" and given["power"] == 1:
+            found = nb.upcf(d.train, depth, given["recency"], given["asymmetry"])
+        elif name == "upcf":
+            found = overlap.powered_upcf(d.train, depth, **given)
+        elif name == "als":
+            found = factors.recommend_unseen(*factors.als_factors(edges, **given), bought, depth)
+        else:
+            found = factors.recommend_unseen(*factors.bpr_factors(edges, **given)[:2], bought, depth)
+        part = materialize(found.select(F.lit(setting).alias("setting"), "household_id", "product_id", "rank"))
+        lists = part if lists is None else lists.unionByName(part)
+    return lists
+
+
+def candidate_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings of four next-basket models compared on validation weeks; the lists of each model's best are written."""
+    d = RetailData(spark, data_dir)
+    lists, truth = family_lists(d), materialize(_truth(d))
+    recall = search.metric_wide(metrics.recall_at_k(lists, truth, [10, 20], ["setting"]), "setting", {"recall": "recall"}, [10, 20])
+    ndcg = search.metric_wide(metrics.ndcg_at_k(lists, truth, [10, 20], ["setting"]), "setting", {"ndcg": "ndcg"}, [10, 20])
+    names = spark.createDataFrame([(n, name) for n, (name, _) in enumerate(FAMILIES, 1)], "setting int, model_name string")
+    best = Window.partitionBy("model_name").orderBy(stable("ndcg_10", 12).desc_nulls_last(), stable("recall_10", 12).desc_nulls_last(),
+                                                    "setting")
+    table = materialize(names.join(recall, "setting", "left").join(ndcg, "setting", "left").select(
+        "setting", "model_name", "recall_10", "ndcg_10", "recall_20", "ndcg_20", (F.row_number().over(best) == 1).alias("chosen")))
+    write_table(lists.join(table.filter("chosen").select("setting", "model_name"), "setting"),
+                job_folder(spark, "candidate_model_search"), "lists", partition_by=["model_name"])
+    return table
+
+
 def promotion_rerank(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Personal-frequency lists (50 deep) re-ranked with promotion, coupon, cost and category terms.
 
@@ -182,8 +234,6 @@ def promotion_rerank(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 
 def als(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Implicit ALS (64 factors, 20 iterations, alpha 20): top k unseen products per household."""
-    from basketlab.operators import factors
-
     d = RetailData(spark, data_dir)
     edges = materialize(d.edges)
     uf, itf = factors.als_factors(edges)
@@ -192,8 +242,6 @@ def als(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def bpr(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """BPR factors (64 factors, 5 epochs): top k unseen products per household."""
-    from basketlab.operators import factors
-
     d = RetailData(spark, data_dir)
     edges = materialize(d.edges)
     uf, itf, _ = factors.bpr_factors(edges)
