@@ -9,7 +9,7 @@ Clean lines, interaction edges and the larger campaign frames are written once
 per Spark application and data folder to the shared checkpoint folder: every
 query over the same folder then reads only the columns it needs of them, no
 executor keeps them in memory, and a lost executor costs nothing.
-``release(spark)`` forgets them, so that the next query writes them anew.
+``release(spark)`` deletes them, so that the next query writes them anew.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlab.operators import cleaning, next_basket
-from basketlab.session import materialize
+from basketlab.session import discard, materialize
 from basketlab.sources.tables import Tables
 
 
@@ -35,10 +35,10 @@ def shared(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
 
 
 def release(spark: SparkSession) -> None:
-    """Forget every frame stored for this application; its files stay in the checkpoint folder."""
+    """Delete every frame stored for this application; results that still read one of them must be written before."""
     app = spark.sparkContext.applicationId
     for key in [k for k in _SHARED if k[0] == app]:
-        del _SHARED[key]
+        discard(_SHARED.pop(key))
 
 
 class RetailData:

@@ -8,7 +8,9 @@ those files rather than from the raw tables, and nothing is computed twice.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,9 @@ from basketlab.plans import rankers as learned
 from basketlab.plans import tuning
 from basketlab.plans.context import RetailData
 from basketlab.plans.coupons import CouponData
+from basketlab.session import checkpoint_dir
 from basketlab.sources.sinks import job_folder, path_exists, summary, write_table
+from basketlab.sources.tables import TABLE_NAMES
 
 EVENT, USER, ITEM = "event_id", "household_id", "product_id"
 
@@ -262,35 +266,39 @@ def timing_demo_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     return summary(spark, written)
 
 
-def feature_table_restart(spark: SparkSession, data_dir: str, store_dir: str | None = None
-                          ) -> DataFrame:
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the raw tables' files, their sizes and times of change; it differs once any table was written anew."""
+    files = None
+    for name in TABLE_NAMES:
+        meta = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        files = meta if files is None else files.unionByName(meta)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("*"))).alias("state")).first()["state"]
+
+
+def feature_table_restart(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build the exposure x product feature and truth tables once and reuse them.
 
     The tables live in ``store_dir`` (by default a folder in the shared
-    checkpoint folder named for the data folder). A table whose folder holds
-    a completed write is read back instead of rebuilt. The query builds (or
-    finds) them, then asks again as a rerun would; the ``reused`` column shows
-    the second request was served from storage.
+    checkpoint folder named for the data folder), each write in a folder of its
+    own. A record of what was read follows the finished write, so an unfinished
+    one is never used, and tables are built anew after the raw data changed. The
+    query builds (or finds) them, then asks again as a rerun would; the
+    ``reused`` column shows the second request was served from storage.
     """
-    import hashlib
-
-    from basketlab.session import checkpoint_dir
-
     store = store_dir or os.path.join(
         checkpoint_dir(spark), "feature-store-" + hashlib.sha1(data_dir.encode()).hexdigest()[:12])
-    d = CouponData(spark, data_dir)
+    d, state, records = CouponData(spark, data_dir), input_state(spark, data_dir), os.path.join(store, "records")
     builders = {"features": lambda: learned.model_features(cp.graded_labels(d.features, d.truth)),
                 "truth": lambda: d.truth}
-    rows = []
+    kept, rows = "table string, state string, path string", []
     for attempt in ("first", "rerun"):
         for name, build in builders.items():
-            path = os.path.join(store, name)
-            reused = path_exists(spark, os.path.join(path, "_SUCCESS"))
-            if not reused:
-                if path_exists(spark, path):
-                    raise RuntimeError(f"{path} holds an unfinished write; remove it to rebuild")
+            known = spark.read.schema(kept).parquet(records).filter(
+                (F.col("table") == name) & (F.col("state") == state)).first() if path_exists(spark, records) else None
+            path = known["path"] if known else os.path.join(store, f"{name}-{uuid.uuid4().hex[:12]}")
+            if not known:
                 build().write.parquet(path)
-            n = spark.read.parquet(path).count()
-            rows.append((attempt, name, path, n, reused))
-    return spark.createDataFrame(rows, "request string, table string, path string, rows bigint, "
-                                       "reused boolean")
+                spark.createDataFrame([(name, state, path)], kept).coalesce(1).write.mode("append").parquet(records)
+            rows.append((attempt, name, path, spark.read.parquet(path).count(), known is not None))
+    return spark.createDataFrame(rows, "request string, table string, path string, rows bigint, reused boolean")

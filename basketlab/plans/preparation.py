@@ -166,10 +166,14 @@ def promotion_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase history per household and product, built from the train weeks and one week at a time after them.
 
+    Lines are dealt into a folder for each week first, as weekly deliveries come, so that a load reads its own week only.
     The last week is loaded twice, as happens when its lines are delivered again.
     """
     store = job_folder(spark, "weekly_history")
-    lines = RetailData(spark, data_dir).basket_lines
+    raw = RetailData(spark, data_dir).basket_lines
+    several = F.pmod(F.xxhash64("household_id"), F.lit(8))
+    _, path = write_table(raw.repartition("week", several), store, "incoming", partition_by=["week"])
+    lines = spark.read.schema(raw.schema).parquet(path)
     weekly_history.load_weeks(lines, store, range(FIRST_WEEK, TRAIN_LAST_WEEK + 1))
     for week in [*range(TRAIN_LAST_WEEK + 1, LAST_WEEK + 1), LAST_WEEK]:
         weekly_history.load_weeks(lines, store, [week])

@@ -156,13 +156,10 @@ def rerank_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_search(primary: DataFrame, secondary: DataFrame, truth: DataFrame, events: DataFrame,
-                keeps: range = range(10, 16), k: int = 20, profile: str = "tail_recall"
-                ) -> DataFrame:
+                keeps: range = range(10, 16), k: int = 20, shown: int = 20) -> DataFrame:
     """Tail fusion at each keep value, scored on the events of ``primary``.
 
-    ``tail_recall`` prefers recall@20, NDCG@20, positive hit rate@20;
-    ``top10_ndcg`` NDCG@10, recall@10, hit rate@10, recall@20, NDCG@20; then
-    the smallest keep.
+    The chosen one serves readers of the first ``shown`` products (10 or 20) best.
     """
     ks = [F.lit(int(x)) for x in keeps]
     p = primary.select(EVENT, ITEM, "rank", F.explode(F.array(*ks)).alias("keep"))
@@ -172,20 +169,19 @@ def keep_search(primary: DataFrame, secondary: DataFrame, truth: DataFrame, even
     m = metrics.event_metrics(fused, truth, listed, (10, 20), ["keep"])
     names = {"recall": "recall", "ndcg": "ndcg", "hit_rate_positive": "hit_rate_positive"}
     table = search.metric_wide(m, "keep", names, [10, 20])
-    return select_keep(table, profile).select(
+    return best_keep(table, shown).select(
         F.col("keep").cast("int"), "recall_10", "ndcg_10", "hit_rate_positive_10", "recall_20",
         "ndcg_20", "hit_rate_positive_20", "chosen")
 
 
-def select_keep(table: DataFrame, profile: str = "tail_recall") -> DataFrame:
-    """Flag the chosen keep of a per-keep metric table under a selection profile."""
-    if profile == "tail_recall":
-        order = ["recall_20", "ndcg_20", "hit_rate_positive_20"]
-    elif profile == "top10_ndcg":
-        order = ["ndcg_10", "recall_10", "hit_rate_positive_10", "recall_20", "ndcg_20"]
-    else:
-        raise ValueError(f"unknown selection profile {profile!r}")
-    return search.flag_best(table, [stable(c, 12).desc() for c in order] + [F.col("keep").asc()])
+def best_keep(table: DataFrame, shown: int) -> DataFrame:
+    """Flag the keep whose lists do best down to place ``shown``.
+
+    Finding products and placing them well count alike: recall and NDCG are added. Among equals the longest head
+    wins, as it changes the primary list least.
+    """
+    quality = F.col(f"recall_{shown}") + F.col(f"ndcg_{shown}")
+    return search.flag_best(table, [stable(quality, 12).desc(), F.col("keep").desc()])
 
 
 def tail_keep_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,10 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
     )
 
 
+_FOLDERS: dict[str, str] = {}  # temporary checkpoint folders of local runs, by application
+_WRITTEN: set[str] = set()  # tables written by ``materialize`` in this run
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
@@ -47,10 +51,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    folder = tempfile.mkdtemp(prefix="basketlab-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    application = spark.sparkContext.applicationId
+    if application not in _FOLDERS:
+        _FOLDERS[application] = tempfile.mkdtemp(prefix="basketlab-ckpt-")
+        spark.sparkContext.setCheckpointDir(_FOLDERS[application])
+    return _FOLDERS[application]
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -67,5 +72,16 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
     df.write.parquet(path)
+    _WRITTEN.add(path)
     return spark.read.parquet(path)
 
+
+def discard(df: DataFrame) -> None:
+    """Delete the table that ``materialize`` wrote for ``df`` in this run; nothing may read it afterwards."""
+    folders = {os.path.dirname(file) for file in df.inputFiles()}
+    jvm, conf = df.sparkSession.sparkContext._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    for path in [p for p in _WRITTEN if any(f.endswith(os.path.basename(p)) for f in folders)]:
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(conf).delete(place, True)
+        _WRITTEN.remove(path)
+

@@ -47,6 +47,8 @@ def test_a_week_loaded_again_takes_the_place_of_its_lines(spark, tiny_dir, tmp_p
     store = str(tmp_path / "store")
     weekly_history.load_weeks(lines.filter("household_id % 2 = 0"), store, [5, 6])
     weekly_history.load_weeks(lines, store, [6])
+    # What a load left behind that broke off before its record was written.
+    spark.read.parquet(f"{store}/weeks").drop("part").limit(9).write.parquet(f"{store}/weeks/part=p0")
     weekly_history.load_weeks(lines.limit(0), store, [5])
     once = str(tmp_path / "once")
     weekly_history.load_weeks(lines, once, [6])

@@ -11,7 +11,7 @@ import pytest
 from basketlab.operators import cleaning
 from basketlab.operators import next_basket as nb
 from basketlab.plans import QUERIES
-from basketlab.plans.tuning import select_keep
+from basketlab.plans.tuning import best_keep
 from basketlab.sources.tables import read_table
 
 CORE = ["clean_transactions", "product_features", "coupon_features", "personal_top_frequency",
@@ -35,16 +35,12 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
-def test_chosen_head_length_follows_the_profile(spark):
-    """Equal lists go to the shorter head; a profile looks at its own list length first."""
-    names = ["recall_10", "ndcg_10", "hit_rate_positive_10", "recall_20", "ndcg_20", "hit_rate_positive_20"]
-    table = spark.createDataFrame(
-        [(k, *row) for k, row in {10: [.2, .3, .5, .6, .4, .7], 11: [.2, .3, .5, .6, .4, .7], 13: [.9, .31, .9, .1, .1, .1],
-                                  15: [.1, .1, .1, .6, .4, .69]}.items()], ", ".join(["keep int", *[f"{n} double" for n in names]]))
-    chosen = {p: [r.keep for r in select_keep(table, p).filter("chosen").collect()] for p in ("tail_recall", "top10_ndcg")}
-    assert chosen == {"tail_recall": [10], "top10_ndcg": [13]}
-    with pytest.raises(ValueError, match="unknown"):
-        select_keep(table, "best")
+def test_chosen_head_length_serves_the_places_shown(spark):
+    """Recall and NDCG at the asked place count together; equal lists go to the longer head."""
+    rows = [(10, .2, .3, .6, .4), (11, .2, .3, .5, .5), (13, .9, .31, .1, .1), (15, .1, .1, .3, .2)]
+    table = spark.createDataFrame(rows, "keep int, recall_10 double, ndcg_10 double, recall_20 double, ndcg_20 double")
+    chosen = {n: [r.keep for r in best_keep(table, n).filter("chosen").collect()] for n in (10, 20)}
+    assert chosen == {10: [13], 20: [11]}
 
 
 def test_all_queries_take_spark_and_folder():
