@@ -182,12 +182,16 @@ EVENT = "event_id"
 
 
 def event_metrics(ranked: DataFrame, truth: DataFrame, events: DataFrame,
-                  ks: Sequence[int] = (5, 10, 20), group: Sequence[str] = ()) -> DataFrame:
+                  ks: Sequence[int] = (5, 10, 20), group: Sequence[str] = (),
+                  keys: Sequence[int] | None = None) -> DataFrame:
     """Per split and k: recall, NDCG, hit rates, precision and counts of coupon lists.
 
     ``ranked`` holds (event_id, product_id, rank); ``truth`` (event_id,
     product_id); ``events`` (event_id, split). Recall, NDCG and the positive
     hit rate average over events with truth; the other rates over all events.
+    ``group`` may name a column that tells several sets of lists apart. Its
+    values are looked up in ``ranked``, which works the lists out once more,
+    unless ``keys`` gives them.
     """
     group = list(group)
     sizes = truth.select(EVENT, ITEM).distinct().groupBy(EVENT).agg(F.count(F.lit(1)).alias("t"))
@@ -201,7 +205,8 @@ def event_metrics(ranked: DataFrame, truth: DataFrame, events: DataFrame,
                            .otherwise(0.0)).alias("dcg")))
     if group:
         # every list key is scored over every event: the keys are a short literal list
-        keys = [r[0] for r in ranked.select(*group).distinct().collect()]
+        if keys is None:
+            keys = [r[0] for r in ranked.select(*group).distinct().collect()]
         base = events.select(EVENT, "split", F.explode(F.array(*[F.lit(x) for x in keys]))
                              .alias(group[0]))
     else:

@@ -130,7 +130,8 @@ def validated(d: RankerData, models: Sequence[boosting.BoostedModel]) -> DataFra
         part = top_list(scored).withColumn("setting", F.lit(n))
         lists = part if lists is None else lists.unionByName(part)
     events = d.events.filter(F.col("split") == "valid")
-    found = metrics.event_metrics(materialize(lists), d.truth, events, (10, 20), ["setting"])
+    found = metrics.event_metrics(materialize(lists), d.truth, events, (10, 20), ["setting"],
+                                  range(1, len(models) + 1))
     return search.metric_wide(found, "setting", {"recall": "recall", "ndcg": "ndcg"}, [10, 20]).select(
         "setting", "recall_10", "ndcg_10", "recall_20")
 

@@ -63,9 +63,9 @@ def ensemble_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("w", "ndcg_10", "recall_10", "ndcg_20", "chosen")
 
 
-def _event_search_table(ranked: DataFrame, truth: DataFrame, events: DataFrame, key: str
-                        ) -> DataFrame:
-    m = metrics.event_metrics(ranked, truth, events, (10, 20), [key])
+def _event_search_table(ranked: DataFrame, truth: DataFrame, events: DataFrame, key: str,
+                        keys: Sequence[int]) -> DataFrame:
+    m = metrics.event_metrics(ranked, truth, events, (10, 20), [key], keys)
     names = {"recall": "recall", "ndcg": "ndcg", "hit_rate_positive": "hit_rate_positive"}
     return search.metric_wide(m, key, names, [10, 20])
 
@@ -86,7 +86,7 @@ def signal_weight_search(spark: SparkSession, data_dir: str, seed: int = 42) ->
     ranked = top_k(rows.withColumn("score", score), ["config_id", EVENT],
                    [stable("score").desc(), F.col(ITEM).asc()], 20)
     events = d.events.filter(F.col("split") == "valid")
-    table = _event_search_table(ranked, d.truth, events, "config_id")
+    table = _event_search_table(ranked, d.truth, events, "config_id", range(len(configs)))
     weights = spark.createDataFrame(
         [(i, *[float(c[n]) for n in search.SIGNAL_NAMES]) for i, c in enumerate(configs)],
         ["config_id", *[f"w_{n}" for n in search.SIGNAL_NAMES]])
@@ -145,7 +145,7 @@ def rerank_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     configs = search.rerank_grid({**spread.first().asDict(), "gamma": 0.0})
     ranked = rerank_with(search.explode_configs(terms, configs), group=["config_id"])
     events = d.events.filter(F.col("split") == "valid")
-    table = _event_search_table(ranked, d.truth, events, "config_id")
+    table = _event_search_table(ranked, d.truth, events, "config_id", range(len(configs)))
     grid = spark.createDataFrame([(i, c["beta"], c["gamma"], c["lam"], c["rho"])
                                   for i, c in enumerate(configs)],
                                  ["config_id", "beta", "gamma", "lam", "rho"])
@@ -166,7 +166,7 @@ def keep_search(primary: DataFrame, secondary: DataFrame, truth: DataFrame, even
     s = secondary.select(EVENT, ITEM, "rank", F.explode(F.array(*ks)).alias("keep"))
     fused = rankers.tail_fusion(p, s, "keep", k, ["keep"])
     listed = events.join(primary.select(EVENT).distinct(), EVENT, "left_semi")
-    m = metrics.event_metrics(fused, truth, listed, (10, 20), ["keep"])
+    m = metrics.event_metrics(fused, truth, listed, (10, 20), ["keep"], keeps)
     names = {"recall": "recall", "ndcg": "ndcg", "hit_rate_positive": "hit_rate_positive"}
     table = search.metric_wide(m, "keep", names, [10, 20])
     return best_keep(table, shown).select(
@@ -236,7 +236,7 @@ def combination_table(rows: DataFrame, truth: DataFrame, events: DataFrame) -> D
     """Quality of every combination setting on ``events``, with the best of each kind marked."""
     configs = search.combination_settings()
     settings = rows.sparkSession.createDataFrame([tuple(c.values()) for c in configs], list(configs[0]))
-    table = _event_search_table(combined_lists(rows, configs), truth, events, "setting")
+    table = _event_search_table(combined_lists(rows, configs), truth, events, "setting", [c["setting"] for c in configs])
     best = Window.partitionBy(F.col("method") == "blend").orderBy(
         stable("recall_20", 12).desc(), F.col("model_weight").desc(), F.col("setting").asc())
     return settings.join(table, "setting", "left").select(
