@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.llm import (language_id, license_scan, line_dedup, personal_data, piece_encoding, secret_scan,
-                           sequence_packing, simhash, text_fingerprint, vector_search, web_archive)
+                           sequence_packing, simhash, vector_search, web_archive)
 from basketlab.llm.spans import basic_digest, count_kind, joined
 
 SHINGLE_WORDS = 3
@@ -79,22 +79,6 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "open")
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of a copy whose last third comes from the next document."""
-    docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marked = docs.withColumn("vector", text_fingerprint.fingerprint(F.col("text")))
-    paired = text_fingerprint.with_next(marked, {"next_text": F.col("text"), "next_vector": F.col("vector")})
-    edited = paired.withColumn("edited", text_fingerprint.edited(F.col("text"), F.col("next_text"))).select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), "vector", "next_vector",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        text_fingerprint.fingerprint(F.col("edited")).alias("edited_vector"))
-    return edited.select(
-        "doc_id", "n_chars", "edited_sha256", text_fingerprint.as_text(F.col("vector")).alias("fingerprint"),
-        text_fingerprint.as_text(F.col("edited_vector")).alias("edited_fingerprint"),
-        text_fingerprint.likeness(F.col("vector"), F.col("edited_vector")).alias("near_edited"),
-        text_fingerprint.likeness(F.col("vector"), F.col("next_vector")).alias("near_next"))
-
-
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(table(spark, data_dir, "documents"), SHINGLE_WORDS, MOST_BITS)

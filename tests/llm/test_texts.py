@@ -147,17 +147,6 @@ def test_likeness_of_repeated_lines_and_long_texts(spark):
     assert all(low <= near <= high for near, (_, _, low, high) in zip(got, pairs, strict=True)), got
 
 
-def test_next_rows_and_edited_texts(spark):
-    texts = [t or "" for t in ODD] + sentences(11, 60)
-    docs = spark.createDataFrame([(i * 3, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5)
-    paired = text_fingerprint.with_next(docs, {"after": F.col("text")})
-    got = {r.doc_id // 3: r.e for r in paired.select("doc_id", text_fingerprint.edited(F.col("text"), F.col("after")).alias("e")).collect()}
-    cut = lambda i: len(texts[i]) // 3
-    assert got == {i: texts[i][:len(texts[i]) - cut(i)] + texts[i - 1][:cut(i)] for i in range(len(texts))}
-    single = text_fingerprint.with_next(docs.filter("doc_id = 9"), {"after": F.col("text")}).collect()
-    assert [r.after for r in single] == [texts[3]]
-
-
 @pytest.fixture(scope="session")
 def vocabularies() -> str:
     folder = os.environ.get("TOKENIZER_DIR")
