@@ -21,10 +21,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Where no document is labelled, no language can be told apart, and ``lang`` stays null.
     """
     profiles = language_id.train_profiles(docs, key=F.col("doc_id"))
-    named = language_id.identify(docs.select(F.struct("*").alias("doc"), "text"), profiles)
-    known = F.col("language.lang") != language_id.UNKNOWN
-    lang = F.coalesce("doc.lang", F.when(known, F.col("language.lang")))
-    return named.filter(known | F.col("text").rlike(r"\p{L}")).select(F.col("doc").withField("lang", lang).alias("doc")).select("doc.*")
+    named = language_id.identify(docs, profiles, out="_language")
+    known = F.col("_language.lang") != language_id.UNKNOWN
+    lang = F.coalesce("lang", F.when(known, F.col("_language.lang")))
+    return named.filter(known | F.col("text").rlike(r"\p{L}")).withColumn("lang", lang).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
