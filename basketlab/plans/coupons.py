@@ -17,13 +17,13 @@ from basketlab.plans.context import RetailData, shared
 
 
 class CouponData(RetailData):
-    """Campaign inputs. Each exposure's prior lines feed most coupon plans in
-    several branches, so they are stored once per session and folder."""
+    """Campaign inputs. What each exposure's household bought before feeds most
+    coupon plans in several branches, so it is stored once per session and folder."""
 
     @cached_property
     def history(self) -> DataFrame:
         return shared(self.spark, self.data_dir, "history",
-                      lambda: cp.event_history(self.events, self.clean, with_gaps=True))
+                      lambda: cp.purchases_before(self.events, self.clean))
 
     @cached_property
     def events(self) -> DataFrame:

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
+import statistics
 import time
 
 import pytest
@@ -192,6 +194,29 @@ def test_cadence_knows_nothing_from_the_start_on(spark):
     assert rows[0] == rows[1] and rows[0][0]["history_rows"] == 2
 
 
+def test_cadence_equals_a_plain_count_for_each_exposure(spark):
+    draw = random.Random(3)
+    # Half days, so that lines share a time with each other and with starts.
+    lines = [(draw.randrange(3), draw.choice([None, 5, 6, 7]), MONDAY + dt.timedelta(days=draw.randrange(60) / 2)) for _ in range(150)]
+    lines += [(1, 5, None), (None, 5, MONDAY)]
+    events = [(f"{u}-{c}", u, c, MONDAY + dt.timedelta(days=d)) for u in (0, 1, 9) for c, d in enumerate((0, 4, 4, 11, 90))]
+    clean = spark.createDataFrame(lines, "household_id long, product_id long, transaction_timestamp timestamp_ntz")
+    exposed = spark.createDataFrame(events, "event_id string, household_id long, campaign_id long, start timestamp_ntz")
+    want = {}
+    for event, user, _, start in events:
+        for item in (None, 5, 6, 7):
+            times = sorted(t for u, p, t in lines if (u, p) == (user, item) and t and t < start)
+            if times:
+                gaps = [(b - a).total_seconds() / 86400 for a, b in zip(times, times[1:])]
+                middle = statistics.median(gaps) if gaps and item else None
+                want[event, item] = (len(times), times[-1], (start - times[-1]).total_seconds() / 86400, middle)
+    rows = cp.repurchase_cadence(exposed, clean).collect()
+    assert len(rows) == len(want)
+    for event, item, *found in rows:
+        count, last, since, middle = want[event, item]
+        assert found == [count, last, pytest.approx(since), middle if middle is None else pytest.approx(middle)]
+
+
 def test_standing_and_response_rates(spark):
     signals = ", ".join(f"{s} double" for s in derived.STANDING_SIGNALS)
     df = spark.createDataFrame([("e", 1, 3.0, 20.0, *[0.1] * 5), ("e", 2, None, None, *[0.9] * 5), ("e", 3, 9.0, 9.0, *[0.5] * 5)],

@@ -132,7 +132,7 @@ def test_backtest_scores_each_week_on_its_own(spark, tiny_dir):
 def test_text_profile_is_the_mean_over_lines(spark):
     pairs = "event_id string, product_id long"
     candidates = spark.createDataFrame([("a", 1), ("a", 2), ("a", 9), ("b", 1)], pairs)
-    history = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("a", 9)], pairs)  # 9 has no vector
+    history = spark.createDataFrame([("a", 1, 2), ("a", 2, 1), ("a", 9, 1)], pairs + ", history_rows long")  # 9 has no vector
     vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "product_id long, embedding array<double>")
     got = {(r.event_id, r.product_id): r for r in embeddings.text_profile(candidates, history, vectors, 2).collect()}
     length = math.hypot(2 / 4, 1 / 4)
