@@ -12,7 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from basketlab.operators import embeddings, live_response, metrics, rankers, weekly_history
+from basketlab.operators import category_profile, embeddings, live_response, metrics, rankers, weekly_history
 from basketlab.operators.list_terms import spread
 from basketlab.plans import QUERIES, tuning
 from basketlab.plans.compare import duckdb_frame, frames_differ
@@ -143,6 +143,22 @@ def test_text_profile_is_the_mean_over_lines(spark):
     assert tuple(got["b", 1])[2:] == (0.0, 0.0, 0.0, False)
 
 
+def test_category_profile_weighs_categories_by_log_of_lines(spark):
+    candidates = spark.createDataFrame([("a", 1), ("a", 2), ("a", 3), ("a", 4), ("b", 1)], "event_id string, product_id long")
+    catalog = spark.createDataFrame([(1, "MILK"), (2, "BREAD"), (3, None), (4, "SOAP")], "product_id long, product_category string")
+    vectors = spark.createDataFrame([("MILK", [1.0, 0.0]), ("BREAD", [0.0, 1.0])], "product_category string, embedding array<double>")
+    history = spark.createDataFrame([("a", 1, 3), ("a", 2, 1), ("a", 3, 5), ("a", 4, 2)],
+                                    "event_id string, product_id long, history_rows long")
+    rows = category_profile.category_profile_features(candidates, history, catalog, vectors).collect()
+    got = {(r[0], r[1]): list(r)[2:] for r in rows}
+    # ln(1 + 3) is twice ln(1 + 1), so the profile is (2/3, 1/3); the 6 lines with a category count.
+    norm, lines = math.sqrt(5) / 3, math.log(7)
+    assert got == {("a", 1): pytest.approx([2 / math.sqrt(5), 1, norm, lines, 1]),
+                   ("a", 2): pytest.approx([1 / math.sqrt(5), 1, norm, lines, 1]),
+                   ("a", 3): pytest.approx([0, 0, norm, lines, 1]), ("a", 4): pytest.approx([0, 0, norm, lines, 1]),
+                   ("b", 1): [0, 0, 0, 0, 0]}
+
+
 def test_quartiles_lie_between_neighbouring_values(spark):
     rows = spark.createDataFrame([("x", i, v) for i, v in enumerate([4.0, 1.0, 3.0, 2.0])] + [("y", 9, 5.0)],
                                  "name string, id long, v double")
