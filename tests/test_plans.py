@@ -27,6 +27,12 @@ def test_plan_has_no_python_udf_or_cartesian_product(spark, small_dir, name):
         assert bad not in plan, f"{name} plan holds {bad}"
 
 
+def test_candidates_are_listed_and_ranked_without_a_shuffle(spark, small_dir):
+    """A pool is some hundred times its exposure's row, so rows move before it is listed, not after."""
+    plan = QUERIES["event_candidates"](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("Generate explode(array_distinct")[0].split("Initial Plan")[-1]
+
+
 def test_results_do_not_depend_on_partitioning(spark, small_dir):
     raw = read_table(spark, small_dir, "basket_lines")
     a = nb.personal_top_frequency(cleaning.train_lines(cleaning.clean_transactions(raw)), 10)
