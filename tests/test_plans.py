@@ -27,6 +27,22 @@ def test_plan_has_no_python_udf_or_cartesian_product(spark, small_dir, name):
         assert bad not in plan, f"{name} plan holds {bad}"
 
 
+def test_only_repeated_lines_are_shuffled_whole(spark, small_dir):
+    plan = cleaning.clean_transactions(read_table(spark, small_dir, "basket_lines"))
+    others = plan._jdf.queryExecution().sparkPlan().toString().split("Union")[1].split("HashAggregate")[0]
+    assert "Scan parquet" in others and "Exchange" not in others
+
+
+def test_keys_that_share_a_mark_with_repeated_ones_stay_whole(spark, small_dir, monkeypatch):
+    lines = read_table(spark, small_dir, "basket_lines")
+    usual = cleaning.clean_transactions(lines)
+    monkeypatch.setattr(cleaning, "MARKED_BITS", 64 * 3)
+    crowded = cleaning.clean_transactions(lines)
+    keys = cleaning.LINE_KEY + ["day", "quantity"]
+    assert crowded.count() == usual.count() == usual.select(*cleaning.LINE_KEY).distinct().count()
+    assert crowded.select(*keys).exceptAll(usual.select(*keys)).isEmpty()
+
+
 def test_candidates_are_listed_and_ranked_without_a_shuffle(spark, small_dir):
     """A pool is some hundred times its exposure's row, so rows move before it is listed, not after."""
     plan = QUERIES["event_candidates"](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
