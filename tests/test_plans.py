@@ -49,6 +49,13 @@ def test_candidates_are_listed_and_ranked_without_a_shuffle(spark, small_dir):
     assert "Exchange" not in plan.split("Generate explode(array_distinct")[0].split("Initial Plan")[-1]
 
 
+@pytest.mark.parametrize("name", ["minmax_by_event"])
+def test_signals_of_candidates_are_used_where_they_were_listed(spark, small_dir, name):
+    plan = QUERIES[name](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    above = plan.split("Generate explode(array_distinct")
+    assert len(above) > 1 and "Exchange" not in above[0].split("Initial Plan")[-1]
+
+
 def test_results_do_not_depend_on_partitioning(spark, small_dir):
     raw = read_table(spark, small_dir, "basket_lines")
     a = nb.personal_top_frequency(cleaning.train_lines(cleaning.clean_transactions(raw)), 10)
