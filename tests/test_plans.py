@@ -43,6 +43,14 @@ def test_keys_that_share_a_mark_with_repeated_ones_stay_whole(spark, small_dir,
     assert crowded.select(*keys).exceptAll(usual.select(*keys)).isEmpty()
 
 
+def test_line_keys_are_dealt_over_enough_tasks_before_they_are_counted(spark, small_dir, monkeypatch):
+    lines = read_table(spark, small_dir, "basket_lines")
+    monkeypatch.setattr(cleaning, "KEYS_PER_TASK", 1000)
+    plan = cleaning.clean_transactions(lines)._jdf.queryExecution().sparkPlan().toString()
+    dealt = plan.split("Exchange hashpartitioning(_key")[1].split("REPARTITION_BY_NUM")[0]
+    assert f" {lines.count() // 1000 + 1})" in dealt
+
+
 def test_candidates_are_listed_and_ranked_without_a_shuffle(spark, small_dir):
     """A pool is some hundred times its exposure's row, so rows move before it is listed, not after."""
     plan = QUERIES["event_candidates"](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
