@@ -78,7 +78,7 @@ def signal_weight_search(spark: SparkSession, data_dir: str, seed: int = 42) ->
     """
     d = CouponData(spark, data_dir)
     configs = search.signal_weight_grid(seed)
-    valid = d.features_of("valid")
+    valid = d.features_of("valid", responding=True)  # all measures below average over these
     rows = search.explode_configs(
         valid.select(EVENT, ITEM, *[F.coalesce(s, F.lit(0.0)).alias(s) for s in search.SIGNAL_NAMES]),
         [{f"w_{n}": c[n] for n in search.SIGNAL_NAMES} for c in configs])
