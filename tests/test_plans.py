@@ -57,7 +57,7 @@ def test_candidates_are_listed_and_ranked_without_a_shuffle(spark, small_dir):
     assert "Exchange" not in plan.split("Generate explode(array_distinct")[0].split("Initial Plan")[-1]
 
 
-@pytest.mark.parametrize("name", ["minmax_by_event", "content_affinity"])
+@pytest.mark.parametrize("name", ["minmax_by_event", "content_affinity", "rank_fusion", "graded_labels", "training_pairs"])
 def test_signals_of_candidates_are_used_where_they_were_listed(spark, small_dir, name):
     plan = QUERIES[name](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     above = plan.split("Generate explode(array_distinct")
