@@ -25,7 +25,8 @@ def campaign_lines(lines: DataFrame, campaign_info: DataFrame, coupon_products:
         campaign_starts(campaign_info).select("campaign_id", "start", "window_end"), "campaign_id")
     members = campaign_members.select("campaign_id", USER).distinct()
     at = F.col("transaction_timestamp")
-    return (valid_purchases(lines).join(windows, ITEM).filter(at.between(F.col("start"), F.col("window_end")))
+    # coupon products are few, while lines dealt by product would bring a popular one's to a single task
+    return (valid_purchases(lines).join(F.broadcast(windows), ITEM).filter(at.between(F.col("start"), F.col("window_end")))
             .join(members, ["campaign_id", USER], "left_semi").dropDuplicates()
             .withColumn("response_day", F.floor(days_between(at, F.col("start"))).cast("int")))
 

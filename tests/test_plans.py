@@ -8,9 +8,10 @@ partitioned; selection tables must pick the documented winner.
 from __future__ import annotations
 
 import pytest
-from basketlab.operators import cleaning
+from basketlab.operators import cleaning, live_response
 from basketlab.operators import next_basket as nb
 from basketlab.plans import QUERIES
+from basketlab.plans.context import RetailData
 from basketlab.plans.tuning import best_keep
 from basketlab.sources.tables import read_table
 
@@ -33,6 +34,17 @@ def test_only_repeated_lines_are_shuffled_whole(spark, small_dir):
     assert "Scan parquet" in others and "Exchange" not in others
 
 
+def test_streamed_lines_are_not_dealt_by_product(spark, small_dir):
+    d = RetailData(spark, small_dir)
+    found = live_response.campaign_lines(d.basket_lines, d.campaign_info, d.coupon_products, d.campaign_members)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin [product_id" in plan and "SortMergeJoin [product_id" not in plan
+
+
 def test_keys_that_share_a_mark_with_repeated_ones_stay_whole(spark, small_dir, monkeypatch):
     lines = read_table(spark, small_dir, "basket_lines")
     usual = cleaning.clean_transactions(lines)
