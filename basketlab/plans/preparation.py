@@ -171,8 +171,7 @@ def weekly_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = job_folder(spark, "weekly_history")
     raw = RetailData(spark, data_dir).basket_lines
-    several = F.pmod(F.xxhash64("household_id"), F.lit(8))
-    _, path = write_table(raw.repartition("week", several), store, "incoming", partition_by=["week"])
+    _, path = write_table(raw, store, "incoming", partition_by=["week"])
     lines = spark.read.schema(raw.schema).parquet(path)
     weekly_history.load_weeks(lines, store, range(FIRST_WEEK, TRAIN_LAST_WEEK + 1))
     for week in [*range(TRAIN_LAST_WEEK + 1, LAST_WEEK + 1), LAST_WEEK]:
