@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlab.operators.cleaning import with_week_split
+from basketlab.operators.cleaning import maybe_repeated, with_week_split
 from basketlab.sources.tables import KEY_COLUMNS, SCHEMAS, Tables
 
 METRIC_SCHEMA = T.StructType([T.StructField("metric", T.StringType(), False),
@@ -58,15 +58,20 @@ def transaction_audit(lines: DataFrame, clean: DataFrame, catalog_lines: DataFra
         F.count_if(F.col("sales_value") < 0).alias("negative_sales"),
         F.count_if(F.col("week").isNull() | ~F.col("week").between(1, 53)).alias("invalid_week"),
     ).first()
-    distinct_rows = lines.dropDuplicates().count()
-    distinct_bp = lines.select("household_id", "basket_id", "product_id").dropDuplicates().count()
+    # only lines that may share household, basket and product with another are compared
+    basket_product = ["household_id", "basket_id", "product_id"]
+    _, rest = maybe_repeated(lines, row["raw_rows"], basket_product)
+    copies = rest.groupBy(*rest.columns).agg(F.count(F.lit(1)).alias("copies"))
+    repeats = copies.groupBy(*basket_product).agg(F.sum("copies").alias("lines"), F.count(F.lit(1)).alias("distinct_lines")).agg(
+        F.coalesce(F.sum(F.col("lines") - F.col("distinct_lines")), F.lit(0)).alias("exact"),
+        F.coalesce(F.sum(F.col("lines") - 1), F.lit(0)).alias("basket_product")).first()
     pairs = [
         ("raw_rows", row["raw_rows"]),
         ("nonpositive_quantity", row["nonpositive_quantity"]),
         ("negative_sales", row["negative_sales"]),
         ("invalid_week", row["invalid_week"]),
-        ("exact_duplicates", row["raw_rows"] - distinct_rows),
-        ("repeated_basket_product", row["raw_rows"] - distinct_bp),
+        ("exact_duplicates", repeats["exact"]),
+        ("repeated_basket_product", repeats["basket_product"]),
         ("clean_rows", clean.count()),
         ("catalog_rows", catalog_lines.count()),
     ]

@@ -34,6 +34,15 @@ def test_only_repeated_lines_are_shuffled_whole(spark, small_dir):
     assert "Scan parquet" in others and "Exchange" not in others
 
 
+def test_only_lines_that_share_basket_and_product_are_compared_for_copies(spark, small_dir):
+    lines = read_table(spark, small_dir, "basket_lines")
+    key = ["household_id", "basket_id", "product_id"]
+    alone, rest = cleaning.maybe_repeated(lines, lines.count(), key)
+    assert alone.count() + rest.count() == lines.count() and rest.count() < lines.count() / 2
+    assert alone.count() == alone.select(*key).distinct().count()
+    assert alone.join(rest, key, "left_semi").isEmpty()
+
+
 def test_streamed_lines_are_not_dealt_by_product(spark, small_dir):
     d = RetailData(spark, small_dir)
     found = live_response.campaign_lines(d.basket_lines, d.campaign_info, d.coupon_products, d.campaign_members)
