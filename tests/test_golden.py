@@ -194,6 +194,15 @@ def test_cadence_knows_nothing_from_the_start_on(spark):
     assert rows[0] == rows[1] and rows[0][0]["history_rows"] == 2
 
 
+def test_gaps_may_be_left_to_the_products_of_the_campaign(spark):
+    events = spark.createDataFrame([("e", 1, 7, MONDAY)], "event_id string, household_id long, campaign_id long, start timestamp_ntz")
+    lines = [(1, item, MONDAY - dt.timedelta(days=d)) for item in (5, 6) for d in (30, 12)]
+    clean = spark.createDataFrame(lines, "household_id long, product_id long, transaction_timestamp timestamp_ntz")
+    coupons = spark.createDataFrame([(1, 5, 7), (2, 6, 8)], "coupon_upc long, product_id long, campaign_id long")
+    rows = cp.purchases_before(events, clean, rhythm_of=coupons).select("product_id", "history_rows", "median_interval_days")
+    assert sorted(map(tuple, rows.collect())) == [(5, 2, 18.0), (6, 2, None)]
+
+
 def test_cadence_equals_a_plain_count_for_each_exposure(spark):
     draw = random.Random(3)
     # Half days, so that lines share a time with each other and with starts.
