@@ -61,6 +61,21 @@ def test_bpr_loss_falls_and_lists_are_unseen(spark, tiny_dir):
     assert out.join(edges, ["household_id", "product_id"], "left_semi").count() == 0
 
 
+def test_bpr_gradients_are_summed_as_whole_vectors(spark):
+    # two triples of household 1 made up for the test; x = 0 gives each gradient the weight 1/2
+    triples = spark.createDataFrame(
+        [(1, 5, 6, [0.0, 0.0], [1.0, 2.0], [0.0, 4.0], [1.0, -2.0], 0.0),
+         (1, 5, 7, [0.0, 0.0], [1.0, 2.0], [3.0, 0.0], [-2.0, 2.0], 0.0)],
+        "uidx int, pidx int, nidx int, u array<double>, p array<double>, n array<double>, diff array<double>, x double")
+    steps = factors._mean_steps(triples, 2, 0.1)
+    assert steps._jdf.queryExecution().optimizedPlan().toString().count("Generate") == 1  # no row per dimension
+    found = {(r["side"], r["id"]): (r["step"], r["cnt"]) for r in steps.collect()}
+    assert found[("u", 1)] == (pytest.approx([-0.25, 0.0]), 2)
+    assert found[("i", 5)] == (pytest.approx([-0.1, -0.2]), 2)
+    assert found[("i", 6)] == (pytest.approx([0.0, -0.4]), 1)
+    assert found[("i", 7)] == (pytest.approx([-0.3, 0.0]), 1)
+
+
 def test_boosted_ranker_lists_only_candidates(spark, tiny_dir):
     from basketlab.operators import boosting
 
